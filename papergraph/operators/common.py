@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papergraph.session import ensure_checkpoint_dir
+
 # A side is broadcast only when it has at most this many rows; above it the
 # join shuffles both sides (with adaptive skew handling).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -14,6 +16,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 LITERAL_MAX_ITEMS = 10_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the checkpoint folder and continue from the stored copy.
+
+    Used where a result feeds several later steps: the plan below it is cut,
+    so it is neither recomputed nor re-analysed, and a lost executor only
+    costs a re-read of the stored blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is."""
     n = df.limit(max_rows + 1).count()
@@ -39,7 +52,7 @@ def ordered_index(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     tagged = tagged.withColumn("__part", F.shiftright("__mid", 33)).withColumn(
         "__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

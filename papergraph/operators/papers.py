@@ -22,17 +22,21 @@ def current_papers(meta: DataFrame) -> DataFrame:
 
     Among rows of one id the winner has the latest ``update_date``, then the
     most versions, then the smallest title, then the smallest abstract; exact
-    repeats count once.  The pick is a ``min`` over a struct whose leading
+    repeats count once.  Remaining ties prefer a known submitter, then the
+    smallest submitter, authors and categories.  The pick is a ``min`` over a struct whose leading
     fields encode that order, so it aggregates partially on the map side and
     a hot id never gathers its rows in one task.
     """
     present = [c for c in _RECORD_FIELDS if c in meta.columns and c != "id"]
-    rest = [c for c in present if c not in ("title", "abstract", "update_date", "versions")]
+    tail = ("submitter", "authors", "categories")
+    rest = [c for c in present if c not in ("title", "abstract", "update_date", "versions") + tail]
     nv = F.coalesce(F.size("versions"), F.lit(0))
     key = F.struct(
         (-F.unix_date("update_date")).alias("k_date"),
         (-nv).alias("k_versions"),
         F.col("title"), F.col("abstract"),
+        F.col("submitter").isNull().alias("k_no_submitter"),
+        *[F.col(c) for c in tail if c in present],
         *[F.col(c) for c in rest],
         F.col("update_date"), F.col("versions"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papergraph.functions import text
-from papergraph.operators.common import bounded_broadcast, ordered_index, small_list
+from papergraph.operators.common import bounded_broadcast, materialize, ordered_index, small_list
 
 CONTENT_POS = ("NOUN", "ADJ", "VERB", "ADV")
 _SEP = "\u0001"
@@ -149,8 +149,8 @@ def learn_phrases(docs: DataFrame, column: str = "tokens", min_count: int = 5,
     pairs = (docs.select(F.explode(_adjacent_pairs(F.col(column))).alias("p"))
              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
              .agg(F.count(F.lit(1)).alias("n")))
-    uni = uni.persist()
-    pairs = pairs.persist()
+    uni = materialize(uni)
+    pairs = materialize(pairs)
     vocab = uni.count() + pairs.count()
     cand = pairs.filter(F.col("n") > min_count) if threshold >= 0 else pairs
     left = uni.select(F.col("a"), F.col("na"))
@@ -253,9 +253,9 @@ class TopicCorpus:
 
 def phrase_tables(base: DataFrame, min_count: int = 5, threshold: float = 100.0):
     """Both collocation tables learned on tokens before stop-word removal."""
-    pairs1 = learn_phrases(base, "tokens", min_count, threshold).persist()
-    merged = apply_phrases(base, "tokens", pairs1)
-    pairs2 = learn_phrases(merged, "tokens", min_count, threshold).persist()
+    pairs1 = materialize(learn_phrases(base, "tokens", min_count, threshold))
+    merged = materialize(apply_phrases(base, "tokens", pairs1))
+    pairs2 = materialize(learn_phrases(merged, "tokens", min_count, threshold))
     return pairs1, pairs2
 
 
@@ -281,16 +281,17 @@ def prepare_topic_corpus(corpus: DataFrame, source: str, stop_words: DataFrame,
     With ``pairs`` and ``vocabulary`` given (a stored model's tables) the same
     preparation is applied to new papers; unknown terms are dropped.
     """
-    texts = prepared_text(corpus, source, lexicon).persist()
-    base = word_tokens(texts, None)
+    texts = prepared_text(corpus, source, lexicon)
+    base = materialize(word_tokens(texts, None))
     if pairs is None:
         pairs1, pairs2 = phrase_tables(base, min_count, threshold)
     else:
         pairs1, pairs2 = pairs
     tokens = remove_listed(base, "tokens", stop_words)
     tokens = apply_phrases(apply_phrases(tokens, "tokens", pairs1), "tokens", pairs2)
-    lemmas = lemmatize(tokens.withColumnRenamed("tokens", "lemmas"), "lemmas", lexicon).persist()
+    tokens = materialize(tokens)
+    lemmas = materialize(lemmatize(tokens.withColumnRenamed("tokens", "lemmas"), "lemmas", lexicon))
     counts = term_counts(lemmas, "lemmas")
-    vocab = vocabulary if vocabulary is not None else build_vocabulary(counts).persist()
+    vocab = vocabulary if vocabulary is not None else materialize(build_vocabulary(counts))
     bow = bag_of_words(counts, vocab)
     return TopicCorpus(tokens, lemmas, vocab, bow, pairs1, pairs2)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papergraph.operators import blocks
-from papergraph.operators.common import bounded_broadcast
+from papergraph.operators.common import bounded_broadcast, materialize
 from papergraph.session import ship_package
 
 # --------------------------------------------------------------------------
@@ -206,7 +206,8 @@ def coherence(top_terms: DataFrame, docs: DataFrame, column: str = "lemmas",
     iv = iv.withColumn("__new", F.when(prev_end.isNull() | (F.col("s") > prev_end + 1), 1).otherwise(0))
     iv = iv.withColumn("__grp", F.sum("__new").over(wt.rowsBetween(Window.unboundedPreceding, 0)))
     merged = iv.groupBy("id", "term", "__grp").agg(F.min("s").alias("s"), F.max("e").alias("e")) \
-        .drop("__grp").persist()
+        .drop("__grp")
+    merged = materialize(merged)
     single = merged.groupBy("term").agg(F.sum(F.col("e") - F.col("s") + 1).alias("c"))
     pairs = terms.alias("x").join(terms.alias("y"), "topic").filter(F.col("x.term") < F.col("y.term")) \
         .select("topic", F.col("x.term").alias("a"), F.col("y.term").alias("b"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papergraph.operators import citations as C
+from papergraph.operators.common import materialize
 from papergraph.plans.corpus import corpus
 from papergraph.plans.topics import dominant_topics
 from papergraph.session import run_dir
@@ -52,9 +53,9 @@ def citation_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     Returns the stored links with their batch.
     """
     out_dir = out_dir or run_dir(spark, "citation_harvest")
-    ids = corpus(spark, tables_dir).select("id").persist()
+    ids = materialize(corpus(spark, tables_dir).select("id"))
     responses = _responses(spark, tables_dir)
-    batches = C.batch_numbers(ids, batch_size).persist()
+    batches = C.batch_numbers(ids, batch_size)
     done = {int(n) for n in storage.list_names(spark, f"{out_dir}/done") if n.isdigit()}
     todo = batches.select("batch").distinct().filter(~F.col("batch").isin(sorted(done)) if done else F.lit(True))
     todo_batches = sorted(r[0] for r in todo.collect())

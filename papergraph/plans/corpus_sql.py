@@ -9,7 +9,8 @@ CURRENT_CTE = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY id ORDER BY update_date DESC, len(versions) DESC, title, abstract) AS rn
+      PARTITION BY id ORDER BY update_date DESC, len(versions) DESC, title, abstract,
+                 submitter IS NULL, submitter, authors, categories) AS rn
     FROM paper_meta) WHERE rn = 1
 )"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from papergraph.operators import graph as G
 from papergraph.operators import records as REC
 from papergraph.operators import stats
-from papergraph.operators.common import ordered_index
+from papergraph.operators.common import materialize, ordered_index
 from papergraph.plans.citations import citation_edges
 from papergraph.plans.corpus import corpus
 from papergraph.plans.similarity import similar_edges
@@ -23,7 +23,7 @@ EXAMPLE_TITLE = "Gated Sparse Graphs for Efficient Deep Learning"
 
 def paper_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of corpus papers with a dominant topic (computed, not stored)."""
-    papers = corpus(spark, tables_dir)
+    papers = materialize(corpus(spark, tables_dir))
     return REC.paper_records(papers, dominant_topics(spark, tables_dir),
                              citation_edges(spark, tables_dir),
                              similar_edges(spark, tables_dir, papers=papers))
@@ -53,8 +53,8 @@ def link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark, tables_dir):
-    records = paper_records(spark, tables_dir).persist()
-    return G.graph_vertices(records), G.graph_edges(records)
+    records = materialize(paper_records(spark, tables_dir))
+    return materialize(G.graph_vertices(records)), materialize(G.graph_edges(records))
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
     partitioned by label and by type.
     """
     numbered = ordered_index(records, [F.col("id")], "__pos").withColumn(
-        "__batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos").persist()
+        "__batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos")
     all_batches = sorted(r[0] for r in numbered.select("__batch").distinct().collect())
     order = batches if batches is not None else all_batches
     committed = {int(n) for n in storage.list_names(spark, f"{store}/commits") if n.isdigit()}

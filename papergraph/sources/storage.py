@@ -50,3 +50,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
         return []
     fs, hpath = _fs_and_path(spark, path)
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    if not exists(spark, path):
+        return False
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isFile())
