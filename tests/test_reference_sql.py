@@ -1,0 +1,94 @@
+"""Each job equals its reference SQL (DuckDB over the same input tables)."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from papergraph.plans import (citations, citations_sql, corpus, corpus_sql, feeds, feeds_sql, graph,
+                              graph_sql, similarity, similarity_sql, topics, topics_sql)
+import oracle
+
+CASES = {
+    "current_papers": (corpus.current_papers, corpus_sql.CURRENT_PAPERS),
+    "select_corpus_job": (corpus.select_corpus_job, corpus_sql.SELECT_CORPUS_JOB),
+    "corpus_counts": (corpus.corpus_counts, corpus_sql.CORPUS_COUNTS),
+    "papers_per_year": (corpus.papers_per_year, corpus_sql.PAPERS_PER_YEAR),
+    "latest_version_dates": (corpus.latest_version_dates, corpus_sql.LATEST_VERSION_DATES),
+    "clean_abstracts": (corpus.clean_abstracts, corpus_sql.CLEAN_ABSTRACTS),
+    "split_authors": (corpus.split_authors, corpus_sql.SPLIT_AUTHORS),
+    "expand_categories": (corpus.expand_categories, corpus_sql.EXPAND_CATEGORIES),
+    "filter_categories_exact": (corpus.filter_categories_exact, corpus_sql.FILTER_CATEGORIES_EXACT),
+    "trial_corpus": (corpus.trial_corpus, corpus_sql.TRIAL_CORPUS),
+    "abstract_length_stats": (corpus.abstract_length_stats, corpus_sql.ABSTRACT_LENGTH_STATS),
+    "abstract_length_histogram": (corpus.abstract_length_histogram, corpus_sql.ABSTRACT_LENGTH_HISTOGRAM),
+    "topic_top_terms": (topics.topic_top_terms, topics_sql.TOPIC_TOP_TERMS),
+    "topic_keywords": (topics.topic_keywords, topics_sql.TOPIC_KEYWORDS),
+    "dominant_topics": (topics.dominant_topics, topics_sql.DOMINANT_TOPICS),
+    "topic_sizes": (topics.topic_sizes, topics_sql.TOPIC_SIZES),
+    "representative_papers": (topics.representative_papers, topics_sql.REPRESENTATIVE_PAPERS),
+    "paper_topics": (topics.paper_topics, topics_sql.PAPER_TOPICS),
+    "topic_term_relevance": (topics.topic_term_relevance, topics_sql.TOPIC_TERM_RELEVANCE),
+    "topic_distances": (topics.topic_distances, topics_sql.TOPIC_DISTANCES),
+    "topic_prevalence": (topics.topic_prevalence, topics_sql.TOPIC_PREVALENCE),
+    "classify_responses": (citations.classify_responses, citations_sql.CLASSIFY_RESPONSES),
+    "fetch_outcomes_daily": (citations.fetch_outcomes_daily, citations_sql.FETCH_OUTCOMES_DAILY),
+    "citation_worklist": (citations.citation_worklist, citations_sql.CITATION_WORKLIST),
+    "citation_harvest_job": (citations.citation_harvest_job, citations_sql.CITATION_HARVEST_JOB),
+    "citation_network_job": (citations.citation_network_job, citations_sql.CITATION_NETWORK_JOB),
+    "directed_citation_network": (citations.directed_citation_network, citations_sql.DIRECTED_CITATION_NETWORK),
+    "citation_counts": (citations.citation_counts, citations_sql.CITATION_COUNTS),
+    "most_cited_papers": (citations.most_cited_papers, citations_sql.MOST_CITED_PAPERS),
+    "term_frequencies": (similarity.term_frequencies, similarity_sql.TERM_FREQUENCIES),
+    "tfidf_vectors": (similarity.tfidf_vectors, similarity_sql.TFIDF_VECTORS),
+    "lexical_similarity_job": (similarity.lexical_similarity_job, similarity_sql.LEXICAL_SIMILARITY_JOB),
+    "similarity_csv_export": (similarity.similarity_csv_export, similarity_sql.SIMILARITY_CSV_EXPORT),
+    "semantic_similarity_job": (similarity.semantic_similarity_job, similarity_sql.SEMANTIC_SIMILARITY_JOB),
+    "approx_nearest_papers": (similarity.approx_nearest_papers, similarity_sql.APPROX_NEAREST_PAPERS),
+    "paper_records_job": (graph.paper_records_job, graph_sql.PAPER_RECORDS_JOB),
+    "adjacency_lists": (graph.adjacency_lists, graph_sql.ADJACENCY_LISTS),
+    "null_counts": (graph.null_counts, graph_sql.NULL_COUNTS),
+    "link_coverage": (graph.link_coverage, graph_sql.LINK_COVERAGE),
+    "graph_vertices": (graph.graph_vertices, graph_sql.GRAPH_VERTICES),
+    "graph_edges": (graph.graph_edges, graph_sql.GRAPH_EDGES),
+    "graph_load_job": (graph.graph_load_job, graph_sql.GRAPH_LOAD_JOB),
+    "category_paths": (graph.category_paths, graph_sql.CATEGORY_PATHS),
+    "topic_paths": (graph.topic_paths, graph_sql.TOPIC_PATHS),
+    "top_submitters": (graph.top_submitters, graph_sql.TOP_SUBMITTERS),
+    "similar_in_topic": (graph.similar_in_topic, graph_sql.SIMILAR_IN_TOPIC),
+    "similar_by_keyword": (graph.similar_by_keyword, graph_sql.SIMILAR_BY_KEYWORD),
+    "recent_similar_paths": (graph.recent_similar_paths, graph_sql.RECENT_SIMILAR_PATHS),
+    "recommend_papers": (graph.recommend_papers, graph_sql.RECOMMEND_PAPERS),
+    "recommend_papers_open": (graph.recommend_papers_open, graph_sql.RECOMMEND_PAPERS_OPEN),
+    "meta_feed_ingest": (feeds.meta_feed_ingest, feeds_sql.META_FEED_INGEST),
+    "feed_arrivals_by_day": (feeds.feed_arrivals_by_day, feeds_sql.FEED_ARRIVALS_BY_DAY),
+    "citation_fetch_state": (feeds.citation_fetch_state, feeds_sql.CITATION_FETCH_STATE),
+}
+
+# The odd tables (nulls, repeated rows and keys) run for the jobs whose inputs they stress.
+ODD = ("current_papers", "select_corpus_job", "split_authors", "dominant_topics", "classify_responses",
+       "citation_harvest_job", "semantic_similarity_job", "paper_records_job", "graph_vertices",
+       "recommend_papers", "meta_feed_ingest", "citation_fetch_state")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sf001(spark, sf001, name):
+    fn, sql = CASES[name]
+    only_spark, only_sql, n_spark, n_sql = oracle.compare(spark, fn, sql, sf001)
+    assert not only_spark and not only_sql, (name, n_spark, n_sql, only_spark[:3], only_sql[:3])
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_reference_odd(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    fn, sql = CASES[name]
+    only_spark, only_sql, _, _ = oracle.compare(spark, fn, sql, folder)
+    assert not only_spark and not only_sql, (name, only_spark[:3], only_sql[:3])
+
+
+def test_flagship_sf0001_has_rows(spark, sf0001):
+    rows = graph.recommend_papers(spark, sf0001).collect()
+    assert rows, "recommendations expected at the smallest scale"
