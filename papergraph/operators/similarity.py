@@ -207,10 +207,12 @@ def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool) ->
     })
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048,
+                       with_score: bool = False) -> DataFrame:
     """Each paper's k nearest other papers: (paper, neighbour, cosine, rank).
 
-    Ranked by cosine rounded to 6 places, descending, ties to the smaller id.
+    Ranked by cosine rounded to 6 places (``score``), descending, ties to the
+    smaller id.
     Each block pair keeps only its local top k per paper; the final top k per
     paper is a window with a group limit, which Spark also applies before the
     shuffle.
@@ -220,9 +222,86 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048) -> Da
     paired = blocks.to_block_pairs(vectors.select("id", "embedding"), "id", n_blocks)
     cands = paired.groupBy("__lo", "__hi").applyInPandas(
         _local_top_k(k), "paper string, neighbour string, cosine double, score double")
+    ranked = _final_top_k(cands, k)
+    return ranked if with_score else ranked.drop("score")
+
+
+def _final_top_k(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("paper").orderBy(F.col("score").desc(), F.col("neighbour"))
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("paper", "neighbour", "cosine", F.col("rank").cast("int"))
+    return ranked.select("paper", "neighbour", "cosine", "score", F.col("rank").cast("int"))
+
+
+def _cross_block_top_k(k: int):
+    """Per (query block, base block): each query row's k best base rows (not itself)."""
+    def best(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["__side"] == 0]
+        b = pdf[pdf["__side"] == 1]
+        if len(q) == 0 or len(b) == 0:
+            return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
+        uq, idq = _unit_rows(q)
+        ub, idb = _unit_rows(b)
+        sims = uq @ ub.T
+        same = idq.astype(str)[:, None] == idb.astype(str)[None, :]
+        sims = np.where(same, np.nan, sims)
+        out = _top_rows(np.where(np.isnan(sims), -np.inf, sims), idq, idb, k, exclude_self=False)
+        return out[np.isfinite(out["cosine"].to_numpy())]
+    return best
+
+
+def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+    """For each query paper, its k nearest base papers other than itself.
+
+    Query rows are sent to every base block and base rows to every query
+    block; each (query block, base block) pair is scored in one task.
+    """
+    nq = blocks.block_count(queries.count(), block_size)
+    nb = blocks.block_count(base.count(), block_size)
+    blocks_q = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
+    blocks_b = F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
+    qs = queries.select("id", "embedding", F.lit(0).alias("__side"),
+                        blocks.block_of(F.col("id"), nq).alias("__qb"), blocks_q.alias("__bb"))
+    bs = base.select("id", "embedding", F.lit(1).alias("__side"),
+                     blocks_b.alias("__qb"), blocks.block_of(F.col("id"), nb).alias("__bb"))
+    blocks.ship_package(queries.sparkSession)
+    cands = qs.unionByName(bs).groupBy("__qb", "__bb").applyInPandas(
+        _cross_block_top_k(k), "paper string, neighbour string, cosine double, score double")
+    return _final_top_k(cands, k)
+
+
+def refresh_neighbours(old_lists: DataFrame, old_vectors: DataFrame, new_vectors: DataFrame,
+                       k: int, block_size: int = 2048) -> tuple[DataFrame, DataFrame]:
+    """Neighbour lists after the corpus changed from ``old_vectors`` to ``new_vectors``.
+
+    Only papers whose list can change are rescored: papers that entered,
+    papers that lost a listed neighbour, and papers for which an entering
+    paper ranks before their current k-th neighbour (or whose list is short).
+    Returns (new lists, ids of the rescored papers).  The result equals a
+    full rebuild because removing an unlisted paper or adding one that ranks
+    below the k-th neighbour leaves a top-k list unchanged.
+    """
+    old_ids = old_vectors.select("id")
+    new_ids = new_vectors.select("id")
+    entering = new_vectors.join(old_ids, "id", "left_anti")
+    leaving = old_ids.join(new_ids, "id", "left_anti")
+    staying = new_vectors.join(old_ids, "id", "left_semi")
+    lost = old_lists.join(leaving.withColumnRenamed("id", "neighbour"), "neighbour", "left_semi") \
+        .select(F.col("paper").alias("id"))
+    kth = old_lists.groupBy("paper").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct(F.col("score"), (-F.col("rank")).alias("neg_rank"), F.col("neighbour"))).alias("worst"))
+    challengers = cross_top_k(staying, entering, 1, block_size) if entering.limit(1).count() else None
+    affected = entering.select("id").unionByName(lost)
+    if challengers is not None:
+        beat = challengers.join(kth, "paper", "left").filter(
+            F.col("n").isNull() | (F.col("n") < k) | (F.col("score") > F.col("worst.score"))
+            | ((F.col("score") == F.col("worst.score")) & (F.col("neighbour") < F.col("worst.neighbour"))))
+        affected = affected.unionByName(beat.select(F.col("paper").alias("id")))
+    affected = affected.distinct().join(new_ids, "id", "left_semi")
+    rescored = cross_top_k(new_vectors.join(affected, "id", "left_semi"), new_vectors, k, block_size)
+    kept = old_lists.join(staying.select(F.col("id").alias("paper")), "paper", "left_semi") \
+        .join(affected.withColumnRenamed("id", "paper"), "paper", "left_anti")
+    return kept.unionByName(rescored.select(*kept.columns)), affected
 
 
 def similar_pair_edges(neighbours: DataFrame) -> DataFrame:

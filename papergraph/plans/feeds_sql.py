@@ -2,6 +2,7 @@
 
 from papergraph.plans.citations_sql import CLASSES_CTE
 from papergraph.plans.corpus_sql import CORPUS_CTE, CURRENT_CTE
+from papergraph.plans.similarity_sql import NEIGHBOURS_BODY
 
 # Feed lines with validity; resent copies are valid lines equal to an earlier line.
 LINES_CTE = """
@@ -75,3 +76,31 @@ SELECT c.paper_id, count(*) AS attempts, count(*) FILTER (WHERE class = 'ok') AS
        count(*) FILTER (WHERE class IN ('ok', 'error')) = 0 AS pending
 FROM classed c LEFT JOIN last USING (paper_id) LEFT JOIN links USING (paper_id)
 GROUP BY c.paper_id"""
+
+# Corpus after the feed: the winning record per id (dump or feed, resent copies
+# ignored) with the corpus rules applied; then the exact top-100 edges.
+SIMILAR_PAIRS_REFRESH = "WITH " + CURRENT_CTE + "," + LINES_CTE + """,
+candidates AS (
+  SELECT id, title, authors, submitter, categories, abstract, update_date,
+         CASE WHEN len(versions) > 0 THEN versions[len(versions)].created END AS created,
+         0 AS rank_src, CAST(NULL AS TIMESTAMPTZ) AS received_at, CAST(NULL AS BIGINT) AS feed_id
+  FROM cur
+  UNION ALL
+  SELECT id, json_extract_string(line, '$.title'), json_extract_string(line, '$.authors'),
+         json_extract_string(line, '$.submitter'), json_extract_string(line, '$.categories'),
+         json_extract_string(line, '$.abstract'), update_date,
+         json_extract_string(line, '$.versions[#-1].created'), 1, received_at, feed_id
+  FROM vlines WHERE NOT resent
+),
+win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY update_date DESC, rank_src DESC,
+                                  received_at DESC NULLS LAST, feed_id DESC NULLS LAST) AS rn
+    FROM candidates) WHERE rn = 1
+),
+corpus AS (
+  SELECT id FROM win
+  WHERE (contains(categories, 'cs.LG') OR contains(categories, 'cs.AI') OR contains(categories, 'cs.CV'))
+    AND TRY_CAST(split_part(created, ' ', 4) AS INTEGER) > 2018
+),""" + NEIGHBOURS_BODY + """
+SELECT Source, Target, Weight FROM sim_edges"""

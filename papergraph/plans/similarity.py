@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papergraph.functions import text
+from papergraph.operators import embedding
 from papergraph.operators import similarity as S
 from papergraph.operators.citations import edge_endpoints
 from papergraph.plans.corpus import corpus
+from papergraph.operators.common import materialize
+from papergraph.operators.papers import select_corpus
 from papergraph.session import run_dir
-from papergraph.sources import files
+from papergraph.sources import files, storage
 from papergraph.sources.tables import read_table
 
 SIMILAR_EDGE_SCHEMA = "Source string, Target string, Weight double"
@@ -109,3 +113,65 @@ def similarity_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or run_dir(spark, "similarity_export")
     lexical_similarity_job(spark, tables_dir, f"{out_dir}/lexical")
     return parquet_to_csv(spark, f"{out_dir}/lexical/pairs", f"{out_dir}/csv", PAIR_SCHEMA)
+
+
+def embed_abstracts(spark: SparkSession, tables_dir: str, dim: int = 64, factory=None) -> DataFrame:
+    """One vector per cleaned corpus abstract from a supplied encoder factory.
+
+    The default encoder hashes tokens to seeded random vectors (deterministic,
+    not semantic); pass a factory for a trained encoder.
+    """
+    factory = factory or embedding.hashing_encoder_factory(dim)
+    docs = corpus(spark, tables_dir).select("id", text.clean_text(F.col("abstract")).alias("clean"))
+    return embedding.embed_documents(docs.repartition("id"), "id", "clean", factory, dim)
+
+
+LIST_BUCKETS = 64
+
+
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LIST_BUCKETS)).cast("int")
+
+
+def write_neighbour_lists(lists: DataFrame, path: str, only_buckets: list[int] | None = None) -> None:
+    """Store neighbour lists bucketed by paper; with ``only_buckets`` only those
+    buckets are replaced (dynamic partition overwrite), the others stay as they are."""
+    from papergraph.plans.citations import with_session_conf
+
+    out = lists.withColumn("bucket", _bucket("paper"))
+    if only_buckets is not None:
+        out = out.filter(F.col("bucket").isin(only_buckets))
+    with_session_conf(lists.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic",
+                      lambda: out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def similar_pairs_refresh(spark: SparkSession, tables_dir: str, store: str | None = None,
+                          top_k: int = 100) -> DataFrame:
+    """Similarity edges kept current after the feed, rescoring only changed papers.
+
+    The stored neighbour lists start from the dump corpus.  After the feed is
+    ingested the corpus rules are applied to the current records, and only
+    papers whose list can change are rescored; only their buckets of the list
+    table are rewritten.  The edges equal a full rebuild over the new corpus.
+    """
+    from papergraph.plans.feeds import current_records_after_feed
+
+    store = store or run_dir(spark, "similar_refresh")
+    lists_path = f"{store}/lists"
+    old_corpus = materialize(corpus(spark, tables_dir))
+    old_vectors = materialize(corpus_vectors(spark, tables_dir, old_corpus))
+    if not storage.exists(spark, f"{store}/_initial"):
+        write_neighbour_lists(S.nearest_neighbours(old_vectors, top_k, with_score=True), lists_path)
+        storage.write_marker(spark, f"{store}/_initial")
+    new_corpus = materialize(select_corpus(current_records_after_feed(spark, tables_dir, f"{store}/feed")))
+    new_vectors = materialize(corpus_vectors(spark, tables_dir, new_corpus))
+    old_lists = materialize(spark.read.parquet(lists_path).drop("bucket"))
+    new_lists, affected = S.refresh_neighbours(old_lists, old_vectors, new_vectors, top_k)
+    new_lists = materialize(new_lists)
+    leaving = old_vectors.select("id").join(new_vectors.select("id"), "id", "left_anti")
+    touched = affected.unionByName(leaving).select(_bucket("id").alias("b")).distinct()
+    buckets = sorted(r[0] for r in touched.collect())
+    if buckets:
+        write_neighbour_lists(new_lists, lists_path, buckets)
+    stored = spark.read.parquet(lists_path).drop("bucket")
+    return S.similar_pair_edges(stored)

@@ -64,6 +64,7 @@ CASES = {
     "meta_feed_ingest": (feeds.meta_feed_ingest, feeds_sql.META_FEED_INGEST),
     "feed_arrivals_by_day": (feeds.feed_arrivals_by_day, feeds_sql.FEED_ARRIVALS_BY_DAY),
     "citation_fetch_state": (feeds.citation_fetch_state, feeds_sql.CITATION_FETCH_STATE),
+    "similar_pairs_refresh": (similarity.similar_pairs_refresh, feeds_sql.SIMILAR_PAIRS_REFRESH),
 }
 
 # The odd tables (nulls, repeated rows and keys) run for the jobs whose inputs they stress.
