@@ -7,7 +7,7 @@ import os
 import pytest
 
 from papergraph.plans import (citations, citations_sql, corpus, corpus_sql, feeds, feeds_sql, graph,
-                              graph_sql, similarity, similarity_sql, topics, topics_sql)
+                              graph_sql, similarity, similarity_sql, text_sql, topics, topics_sql)
 import oracle
 
 CASES = {
@@ -65,12 +65,20 @@ CASES = {
     "feed_arrivals_by_day": (feeds.feed_arrivals_by_day, feeds_sql.FEED_ARRIVALS_BY_DAY),
     "citation_fetch_state": (feeds.citation_fetch_state, feeds_sql.CITATION_FETCH_STATE),
     "similar_pairs_refresh": (similarity.similar_pairs_refresh, feeds_sql.SIMILAR_PAIRS_REFRESH),
+    "word_tokens": (topics.word_tokens, text_sql.WORD_TOKENS),
+    "noun_phrases": (topics.noun_phrases, text_sql.NOUN_PHRASES),
+    "learn_phrases": (topics.learn_phrases, text_sql.LEARN_PHRASES),
+    "phrase_tokens": (topics.phrase_tokens, text_sql.PHRASE_TOKENS),
+    "lemmatize_tokens": (topics.lemmatize_tokens, text_sql.LEMMATIZE_TOKENS),
+    "build_vocabulary": (topics.build_vocabulary, text_sql.BUILD_VOCABULARY),
+    "bag_of_words": (topics.bag_of_words, text_sql.BAG_OF_WORDS),
+    "prepare_topic_corpus": (topics.prepare_topic_corpus, text_sql.PREPARE_TOPIC_CORPUS),
 }
 
 # The odd tables (nulls, repeated rows and keys) run for the jobs whose inputs they stress.
 ODD = ("current_papers", "select_corpus_job", "split_authors", "dominant_topics", "classify_responses",
        "citation_harvest_job", "semantic_similarity_job", "paper_records_job", "graph_vertices",
-       "recommend_papers", "meta_feed_ingest", "citation_fetch_state")
+       "recommend_papers", "meta_feed_ingest", "citation_fetch_state", "noun_phrases", "prepare_topic_corpus")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
