@@ -72,6 +72,6 @@ def semi_join_ids(df: DataFrame, column: str, ids: DataFrame, id_column: str = "
     join from hot keys in ``df``; otherwise the join shuffles and adaptive
     execution splits skewed partitions.
     """
-    keys = ids.select(F.col(id_column).alias("__key")).distinct()
+    keys = materialize(ids.select(F.col(id_column).alias("__key")).distinct())
     keys = bounded_broadcast(keys)
     return df.join(keys, F.col(column) == F.col("__key"), how)

@@ -160,31 +160,54 @@ def _unit_rows(side: pd.DataFrame):
     return mat / norms[:, None], side["id"].to_numpy(dtype=object)
 
 
-def _local_top_k(k: int):
-    """Per block pair: each item's k best partners from the other side."""
+ROW_CHUNK = 1024
+
+
+def _local_top_k(k: int, row_chunk: int = ROW_CHUNK):
+    """Per block pair: each item's k best partners from the other side.
+
+    Products are taken ROW_CHUNK rows at a time, so a task holds at most
+    ROW_CHUNK x block_size scores whatever the block size.
+    """
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         side_a, side_b, same = blocks.split_sides(pdf)
         out = []
         if len(side_a) and len(side_b):
             ua, ida = _unit_rows(side_a)
             ub, idb = _unit_rows(side_b)
-            sims = ua @ ub.T
-            out.append(_top_rows(sims, ida, idb, k, exclude_self=same))
+            out += _chunked_top(ua, ida, ub, idb, k, same, row_chunk)
             if not same:
-                out.append(_top_rows(sims.T, idb, ida, k, exclude_self=False))
+                out += _chunked_top(ub, idb, ua, ida, k, False, row_chunk)
         if not out:
             return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
         return pd.concat(out, ignore_index=True)
     return best
 
 
-def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool) -> pd.DataFrame:
-    """Rank each row's partners by (rounded cosine desc, id asc) and keep k."""
+def _chunked_top(rows_m, row_ids, cols_m, col_ids, k: int, same: bool, row_chunk: int) -> list:
+    parts = []
+    for start in range(0, len(rows_m), row_chunk):
+        sims = rows_m[start:start + row_chunk] @ cols_m.T
+        parts.append(_top_rows(sims, row_ids[start:start + row_chunk], col_ids, k,
+                               self_offset=start if same else None))
+    return parts
+
+
+def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool = False,
+              self_offset: int | None = None) -> pd.DataFrame:
+    """Rank each row's partners by (rounded cosine desc, id asc) and keep k.
+
+    With ``self_offset`` row r is the same item as column self_offset + r and
+    is not its own partner.
+    """
     rows, cols = sims.shape
     rounded = np.round(sims, 6)
     if exclude_self:
-        np.fill_diagonal(rounded, -np.inf)
-    take = min(k, cols - (1 if exclude_self else 0))
+        self_offset = 0
+    if self_offset is not None:
+        r = np.arange(rows)
+        rounded[r, self_offset + r] = -np.inf
+    take = min(k, cols - (1 if self_offset is not None else 0))
     if take <= 0:
         return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
     # Order columns by id once, so a stable sort on the score breaks ties by id.
@@ -198,17 +221,17 @@ def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool) ->
     cand = cand.sort_values(["r", "s", "c"], ascending=[True, False, True], kind="stable")
     cand = cand.groupby("r", sort=False).head(take)
     orig_c = col_order[cand["c"].to_numpy()]
-    r = cand["r"].to_numpy()
+    rr = cand["r"].to_numpy()
     return pd.DataFrame({
-        "paper": ids_row[r].astype(str),
+        "paper": ids_row[rr].astype(str),
         "neighbour": ids_col[orig_c].astype(str),
-        "cosine": sims[r, orig_c].astype(np.float64),
+        "cosine": sims[rr, orig_c].astype(np.float64),
         "score": cand["s"].to_numpy().astype(np.float64),
     })
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048,
-                       with_score: bool = False) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 4096,
+                       with_score: bool = False, row_chunk: int = ROW_CHUNK) -> DataFrame:
     """Each paper's k nearest other papers: (paper, neighbour, cosine, rank).
 
     Ranked by cosine rounded to 6 places (``score``), descending, ties to the
@@ -221,7 +244,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 2048,
     n_blocks = blocks.block_count(n_items, block_size)
     paired = blocks.to_block_pairs(vectors.select("id", "embedding"), "id", n_blocks)
     cands = paired.groupBy("__lo", "__hi").applyInPandas(
-        _local_top_k(k), "paper string, neighbour string, cosine double, score double")
+        _local_top_k(k, row_chunk), "paper string, neighbour string, cosine double, score double")
     ranked = _final_top_k(cands, k)
     return ranked if with_score else ranked.drop("score")
 
@@ -241,15 +264,19 @@ def _cross_block_top_k(k: int):
             return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
         uq, idq = _unit_rows(q)
         ub, idb = _unit_rows(b)
-        sims = uq @ ub.T
-        same = idq.astype(str)[:, None] == idb.astype(str)[None, :]
-        sims = np.where(same, np.nan, sims)
-        out = _top_rows(np.where(np.isnan(sims), -np.inf, sims), idq, idb, k, exclude_self=False)
-        return out[np.isfinite(out["cosine"].to_numpy())]
+        parts = []
+        col_ids = idb.astype(str)
+        for start in range(0, len(uq), ROW_CHUNK):
+            sims = uq[start:start + ROW_CHUNK] @ ub.T
+            same = idq[start:start + ROW_CHUNK].astype(str)[:, None] == col_ids[None, :]
+            sims = np.where(same, -np.inf, sims)
+            part = _top_rows(sims, idq[start:start + ROW_CHUNK], idb, k)
+            parts.append(part[np.isfinite(part["cosine"].to_numpy())])
+        return pd.concat(parts, ignore_index=True)
     return best
 
 
-def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
     """For each query paper, its k nearest base papers other than itself.
 
     Query rows are sent to every base block and base rows to every query
@@ -270,7 +297,7 @@ def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 2
 
 
 def refresh_neighbours(old_lists: DataFrame, old_vectors: DataFrame, new_vectors: DataFrame,
-                       k: int, block_size: int = 2048) -> tuple[DataFrame, DataFrame]:
+                       k: int, block_size: int = 4096) -> tuple[DataFrame, DataFrame]:
     """Neighbour lists after the corpus changed from ``old_vectors`` to ``new_vectors``.
 
     Only papers whose list can change are rescored: papers that entered,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papergraph.operators import papers, stats
+from papergraph.operators.common import materialize
 from papergraph.session import run_dir
 from papergraph.sources import storage
 from papergraph.sources.tables import read_table
@@ -29,8 +30,12 @@ def current_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus(spark: SparkSession, tables_dir: str, codes=papers.LEARNING_CODES,
            after: int = papers.AFTER_YEAR) -> DataFrame:
-    """The working corpus, computed from the dump (not stored)."""
-    return papers.select_corpus(current_records(spark, tables_dir), codes, after)
+    """The working corpus computed from the dump, checkpointed for reuse.
+
+    Most jobs use it several times (joins, id sets, counts); the checkpoint
+    keeps the dump aggregation from running once per use.
+    """
+    return materialize(papers.select_corpus(current_records(spark, tables_dir), codes, after))
 
 
 def select_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

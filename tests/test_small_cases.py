@@ -164,8 +164,9 @@ def test_nearest_neighbours_equal_brute_force_with_ties(spark):
     base[11] = base[3] * 2.0
     rows = [(f"p{i:02d}", [float(x) for x in v]) for i, v in enumerate(base)]
     df = spark.createDataFrame(rows, "id string, embedding array<double>")
+    rows_out = S.nearest_neighbours(df, 5, block_size=6, row_chunk=4).collect()
     got = {}
-    for r in S.nearest_neighbours(df, 5, block_size=6).collect():
+    for r in rows_out:
         got.setdefault(r["paper"], []).append((r["rank"], r["neighbour"]))
     unit = base / np.linalg.norm(base, axis=1, keepdims=True)
     sims = unit @ unit.T
