@@ -36,9 +36,9 @@ def partial_state(answers: DataFrame, corpus_ids: DataFrame) -> DataFrame:
         "nbs", F.coalesce("nbs", F.array().cast("array<string>")))
 
 
-def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    both = a.unionByName(b)
-    return both.groupBy("paper_id").agg(
+def merge_state(deltas: DataFrame) -> DataFrame:
+    """Merge partial states: sums, the latest answer and the union of neighbour sets."""
+    return deltas.groupBy("paper_id").agg(
         F.sum("attempts").alias("attempts"), F.sum("n_ok").alias("n_ok"),
         F.sum("n_error").alias("n_error"), F.max("last").alias("last"),
         F.array_distinct(F.flatten(F.collect_list("nbs"))).alias("nbs"))
@@ -46,21 +46,17 @@ def merge_state(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def track_crawl(spark: SparkSession, responses_path: str, corpus_ids: DataFrame, store: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the answer stream to the end of its input; returns the stored state."""
+    """Run the answer stream to the end of its input; returns the merged state."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        part = partial_state(batch, corpus_ids)
-        prev = state.latest_before(spark, f"{store}/state", batch_id)
-        merged = part if prev is None else merge_state(state.read_version(spark, f"{store}/state", prev), part)
-        state.write_version(spark, f"{store}/state", batch_id, merged)
+        state.write_delta(store, "state", batch_id, partial_state(batch, corpus_ids))
+        state.commit(spark, store, batch_id)
 
     stream = state.file_stream(spark, RESPONSE_SCHEMA, responses_path, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(run)
-             .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    current = state.current(spark, f"{store}/state")
-    if current is None:
-        current = partial_state(spark.createDataFrame([], RESPONSE_SCHEMA), corpus_ids)
-    return fetch_state_view(current)
+    state.run_to_end(stream, store, run)
+    deltas = state.read_deltas(spark, store, "state")
+    if deltas is None:
+        deltas = partial_state(spark.createDataFrame([], RESPONSE_SCHEMA), corpus_ids)
+    return fetch_state_view(merge_state(deltas))
 
 
 def fetch_state_view(st: DataFrame) -> DataFrame:
