@@ -17,28 +17,35 @@ _RECORD_FIELDS = ("id", "submitter", "authors", "title", "comments", "journal_re
                   "authors_parsed")
 
 
-def current_papers(meta: DataFrame) -> DataFrame:
+# Fields most jobs read; the others (comments, journal_ref, doi, license,
+# authors_parsed) are carried only when asked for, so scans can prune them.
+CORE_FIELDS = ("id", "title", "authors", "submitter", "categories", "abstract", "versions", "update_date")
+
+
+def current_papers(meta: DataFrame, fields=None) -> DataFrame:
     """One current record per paper id.
 
     Among rows of one id the winner has the latest ``update_date``, then the
     most versions, then the smallest title, then the smallest abstract; exact
     repeats count once.  Remaining ties prefer a known submitter, then the
-    smallest submitter, authors and categories.  The pick is a ``min`` over a struct whose leading
-    fields encode that order, so it aggregates partially on the map side and
-    a hot id never gathers its rows in one task.
+    smallest submitter, authors, categories and versions.  The pick is a
+    ``min`` over a struct whose leading fields encode that order, so it
+    aggregates partially on the map side and a hot id never gathers its rows
+    in one task.  ``fields`` limits the carried columns (the core fields are
+    always kept and decide the pick before any other).
     """
-    present = [c for c in _RECORD_FIELDS if c in meta.columns and c != "id"]
-    tail = ("submitter", "authors", "categories")
-    rest = [c for c in present if c not in ("title", "abstract", "update_date", "versions") + tail]
+    wanted = list(CORE_FIELDS) + [c for c in (fields or _RECORD_FIELDS) if c not in CORE_FIELDS]
+    present = [c for c in wanted if c in meta.columns and c != "id"]
+    rest = [c for c in present if c not in CORE_FIELDS]
     nv = F.coalesce(F.size("versions"), F.lit(0))
     key = F.struct(
         (-F.unix_date("update_date")).alias("k_date"),
         (-nv).alias("k_versions"),
         F.col("title"), F.col("abstract"),
         F.col("submitter").isNull().alias("k_no_submitter"),
-        *[F.col(c) for c in tail if c in present],
+        F.col("submitter"), F.col("authors"), F.col("categories"),
+        F.col("versions"), F.col("update_date"),
         *[F.col(c) for c in rest],
-        F.col("update_date"), F.col("versions"),
     )
     best = meta.groupBy("id").agg(F.min(key).alias("r"))
     cols = [F.col("id")] + [F.col("r").getField(c).alias(c) for c in present]
@@ -48,7 +55,7 @@ def current_papers(meta: DataFrame) -> DataFrame:
 
 def current_papers_table(meta: DataFrame) -> DataFrame:
     """``current_papers`` with the published columns only."""
-    return current_papers(meta).select(
+    return current_papers(meta, CORE_FIELDS).select(
         "id", "title", "authors", "submitter", "categories", "abstract", "update_date", "n_versions")
 
 

@@ -18,9 +18,9 @@ def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "paper_meta")
 
 
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full current record per paper id (all dump fields plus n_versions)."""
-    return papers.current_papers(_meta(spark, tables_dir))
+def current_records(spark: SparkSession, tables_dir: str, fields=papers.CORE_FIELDS) -> DataFrame:
+    """Current record per paper id with ``fields`` (the core fields by default) and n_versions."""
+    return papers.current_papers(_meta(spark, tables_dir), fields)
 
 
 def current_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def select_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or run_dir(spark, "corpus")
     meta = _meta(spark, tables_dir)
-    selected = papers.select_corpus(papers.current_papers(meta), codes, after)
+    selected = papers.select_corpus(papers.current_papers(meta, papers.CORE_FIELDS), codes, after)
     selected.repartition("id").sortWithinPartitions("id").write.mode("overwrite").parquet(
         f"{out_dir}/papers")
     report = papers.corpus_counts(meta, codes, after).first().asDict()
