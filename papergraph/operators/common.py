@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from papergraph.session import ensure_checkpoint_dir
+from papergraph.session import run_dir
 
 # A side is broadcast only when it has at most this many rows; above it the
 # join shuffles both sides (with adaptive skew handling).
@@ -17,14 +17,15 @@ LITERAL_MAX_ITEMS = 10_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     Used where a result feeds several later steps: the plan below it is cut,
-    so it is neither recomputed nor re-analysed, and a lost executor only
-    costs a re-read of the stored blocks.
+    so it is neither recomputed nor re-analysed, the optimizer sees the real
+    size of the stored table, and a lost executor only costs a re-read.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -72,6 +73,5 @@ def semi_join_ids(df: DataFrame, column: str, ids: DataFrame, id_column: str = "
     join from hot keys in ``df``; otherwise the join shuffles and adaptive
     execution splits skewed partitions.
     """
-    keys = materialize(ids.select(F.col(id_column).alias("__key")).distinct())
-    keys = bounded_broadcast(keys)
+    keys = bounded_broadcast(ids.select(F.col(id_column).alias("__key")).distinct())
     return df.join(keys, F.col(column) == F.col("__key"), how)

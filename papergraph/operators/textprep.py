@@ -149,8 +149,6 @@ def learn_phrases(docs: DataFrame, column: str = "tokens", min_count: int = 5,
     pairs = (docs.select(F.explode(_adjacent_pairs(F.col(column))).alias("p"))
              .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
              .agg(F.count(F.lit(1)).alias("n")))
-    uni = materialize(uni)
-    pairs = materialize(pairs)
     vocab = uni.count() + pairs.count()
     cand = pairs.filter(F.col("n") > min_count) if threshold >= 0 else pairs
     left = uni.select(F.col("a"), F.col("na"))

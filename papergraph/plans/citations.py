@@ -32,14 +32,15 @@ def citation_worklist(spark: SparkSession, tables_dir: str, batch_size: int = 10
     return C.worklist(corpus(spark, tables_dir).select("id"), _responses(spark, tables_dir), batch_size)
 
 
-def citation_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def citation_links(spark: SparkSession, tables_dir: str, papers: DataFrame | None = None) -> DataFrame:
     """(Source = asked paper, Target = neighbour) over ok answers, both in the corpus."""
-    return C.harvest_links(_responses(spark, tables_dir), corpus(spark, tables_dir).select("id"))
+    papers = papers if papers is not None else corpus(spark, tables_dir)
+    return C.harvest_links(_responses(spark, tables_dir), papers.select("id"))
 
 
-def citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def citation_edges(spark: SparkSession, tables_dir: str, papers: DataFrame | None = None) -> DataFrame:
     """Merged citation network: (Source = neighbour, Target = asked paper)."""
-    return C.merge_runs(citation_links(spark, tables_dir))
+    return C.merge_runs(citation_links(spark, tables_dir, papers))
 
 
 def citation_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -53,7 +54,7 @@ def citation_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     Returns the stored links with their batch.
     """
     out_dir = out_dir or run_dir(spark, "citation_harvest")
-    ids = materialize(corpus(spark, tables_dir).select("id"))
+    ids = corpus(spark, tables_dir).select("id")
     responses = _responses(spark, tables_dir)
     batches = C.batch_numbers(ids, batch_size)
     done = {int(n) for n in storage.list_names(spark, f"{out_dir}/done") if n.isdigit()}
@@ -133,5 +134,5 @@ def most_cited_papers(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
 
 
 def network_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.network_nodes(corpus(spark, tables_dir), citation_edges(spark, tables_dir),
-                           dominant_topics(spark, tables_dir))
+    papers = corpus(spark, tables_dir)
+    return C.network_nodes(papers, citation_edges(spark, tables_dir, papers), dominant_topics(spark, tables_dir))

@@ -23,9 +23,9 @@ EXAMPLE_TITLE = "Gated Sparse Graphs for Efficient Deep Learning"
 
 def paper_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of corpus papers with a dominant topic (computed, not stored)."""
-    papers = materialize(corpus(spark, tables_dir))
+    papers = corpus(spark, tables_dir)
     return REC.paper_records(papers, dominant_topics(spark, tables_dir),
-                             citation_edges(spark, tables_dir),
+                             citation_edges(spark, tables_dir, papers),
                              similar_edges(spark, tables_dir, papers=papers))
 
 
@@ -38,7 +38,7 @@ def paper_records_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = corpus(spark, tables_dir)
-    return REC.adjacency_lists(citation_edges(spark, tables_dir),
+    return REC.adjacency_lists(citation_edges(spark, tables_dir, papers),
                                similar_edges(spark, tables_dir, papers=papers))
 
 
@@ -48,7 +48,7 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = corpus(spark, tables_dir)
-    return REC.link_coverage(papers, citation_edges(spark, tables_dir),
+    return REC.link_coverage(papers, citation_edges(spark, tables_dir, papers),
                              similar_edges(spark, tables_dir, papers=papers))
 
 
@@ -110,35 +110,44 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
                batches: list[int] | None = None) -> DataFrame:
     """Load records into the graph store in batches; idempotent and resumable.
 
-    Each batch's vertices and edges are written to ``deltas/*/batch=K`` and the
-    batch is committed with a marker in ``commits/K``; committed batches are
-    skipped, and rewriting a batch replaces only its own folder.  The stored
-    graph is the union of the committed deltas: a vertex keeps the first
-    title and date it is given (only a paper's own record carries them), so
-    any load order ends in the same graph.  The compacted tables are written
-    partitioned by label and by type.
+    Records are numbered by id into batches of ``batch_size``.  All pending
+    batches are turned into vertex and edge deltas in one job, written to
+    ``deltas/*/batch=K`` (a rewritten batch replaces only its own folder),
+    and each batch is then committed with a marker in ``commits/K``;
+    committed batches are skipped on a rerun.  The stored graph is the union
+    of the committed deltas: a vertex keeps the title and date it is given
+    (only a paper's own record carries them), so any load order ends in the
+    same graph.  The compacted tables are written partitioned by label and
+    by type.  ``batches`` restricts (and orders) the batches loaded by this
+    call.
     """
+    from papergraph.plans.citations import with_session_conf
+
     numbered = ordered_index(records, [F.col("id")], "__pos").withColumn(
-        "__batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos")
-    all_batches = sorted(r[0] for r in numbered.select("__batch").distinct().collect())
-    order = batches if batches is not None else all_batches
+        "batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos")
     committed = {int(n) for n in storage.list_names(spark, f"{store}/commits") if n.isdigit()}
-    for b in order:
-        if b in committed:
-            continue
-        part = numbered.filter(F.col("__batch") == b).drop("__batch")
-        G.graph_vertices(part).write.mode("overwrite").parquet(f"{store}/deltas/vertices/batch={b}")
-        G.graph_edges(part).write.mode("overwrite").parquet(f"{store}/deltas/edges/batch={b}")
-        storage.write_marker(spark, f"{store}/commits/{b}")
-        committed.add(b)
+    if batches is None:
+        batches = sorted(r[0] for r in numbered.select("batch").distinct().collect())
+    pending = [b for b in batches if b not in committed]
+    if pending:
+        part = numbered.filter(F.col("batch").isin(pending))
+
+        def write():
+            G.graph_vertices(part, by="batch").write.mode("overwrite").partitionBy("batch").parquet(
+                f"{store}/deltas/vertices")
+            G.graph_edges(part, by="batch").write.mode("overwrite").partitionBy("batch").parquet(
+                f"{store}/deltas/edges")
+        with_session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic", write)
+        for b in pending:
+            storage.write_marker(spark, f"{store}/commits/{b}")
+        committed.update(pending)
     done = sorted(committed)
-    vpaths = [f"{store}/deltas/vertices/batch={b}" for b in done]
-    epaths = [f"{store}/deltas/edges/batch={b}" for b in done]
-    if not vpaths:
+    if not done:
         return spark.createDataFrame([], G.VERTEX_SCHEMA)
-    vertices = spark.read.schema(G.VERTEX_SCHEMA).parquet(*vpaths).groupBy("label", "key").agg(
-        F.max("title").alias("title"), F.max("date").alias("date"))
-    edges = spark.read.schema(G.EDGE_SCHEMA).parquet(*epaths).distinct()
+    vdelta = spark.read.parquet(f"{store}/deltas/vertices").filter(F.col("batch").isin(done))
+    edelta = spark.read.parquet(f"{store}/deltas/edges").filter(F.col("batch").isin(done))
+    vertices = vdelta.groupBy("label", "key").agg(F.max("title").alias("title"), F.max("date").alias("date"))
+    edges = edelta.select("type", "src", "dst").distinct()
     vertices.write.mode("overwrite").partitionBy("label").parquet(f"{store}/vertices")
     edges.write.mode("overwrite").partitionBy("type").parquet(f"{store}/edges")
     return spark.read.parquet(f"{store}/vertices").select("label", "key", "title", "date")

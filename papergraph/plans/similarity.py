@@ -158,7 +158,7 @@ def similar_pairs_refresh(spark: SparkSession, tables_dir: str, store: str | Non
 
     store = store or run_dir(spark, "similar_refresh")
     lists_path = f"{store}/lists"
-    old_corpus = materialize(corpus(spark, tables_dir))
+    old_corpus = corpus(spark, tables_dir)
     old_vectors = materialize(corpus_vectors(spark, tables_dir, old_corpus))
     if not storage.exists(spark, f"{store}/_initial"):
         write_neighbour_lists(S.nearest_neighbours(old_vectors, top_k, with_score=True), lists_path)
