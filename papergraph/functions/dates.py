@@ -20,3 +20,8 @@ def year_of(created: Column) -> Column:
 def date_of(created: Column) -> Column:
     """Characters 6 to 16, trimmed, read as day, month abbreviation and year."""
     return F.try_to_date(F.trim(F.substring(created, 6, 11)), "d MMM yyyy")
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

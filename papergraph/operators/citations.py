@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from papergraph.functions import dates
 from papergraph.functions import responses as R
 from papergraph.operators.common import ordered_index, semi_join_ids
 
@@ -118,6 +119,6 @@ def worklist(corpus_ids: DataFrame, responses: DataFrame, batch_size: int = 1000
 
 def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
     """(worker, day, class, responses, papers) per UTC day of fetched_at."""
-    classed = with_class(responses).withColumn("day", F.to_date("fetched_at"))
+    classed = with_class(responses).withColumn("day", dates.utc_day(F.col("fetched_at")))
     return classed.groupBy("worker", "day", "class").agg(
         F.count(F.lit(1)).alias("responses"), F.count_distinct("paper_id").alias("papers"))
