@@ -157,6 +157,16 @@ def representative_papers(dominant: DataFrame, papers: DataFrame) -> DataFrame:
         F.col("Topic_Num").cast("int"), "id", "Topic_Perc_Contrib", "Keywords", "title", "abstract")
 
 
+def topic_trends(corpus: DataFrame, dominant: DataFrame) -> DataFrame:
+    """(year, Dominant_Topic, papers, share): corpus papers per topic and year of
+    their last version, and the topic's share of that year's papers."""
+    joined = corpus.select("id", "year").join(dominant.select("id", "Dominant_Topic"), "id")
+    counts = joined.groupBy("year", "Dominant_Topic").agg(F.count(F.lit(1)).alias("papers"))
+    per_year = F.sum("papers").over(Window.partitionBy("year"))
+    return counts.select(F.col("year").cast("int"), F.col("Dominant_Topic").cast("int"),
+                         F.col("papers").cast("long"), (F.col("papers") / per_year).alias("share"))
+
+
 def paper_topics(corpus: DataFrame, dominant: DataFrame) -> DataFrame:
     """(id, Dominant_Topic, title) for corpus papers with a dominant topic."""
     return corpus.select("id", "title").join(dominant.select("id", "Dominant_Topic"), "id") \

@@ -61,6 +61,11 @@ def paper_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return files.read_csv(spark, out_dir, "id string, Dominant_Topic int, title string")
 
 
+def topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many corpus papers each topic dominates per year, and its share of the year."""
+    return topics.topic_trends(corpus(spark, tables_dir), dominant_topics(spark, tables_dir))
+
+
 def topic_term_relevance(spark: SparkSession, tables_dir: str, lam: float = 0.6) -> DataFrame:
     return topics.term_relevance(_words(spark, tables_dir), lam)
 

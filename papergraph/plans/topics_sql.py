@@ -88,3 +88,8 @@ kept AS (SELECT * FROM norm WHERE s > 0),
 n AS (SELECT count(DISTINCT paper_id) AS n FROM kept)
 SELECT CAST(topic AS INTEGER) AS topic, count(*) AS papers, sum(share / s) / any_value(n.n) AS prevalence
 FROM kept, n WHERE share > 0 GROUP BY topic"""
+
+TOPIC_TRENDS = "WITH " + DOMINANT_CTE + ", " + CORPUS_CTE + """
+SELECT corpus.year, dom.Dominant_Topic, count(*) AS papers,
+       count(*) / sum(count(*)) OVER (PARTITION BY corpus.year) AS share
+FROM corpus JOIN dom USING (id) GROUP BY 1, 2"""

@@ -32,6 +32,7 @@ CASES = {
     "topic_term_relevance": (topics.topic_term_relevance, topics_sql.TOPIC_TERM_RELEVANCE),
     "topic_distances": (topics.topic_distances, topics_sql.TOPIC_DISTANCES),
     "topic_prevalence": (topics.topic_prevalence, topics_sql.TOPIC_PREVALENCE),
+    "topic_trends": (topics.topic_trends, topics_sql.TOPIC_TRENDS),
     "classify_responses": (citations.classify_responses, citations_sql.CLASSIFY_RESPONSES),
     "fetch_outcomes_daily": (citations.fetch_outcomes_daily, citations_sql.FETCH_OUTCOMES_DAILY),
     "citation_worklist": (citations.citation_worklist, citations_sql.CITATION_WORKLIST),
