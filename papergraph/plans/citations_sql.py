@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the citation jobs."""
+"""Expected-result SQL (DuckDB dialect) for the citation jobs."""
 
 from papergraph.plans.corpus_sql import CORPUS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the corpus jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the corpus jobs return.
 
 Each constant is a self-contained query over the input tables registered as
 views under their own names; tests compare the Spark jobs with them.

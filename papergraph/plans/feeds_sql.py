@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed and crawl-state jobs (whole-table results)."""
+"""Expected-result SQL (DuckDB dialect) for the feed and crawl-state jobs (whole-table results)."""
 
 from papergraph.plans.citations_sql import CLASSES_CTE
 from papergraph.plans.corpus_sql import CORPUS_CTE, CURRENT_CTE

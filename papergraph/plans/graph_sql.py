@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for paper records, the graph and its queries."""
+"""Expected-result SQL (DuckDB dialect) for paper records, the graph and its queries."""
 
 from papergraph.plans.citations_sql import LINKS_CTE
 from papergraph.plans.similarity_sql import NEIGHBOURS_BODY

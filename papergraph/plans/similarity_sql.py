@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the similarity jobs, by brute force."""
+"""Expected-result SQL (DuckDB dialect) for the similarity jobs, by brute force."""
 
 from papergraph.plans.corpus_sql import CORPUS_CTE
 

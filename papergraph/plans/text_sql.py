@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for topic-corpus preparation.
+"""Expected-result SQL (DuckDB dialect) for topic-corpus preparation.
 
 The statements restate each step with windows over exploded tokens: noun
 phrases as runs of tags, collocation scores from counts, greedy pair merging

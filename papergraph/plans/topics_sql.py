@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored topic-model tables."""
+"""Expected-result SQL (DuckDB dialect) for the stored topic-model tables."""
 
 from papergraph.plans.corpus_sql import CORPUS_CTE, CURRENT_CTE
 

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark job with its reference SQL run by DuckDB."""
+"""Helpers that compare a Spark job with its expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (DuckDB over the same input tables)."""
+"""Each job equals its expected-result SQL (DuckDB over the same input tables)."""
 
 from __future__ import annotations
 

@@ -66,3 +66,42 @@ def test_online_fit_recovers_planted_topics_and_perplexity(spark):
     mixed_docs, _, _ = _planted(spark, shuffled=True)
     mixed = lda.log_perplexity(model, lda.count_vectors(mixed_docs, terms))
     assert 0 < planted < mixed
+
+
+def test_sweep_flags_one_best_per_corpus(spark, sf0001, scratch):
+    from papergraph.plans import models
+
+    sweep = models.topic_model_selection_job(spark, sf0001, ks=(2, 4), out_dir=f"{scratch}/sweep")
+    rows = sweep.collect()
+    assert {(r["corpus"], r["k"]) for r in rows} == {(c, k) for c in ("abstracts", "noun_phrases") for k in (2, 4)}
+    for c in ("abstracts", "noun_phrases"):
+        mine = [r for r in rows if r["corpus"] == c]
+        assert sum(r["best"] for r in mine) == 1
+        best = max(mine, key=lambda r: (r["coherence"], -r["k"]))
+        assert best["best"]
+        assert all(-1 <= r["coherence"] <= 1 for r in mine)
+    # a restarted sweep reads the saved scores
+    again = models.topic_model_selection_job(spark, sf0001, ks=(2, 4), out_dir=f"{scratch}/sweep").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    wide = models.compare_topic_corpora(spark, sf0001, sweep=sweep).collect()
+    for r in wide:
+        a = [x["coherence"] for x in rows if x["corpus"] == "abstracts" and x["k"] == r["k"]][0]
+        n = [x["coherence"] for x in rows if x["corpus"] == "noun_phrases" and x["k"] == r["k"]][0]
+        assert (r["abstracts"], r["noun_phrases"]) == (a, n)
+        assert r["better"] == ("abstracts" if a > n else "noun_phrases")
+
+
+def test_extraction_laws(spark, sf0001, scratch):
+    from papergraph.plans import models
+
+    k = 6
+    out = models.topic_extraction_job(spark, sf0001, k=k, max_iter=10, out_dir=f"{scratch}/final").collect()
+    assert out
+    vocab = {r["term"] for r in spark.read.parquet(f"{scratch}/final/vocabulary").collect()}
+    for r in out:
+        assert 0 <= r["Dominant_Topic"] < k
+        assert 1.0 / k - 1e-4 <= r["Topic_Perc_Contrib"] <= 1.0
+        assert set(r["Keywords"].split(", ")) <= vocab
+    paper_topics = spark.read.option("header", True).schema("id string, Dominant_Topic int, title string") \
+        .csv(f"{scratch}/final/paper_topics")
+    assert paper_topics.count() == len(out)
