@@ -9,8 +9,6 @@ already hash-partitioned by id, so the regroup adds no second shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,18 +162,28 @@ def apply_phrases(docs: DataFrame, column: str, phrases: DataFrame) -> DataFrame
     """Merge listed pairs left to right: a pair at i is joined with '_' and both
     tokens are consumed.  In a run of consecutive matching positions the first,
     third, fifth ... are merged, which a regular expression finds on the
-    match-flag string."""
+    match-flag string.
+
+    Each token is exploded once with its successor, the pair table is joined
+    (broadcast when its size is bounded) and the tokens regroup per paper in
+    position order together with their match flags.
+    """
     table = phrases.select(F.col("left").alias("__l"), F.col("right").alias("__r")).distinct()
     table = bounded_broadcast(table.withColumn("__hit", F.lit(True)))
     others = [c for c in docs.columns if c not in ("id", column)]
-    ex = docs.select("id", column, *others,
-                     F.posexplode_outer(_adjacent_pairs(F.col(column))).alias("__i", "__p"))
-    j = ex.join(table, (F.col("__p.a") == F.col("__l")) & (F.col("__p.b") == F.col("__r")), "left")
+    toks = F.col(column)
+    with_next = F.zip_with(toks, F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
+                           lambda a, b: F.struct(a.alias("t"), b.alias("n")))
+    ex = docs.select("id", *others, F.posexplode_outer(with_next).alias("__i", "__p"))
+    j = ex.join(table, (F.col("__p.t") == F.col("__l")) & (F.col("__p.n") == F.col("__r")), "left")
     flag = F.when(F.col("__hit").isNotNull(), F.lit("1")).otherwise(F.lit("0"))
-    item = F.when(F.col("__i").isNotNull(), F.struct(F.col("__i").alias("i"), flag.alias("f")))
-    g = j.groupBy("id").agg(F.first(column).alias(column), *[F.first(c).alias(c) for c in others],
-                            F.array_sort(F.collect_list(item)).alias("__flags"))
-    flags = F.array_join(F.transform("__flags", lambda s: s.getField("f")), "")
+    item = F.when(F.col("__i").isNotNull(),
+                  F.struct(F.col("__i").alias("i"), F.col("__p.t").alias("t"), flag.alias("f")))
+    g = j.groupBy("id").agg(*[F.first(c).alias(c) for c in others],
+                            F.array_sort(F.collect_list(item)).alias("__items"))
+    g = g.withColumn(column, F.transform("__items", lambda s: s.getField("t")))
+    # the last token has no successor, so its flag is always 0
+    flags = F.array_join(F.transform("__items", lambda s: s.getField("f")), "")
     takes = F.split(F.regexp_replace(flags, "11", "10"), "")
     toks = F.col(column)
     n = F.size(toks)
@@ -237,16 +245,39 @@ def bag_of_words(counts: DataFrame, vocab: DataFrame) -> DataFrame:
         "id", "term_id", "term", F.col("n").cast("long"))
 
 
-@dataclass
 class TopicCorpus:
-    """A prepared topic-model corpus and the tables it was built with."""
+    """A prepared topic-model corpus and the tables it was built with.
+
+    ``tokens`` and ``lemmas`` are (id, tokens) and (id, lemmas); the
+    dictionary and the counts are built (and stored) only when first used.
+    """
 
-    tokens: DataFrame        # (id, tokens) after stop words and both phrase passes
-    lemmas: DataFrame        # (id, lemmas)
-    vocabulary: DataFrame    # (term, term_id, n, df)
-    bow: DataFrame           # (id, term_id, term, n)
-    pairs1: DataFrame        # first collocation table
-    pairs2: DataFrame        # second collocation table (over merged tokens)
+    def __init__(self, tokens: DataFrame, lemmas: DataFrame, pairs1: DataFrame, pairs2: DataFrame,
+                 vocabulary: DataFrame | None = None):
+        self.tokens = tokens
+        self.lemmas = lemmas
+        self.pairs1 = pairs1
+        self.pairs2 = pairs2
+        self._vocabulary = vocabulary
+        self._bow = None
+
+    @property
+    def counts(self) -> DataFrame:
+        return term_counts(self.lemmas, "lemmas")
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """(term, term_id, n, df)."""
+        if self._vocabulary is None:
+            self._vocabulary = materialize(build_vocabulary(self.counts))
+        return self._vocabulary
+
+    @property
+    def bow(self) -> DataFrame:
+        """(id, term_id, term, n)."""
+        if self._bow is None:
+            self._bow = bag_of_words(self.counts, self.vocabulary)
+        return self._bow
 
 
 def phrase_tables(base: DataFrame, min_count: int = 5, threshold: float = 100.0):
@@ -287,9 +318,5 @@ def prepare_topic_corpus(corpus: DataFrame, source: str, stop_words: DataFrame,
         pairs1, pairs2 = pairs
     tokens = remove_listed(base, "tokens", stop_words)
     tokens = apply_phrases(apply_phrases(tokens, "tokens", pairs1), "tokens", pairs2)
-    tokens = materialize(tokens)
     lemmas = materialize(lemmatize(tokens.withColumnRenamed("tokens", "lemmas"), "lemmas", lexicon))
-    counts = term_counts(lemmas, "lemmas")
-    vocab = vocabulary if vocabulary is not None else materialize(build_vocabulary(counts))
-    bow = bag_of_words(counts, vocab)
-    return TopicCorpus(tokens, lemmas, vocab, bow, pairs1, pairs2)
+    return TopicCorpus(tokens, lemmas, pairs1, pairs2, vocabulary)
