@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 
 from papergraph.functions import text
 from papergraph.operators import blocks
-from papergraph.operators.common import small_list
+from papergraph.operators.common import materialize, small_list
 from papergraph.operators.textprep import remove_listed
 
 EMBEDDING_DIM = 64
@@ -101,9 +101,24 @@ def _sparse_pair_scores(a: pd.DataFrame, b: pd.DataFrame, dense_ratio: float = 2
     return scores, ids_a, ids_b
 
 
+def _long_rows(side: pd.DataFrame) -> pd.DataFrame:
+    """Per-document term and weight arrays back to long (id, term, weight) rows."""
+    sizes = side["terms"].map(len).to_numpy()
+    if sizes.sum() == 0:
+        return pd.DataFrame({"id": [], "term": [], "weight": []})
+    return pd.DataFrame({
+        "id": np.repeat(side["id"].to_numpy(dtype=object), sizes),
+        "term": np.concatenate([np.asarray(t, dtype=object) for t in side["terms"]]),
+        "weight": np.concatenate([np.asarray(w, dtype=np.float64) for w in side["weights"]]),
+    })
+
+
 def _pairs_above(threshold: float):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         side_a, side_b, same = blocks.split_sides(pdf)
+        if len(side_a) == 0 or len(side_b) == 0:
+            return pd.DataFrame({"i": [], "j": [], "dot": []})
+        side_a, side_b = _long_rows(side_a), _long_rows(side_b)
         if len(side_a) == 0 or len(side_b) == 0:
             return pd.DataFrame({"i": [], "j": [], "dot": []})
         scores, ids_a, ids_b = _sparse_pair_scores(side_a, side_b)
@@ -125,13 +140,18 @@ def _pairs_above(threshold: float):
 def lexical_pairs(weights: DataFrame, threshold: float = 0.5, block_size: int = 2048) -> DataFrame:
     """Every pair i < j (string order) whose cosine of unit TF-IDF vectors exceeds ``threshold``.
 
-    Blocked exact scoring: documents are hashed into blocks and each block
-    pair is scored in one pandas task from the sparse (id, term, weight) rows.
+    Blocked exact scoring: each document becomes one row holding its term and
+    weight arrays, documents are hashed into blocks, and each block pair is
+    scored in one pandas task.
     """
     nonzero = weights.filter(F.col("weight") != 0).select("id", "term", "weight")
-    n_docs = nonzero.select("id").distinct().count()
+    docs = nonzero.groupBy("id").agg(F.collect_list(F.struct("term", "weight")).alias("tw")).select(
+        "id", F.transform("tw", lambda x: x.getField("term")).alias("terms"),
+        F.transform("tw", lambda x: x.getField("weight")).alias("weights"))
+    docs = materialize(docs)
+    n_docs = docs.count()
     n_blocks = blocks.block_count(n_docs, block_size)
-    paired = blocks.to_block_pairs(nonzero, "id", n_blocks)
+    paired = blocks.to_block_pairs(docs, "id", n_blocks)
     return paired.groupBy("__lo", "__hi").applyInPandas(
         _pairs_above(threshold), "i string, j string, dot double")
 
