@@ -156,3 +156,12 @@ def trial_corpus(corpus: DataFrame, n: int = 1000) -> DataFrame:
     """
     first = corpus.select("id", "title", "abstract").orderBy("id").limit(n)
     return first.withColumn("rank", F.row_number().over(Window.orderBy("id")).cast("int"))
+
+
+def lookup_papers(papers: DataFrame, ids: DataFrame | None = None, n: int | None = None) -> DataFrame:
+    """Papers by id (a semi join with an id table), or the first ``n`` by id."""
+    if ids is not None:
+        return papers.join(ids.select("id").distinct(), "id", "left_semi")
+    if n is not None:
+        return papers.orderBy("id").limit(n)
+    return papers

@@ -366,3 +366,14 @@ def stop_list(stop_words: DataFrame, name: str = "long") -> DataFrame:
 __all__ = ["lexical_tokens", "term_frequencies", "tfidf_vectors", "hashed_term_frequencies",
            "lexical_pairs", "valid_vectors", "nearest_neighbours", "similar_pair_edges",
            "stop_list", "small_list"]
+
+
+def resolve_pair_ids(pairs: DataFrame, papers: DataFrame, ref: str = "ref") -> DataFrame:
+    """Pairs keyed by a paper position ``ref`` (paper1_ref, paper2_ref, score) as
+    (Source, Target, Weight) ids; an unknown position gives a null id."""
+    keys = papers.select(F.col(ref).alias("__ref"), F.col("id"))
+    a = pairs.join(keys.withColumnRenamed("__ref", "paper1_ref").withColumnRenamed("id", "Source"),
+                   "paper1_ref", "left")
+    b = a.join(keys.withColumnRenamed("__ref", "paper2_ref").withColumnRenamed("id", "Target"),
+               "paper2_ref", "left")
+    return b.select("Source", "Target", F.col("score").alias("Weight"))

@@ -231,10 +231,18 @@ def term_counts(docs: DataFrame, column: str) -> DataFrame:
             .groupBy("id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def build_vocabulary(counts: DataFrame) -> DataFrame:
-    """(term, term_id, n, df): ids are dense ranks by n descending, then term."""
+def build_vocabulary(counts: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:
+    """(term, term_id, n, df): ids are dense ranks by n descending, then term.
+
+    Nothing is pruned by default; ``min_df`` drops rare terms and
+    ``max_terms`` keeps the most frequent ones, to bound a model's size.
+    """
     per_term = counts.groupBy("term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("df"))
+    if min_df > 1:
+        per_term = per_term.filter(F.col("df") >= min_df)
     indexed = ordered_index(per_term, [F.col("n").desc(), F.col("term")], "term_id")
+    if max_terms is not None:
+        indexed = indexed.filter(F.col("term_id") < max_terms)
     return indexed.select("term", F.col("term_id").cast("int"), F.col("n").cast("long"),
                           F.col("df").cast("long"))
 
