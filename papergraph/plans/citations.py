@@ -21,14 +21,17 @@ def _responses(spark, tables_dir):
 
 
 def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored answer labelled ok, error, throttled or malformed, with its list sizes."""
     return C.classify_responses(_responses(spark, tables_dir))
 
 
 def fetch_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers and distinct papers per worker, UTC day and class: the crawl monitor."""
     return C.fetch_outcomes_daily(_responses(spark, tables_dir))
 
 
 def citation_worklist(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
+    """Corpus papers without an ok or error answer, with attempts so far and crawl batch."""
     return C.worklist(corpus(spark, tables_dir).select("id"), _responses(spark, tables_dir), batch_size)
 
 
@@ -120,19 +123,23 @@ def citation_network_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def directed_citation_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(cited, citing) pairs of corpus papers with true citation direction."""
     return C.directed_links(_responses(spark, tables_dir), corpus(spark, tables_dir).select("id"))
 
 
 def citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citation neighbours per asked paper in the merged network, largest first."""
     return C.citation_counts(citation_edges(spark, tables_dir))
 
 
 def most_cited_papers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The corpus papers with most distinct citing corpus papers (self-citations excluded)."""
     papers = corpus(spark, tables_dir)
     directed = C.directed_links(_responses(spark, tables_dir), papers.select("id"))
     return C.most_cited(directed, papers, n)
 
 
 def network_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus papers touching a citation edge, without abstracts, with their dominant topic."""
     papers = corpus(spark, tables_dir)
     return C.network_nodes(papers, citation_edges(spark, tables_dir, papers), dominant_topics(spark, tables_dir))

@@ -59,48 +59,59 @@ def select_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def corpus_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump rows, distinct ids, rows in the learning categories and rows also past the year filter."""
     return papers.corpus_counts(_meta(spark, tables_dir))
 
 
 def papers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current papers in the learning categories per year of their last version (null year kept)."""
     return papers.papers_per_year(current_records(spark, tables_dir))
 
 
 def latest_version_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paper: last version's created text, its year and calendar date, and version count."""
     return papers.latest_version_dates(current_records(spark, tables_dir))
 
 
 def clean_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paper: the abstract cleaned for TF-IDF (lower case, no URLs, ASCII letters and digits)."""
     return papers.clean_abstracts(current_records(spark, tables_dir))
 
 
 def split_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per author name of each paper, in list order."""
     return papers.split_authors(current_records(spark, tables_dir))
 
 
 def expand_categories(spark: SparkSession, tables_dir: str,
                       prefixes=papers.LEARNING_CODES) -> DataFrame:
+    """Taxonomy codes starting with any of the prefixes: the category filter list."""
     return papers.expand_categories(read_table(spark, tables_dir, "taxonomy"), prefixes)
 
 
 def filter_categories_exact(spark: SparkSession, tables_dir: str,
                             prefixes=papers.LEARNING_CODES) -> DataFrame:
+    """Papers carrying a chosen code as a whole code, with the matching codes."""
     codes = expand_categories(spark, tables_dir, prefixes)
     return papers.filter_categories_exact(current_records(spark, tables_dir), codes)
 
 
 def trial_corpus(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+    """The first n corpus papers by id, ranked: a small fixed trial corpus."""
     return papers.trial_corpus(corpus(spark, tables_dir), n)
 
 
 def abstract_length_stats(spark: SparkSession, tables_dir: str, unit: str = "chars") -> DataFrame:
+    """Mean, median, spread and 1st/99th percentiles of corpus abstract lengths."""
     return stats.length_stats(corpus(spark, tables_dir), "abstract", unit)
 
 
 def abstract_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 200) -> DataFrame:
+    """Equal-width histogram of corpus abstract lengths, empty bins included."""
     return stats.length_histogram(corpus(spark, tables_dir), "abstract", bins)
 
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str,
                             qs=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)) -> DataFrame:
+    """Approximate quantiles of abstract length over all current papers (one sketch pass)."""
     return stats.approx_length_quantiles(current_records(spark, tables_dir), "abstract", qs)

@@ -37,16 +37,19 @@ def paper_records_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paper the sorted citation-neighbour and similar-paper lists."""
     papers = corpus(spark, tables_dir)
     return REC.adjacency_lists(citation_edges(spark, tables_dir, papers),
                                similar_edges(spark, tables_dir, papers=papers))
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the assembled paper records."""
     return stats.null_counts(paper_records(spark, tables_dir), list(REC.RECORD_COLUMNS))
 
 
 def link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers lacking each link list, and edge and node totals of both networks."""
     papers = corpus(spark, tables_dir)
     return REC.link_coverage(papers, citation_edges(spark, tables_dir, papers),
                              similar_edges(spark, tables_dir, papers=papers))
@@ -58,36 +61,44 @@ def _graph(spark, tables_dir):
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vertices of the paper graph (papers, authors, submitters, categories, topics)."""
     return G.graph_vertices(paper_records(spark, tables_dir))
 
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct typed edges of the paper graph."""
     return G.graph_edges(paper_records(spark, tables_dir))
 
 
 def category_paths(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The first paper-to-category links of the graph, for browsing."""
     return G.category_paths(*_graph(spark, tables_dir), limit)
 
 
 def topic_paths(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
+    """The first paper-to-topic links of the graph, for browsing."""
     return G.topic_paths(*_graph(spark, tables_dir), limit)
 
 
 def top_submitters(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Submitters with most papers in the graph, with their paper ids."""
     return G.top_submitters(_graph(spark, tables_dir)[1], n)
 
 
 def similar_in_topic(spark: SparkSession, tables_dir: str, title: str = EXAMPLE_TITLE) -> DataFrame:
+    """Papers similar to the paper(s) with this exact title that share its topic."""
     return G.similar_in_topic(*_graph(spark, tables_dir), title)
 
 
 def similar_by_keyword(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
                        limit: int = 70) -> DataFrame:
+    """First (seed, similar paper, category) paths for seeds whose title contains the text."""
     return G.similar_by_keyword(*_graph(spark, tables_dir), text, limit)
 
 
 def recent_similar_paths(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
                          after: str = AFTER_DATE) -> DataFrame:
+    """(author, seed, recent similar paper, category, seed topic) paths for a title phrase."""
     return G.recent_similar_paths(*_graph(spark, tables_dir), text, after)
 
 

@@ -69,26 +69,31 @@ def approx_nearest_papers(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def lexical_tokens(spark: SparkSession, tables_dir: str, papers: DataFrame | None = None) -> DataFrame:
+    """Cleaned abstract tokens of corpus papers, long stop list removed."""
     papers = papers if papers is not None else corpus(spark, tables_dir)
     return S.lexical_tokens(papers, _stop(spark, tables_dir))
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw term counts per corpus paper, the input of TF-IDF."""
     return S.term_frequencies(lexical_tokens(spark, tables_dir)).select(
         "id", "term", F.col("tf").cast("long"))
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length TF-IDF weights of every corpus paper."""
     papers = corpus(spark, tables_dir)
     n_docs = papers.count()
     return S.tfidf_vectors(S.term_frequencies(lexical_tokens(spark, tables_dir, papers)), n_docs)
 
 
 def hashed_term_frequencies(spark: SparkSession, tables_dir: str, num_features: int = 262_144) -> DataFrame:
+    """Term counts of each corpus paper folded into hashed buckets (a sparse vector)."""
     return S.hashed_term_frequencies(lexical_tokens(spark, tables_dir), num_features)
 
 
 def lexical_pairs(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Corpus paper pairs whose TF-IDF cosine exceeds the threshold (not stored)."""
     return S.lexical_pairs(tfidf_vectors(spark, tables_dir), threshold)
 
 

@@ -32,23 +32,28 @@ def _lexicon(spark, tables_dir):
 
 
 def topic_top_terms(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n heaviest terms of each stored topic with their probabilities."""
     return topics.topic_top_terms(_words(spark, tables_dir), n)
 
 
 def topic_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """A one-line keyword label per stored topic: its top terms joined in rank order."""
     return topics.topic_keywords(_words(spark, tables_dir), n)
 
 
 def dominant_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paper's dominant stored topic, its rounded share and the topic keywords."""
     kw = topics.topic_keywords(_words(spark, tables_dir), 10)
     return topics.dominant_topics(_shares(spark, tables_dir), kw)
 
 
 def topic_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers dominated by each topic, largest first."""
     return topics.topic_sizes(dominant_topics(spark, tables_dir))
 
 
 def representative_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic the paper it dominates most strongly, with keywords and text."""
     return topics.representative_papers(dominant_topics(spark, tables_dir),
                                         current_records(spark, tables_dir))
 
@@ -67,14 +72,17 @@ def topic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_term_relevance(spark: SparkSession, tables_dir: str, lam: float = 0.6) -> DataFrame:
+    """Terms ranked by relevance within each stored topic."""
     return topics.term_relevance(_words(spark, tables_dir), lam)
 
 
 def topic_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jensen-Shannon divergence between every pair of stored topics."""
     return topics.topic_distances(_words(spark, tables_dir))
 
 
 def topic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the corpus each stored topic accounts for."""
     return topics.topic_prevalence(_shares(spark, tables_dir))
 
 
@@ -90,20 +98,24 @@ def topic_coherence(spark: SparkSession, tables_dir: str, n: int = 20, window: i
 
 
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accent-free lower-case word tokens of each corpus abstract, stop words removed."""
     return textprep.word_tokens(corpus(spark, tables_dir), _stop(spark, tables_dir))
 
 
 def noun_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered noun phrases of each corpus abstract, found with the lexicon."""
     return textprep.noun_phrases(corpus(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def learn_phrases(spark: SparkSession, tables_dir: str, min_count: int = 5,
                   threshold: float = 100.0) -> DataFrame:
+    """Adjacent word pairs of the corpus scoring as collocations."""
     base = textprep.word_tokens(corpus(spark, tables_dir), None)
     return textprep.learn_phrases(base, "tokens", min_count, threshold)
 
 
 def phrase_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus tokens with learned two- and four-word phrases merged."""
     docs = corpus(spark, tables_dir)
     base = textprep.word_tokens(docs, None)
     pairs1, pairs2 = textprep.phrase_tables(base)
@@ -117,14 +129,17 @@ def _abstract_corpus(spark, tables_dir, source="abstracts"):
 
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrase tokens reduced to lemmas of content words."""
     return _abstract_corpus(spark, tables_dir).lemmas
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus dictionary: each term with a dense id and its frequencies."""
     return _abstract_corpus(spark, tables_dir).vocabulary
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts per corpus paper keyed by vocabulary id."""
     return _abstract_corpus(spark, tables_dir).bow
 
 
