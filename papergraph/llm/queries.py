@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import decontaminate, mixing, quality
+from papergraph.llm import decontaminate, mixing, neardup, quality
 from papergraph.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, tables, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of each document, by its two-word shingles."""
+    return neardup.near_duplicates(read_table(spark, tables, "documents"), width=2)
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Quality measurements and failed rules of each document, and whether the web policy keeps it."""
     ledger = quality.rule_ledger(read_table(spark, tables, "documents"))
