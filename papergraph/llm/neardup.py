@@ -2,8 +2,9 @@
 
 1. Texts with equal shingle sets form one class; only its least id goes on.
 2. Classes that agree on all values of a signature band share a bucket.
-   Each member is compared with the bucket's pivot, then small buckets compare
-   the pairs that are still in different components.
+   Each member is compared with the bucket's pivot, the member whose buckets
+   are the fullest: in a crowd of altered copies, that is a copy with hardly any
+   change.  Then small buckets compare the pairs still in different components.
 3. A candidate pair's signatures are compared in batches.  After each batch the
    posterior probability that the similarity reaches the threshold decides
    whether the pair goes on; it is dropped below ``miss``.
@@ -162,7 +163,12 @@ class _Groups:
                            .mapInArrow(_confirmed(self.width, self.percent), self.pair))
 
     def rare_shingle_pairs(self, members: DataFrame) -> DataFrame:
-        """All pairs of ``members`` (id, component) in different components that share a necessary rare shingle."""
+        """All pairs of ``members`` (id, component) in different components that share a necessary rare shingle.
+
+        The first shared shingle leaves enough shingles after it in both texts,
+        or the pair is out.  Per shingle, members of the largest component meet
+        only those outside it.
+        """
         members = materialize(members.distinct())
         codes = materialize(self.texts_of(members).mapInArrow(_codes(self.width), f"id {self.kind}, codes array<long>"))
         rows = codes.select("id", F.size("codes").alias("n"), F.explode("codes").alias("code"))
@@ -170,13 +176,17 @@ class _Groups:
         prefix = F.col("n") - F.ceil(F.col("n") * F.lit(self.percent) / 100) + 1
         rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "code"))
         # Shingles of one text only take up places of the prefix but link nothing.
-        kept = (rows.join(uses, "code").withColumn("rank", rank).where((F.col("rank") <= prefix) & (F.col("uses") > 1))
-                .join(members, "id").select("code", "id", "n", "component"))
-        kept = materialize(kept)
-        left, right = (kept.select("code", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component")]) for s in "ab")
-        return (left.join(right, "code").where("id_a < id_b AND component_a != component_b")
-                .where(100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b"))
-                .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+        kept = materialize(rows.join(uses, "code").withColumn("rank", rank)
+                           .where((F.col("rank") <= prefix) & (F.col("uses") > 1)).join(members, "id")
+                           .select("code", "id", "component", "n", (F.col("n") - F.col("rank") + 1).alias("ahead")))
+        largest = (kept.groupBy("code", "component").agg(F.count(F.lit(1)).alias("size"))
+                   .groupBy("code").agg(F.max(F.struct("size", "component"))["component"].alias("largest")))
+        outside = kept.join(largest, "code").where("component != largest").drop("largest")
+        left, right = (side.select("code", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "ahead")])
+                       for side, s in ((outside, "a"), (kept, "b")))
+        enough = F.least("ahead_a", "ahead_b") * (100 + self.percent) >= self.percent * (F.col("n_a") + F.col("n_b"))
+        return (left.join(right, (left["code"] == right["code"]) & (F.col("component_a") != F.col("component_b")) & enough)
+                .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-7,
@@ -192,10 +202,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     classes = materialize(run.classes())
 
     placed = classes.select("id", F.explode("bands").alias("band"))
-    buckets = placed.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("pivot"))
-    shared = materialize(placed.join(buckets.where("members > 1"), "band"))
+    buckets = placed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = materialize(placed.join(buckets, "band"))
+    fullness = shared.groupBy("id").agg((-F.sum("members")).alias("fullness"))
+    chosen = shared.join(fullness, "id").groupBy("band").agg(F.min(F.struct("fullness", "id"))["id"].alias("pivot"))
 
-    pivots = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    pivots = shared.join(chosen, "band").where("id != pivot").select(
+        F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b")).distinct()
     links = run.confirm(run.likely(pivots, classes))
     found = materialize(connected_components(links))
 
