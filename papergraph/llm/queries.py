@@ -7,10 +7,12 @@ per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import decontaminate, mixing, neardup, quality
+from papergraph.llm import decontaminate, langid, mixing, neardup, quality, tokens, warc
 from papergraph.sources.tables import read_table
 
 
@@ -36,3 +38,21 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     base_failed = ~quality.passes(quality.BASE_POLICY)
     return (ledger.withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & quality.passes(quality.WEB_POLICY)))
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as packed token ids and report each document's place, as read back."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokens.read_tokens(tokens.write_tokens(read_table(spark, tables, "documents"), path, end_id=2))
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages into seekable WARC archives and report their records, as read back."""
+    return warc.read_archives(warc.write_archives(read_table(spark, tables, "pages")))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    docs = read_table(spark, tables, "documents")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    return langid.identify_languages(docs, learn_from=part != 2)
