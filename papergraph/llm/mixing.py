@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), max_repeats
     """How many words of each document the mix takes, repeats counted.
 
     Returns the id, ``size``, ``source``, ``source_size``, ``target`` (the
-    source's) and ``taken``.  A document is taken at most ``max_repeats`` times.
+    source's), ``taken`` and ``text_key``, which tells texts of one id apart.  A document is taken at most ``max_repeats`` times.
     """
     sizes = materialize(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
@@ -126,4 +126,20 @@ def mix_sources(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), max_repeats
     wrapped = F.greatest(F.least(end, F.col("to") - size) - F.col("start"), none)
     return placed.select(
         F.col("doc_id").alias(id_column), "size", "source", "source_size", "target",
-        (F.col("passes") * F.col("size") + once + wrapped).cast("long").alias("taken"))
+        (F.col("passes") * F.col("size") + once + wrapped).cast("long").alias("taken"), F.col("draw").alias("text_key"))
+
+
+def apply_mix(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_column: str = "text",
+              **options) -> DataFrame:
+    """The documents as the mix takes them: each row repeated as often as it is taken, to the nearest whole.
+
+    Only the documents at the ends of a shard's quota are taken in part; the
+    columns stay as they are.
+    """
+    mix = mix_sources(docs, seed=seed, id_column=id_column, text_column=text_column, **options)
+    copies = (mix.where("size > 0").groupBy(F.col("text_key").alias("__key"))
+              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__copies")).where("__copies > 0"))
+    key = F.xxhash64(F.lit(seed), docs[id_column], docs[text_column])
+    taken = docs.join(materialize(copies), key == F.col("__key")).withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    return taken.select(*[docs[c] for c in docs.columns])

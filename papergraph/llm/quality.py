@@ -95,7 +95,8 @@ def measurements(text: Column) -> Column:
     def of_words(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"),
                         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                        _repeat_words(words).cast("long").alias("n_repeat_words"))
+                        _repeat_words(words).cast("long").alias("n_repeat_words"),
+                        F.size(F.array_distinct(words)).cast("long").alias("n_distinct"))
 
     def all_of(w: Column, line: Column) -> Column:
         return F.struct(
@@ -104,12 +105,15 @@ def measurements(text: Column) -> Column:
             (F.size(line) - F.size(F.array_distinct(line))).cast("long").alias("n_dup_lines"),
             w["n_repeat_words"].alias("n_repeat_words"),
             F.size(line).cast("long").alias("n_lines"),
-            F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"))
+            F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
+            F.length(F.regexp_replace(text, r"[^\p{L}]+", "")).cast("long").alias("n_letters"),
+            w["n_distinct"].alias("n_distinct"))
 
     return let(let(split_words(text), of_words), lambda w: let(lines, lambda line: all_of(w, line)))
 
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
+            "n_letters", "n_distinct")
 
 
 def _failures() -> Column:

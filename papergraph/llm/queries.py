@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import decontaminate, langid, mixing, neardup, quality, tokens, warc
+from papergraph.llm import (decontaminate, langid, mixing, neardup, ngrams, quality, tokens, toxicity, warc,
+                            weaklabels)
 from papergraph.sources.tables import read_table
 
 
@@ -56,3 +57,23 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     return langid.identify_languages(docs, learn_from=part != 2)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of each document, learnt from the votes of heuristic labellers."""
+    return weaklabels.score_quality(read_table(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Probabilities that each document insults, shows contempt, or is toxic at all."""
+    toxic, text = F.col("toxic") == 1, F.col("text")
+    return toxicity.score_toxicity(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "labels").select("doc_id", "toxic"),
+        {"insult": toxic & toxicity.mentions(text, toxicity.INSULTS),
+         "contempt": toxic & toxicity.mentions(text, toxicity.CONTEMPT), "toxic": toxic})
+
+
+def document_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each document is under a language model of six sevenths of them."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return ngrams.score_texts(read_table(spark, tables, "documents"), learn_from=part != 2)
