@@ -17,13 +17,8 @@ BLOCK = 1024
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    lengths = np.zeros(len(values), dtype=np.int64)
-    rest = values.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        high = rest >= np.uint64(1) << np.uint64(step)
-        lengths[high] += step
-        rest[high] >>= np.uint64(step)
-    return lengths + (rest > 0)
+    """Bits that each value needs, or one more for values that round up to a power of two beyond 2^53."""
+    return np.frexp(values.astype(np.float64))[1].astype(np.int8)
 
 
 def _selectors(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -42,7 +37,7 @@ def _selectors(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
         half = 1 << (n.bit_length() - 1)
         top = largest[half]
         if n > half:
-            top = np.maximum(top, np.concatenate([top[n - half:], np.full(min(n - half, len(top)), 64)])[:len(top)])
+            top = np.maximum(top, np.concatenate([top[n - half:], np.full(min(n - half, len(top)), 64, np.int8)])[:len(top)])
         best[(top <= width) & (left >= n)] = selector
     return best
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,19 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.starts, self.ids, self.size = [0], [], 0
+        self.starts = np.zeros(KNOWN_WORDS + 1, np.int64)  # of each known word's ids; one entry more
+        self.ids = np.zeros(4 * KNOWN_WORDS, np.uint32)
+
+    def learn(self, codes: list[int], words: list[str]) -> None:
+        """Encode new words and remember their ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = len(self.known)
+        ends = self.starts[count] + np.cumsum([len(i) for i in found])
+        self.starts[count + 1:count + 1 + len(found)] = ends
+        if ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1]) - len(self.ids)), np.uint32)])
+        self.ids[self.starts[count]:ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+        self.known.update(zip(codes, range(count, count + len(codes))))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and the number of ids of each text."""
@@ -61,24 +74,25 @@ class WordEncoder:
         codes, first, which = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) + len(codes) > KNOWN_WORDS:
             self.forget()
+        if len(codes) > KNOWN_WORDS:  # more than can be remembered: encode in halves
+            half = len(texts) // 2
+            if half:
+                (a, n), (b, m) = self(texts[:half]), self(texts[half:])
+                return np.concatenate([a, b]), np.concatenate([n, m])
+            self.starts = np.zeros(len(codes) + 1, np.int64)
         listed = codes.tolist()
         new = [i for i, c in enumerate(listed) if c not in self.known]
         if new:
             raw = data.tobytes()
             words = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            for i, found in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[listed[i]] = len(self.starts) - 1
-                self.ids.append(np.array(found.ids, dtype=np.uint32))
-                self.size += len(found.ids)
-                self.starts.append(self.size)
-            self.ids = [np.concatenate(self.ids)]
+            self.learn([listed[i] for i in new], words)
         if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        table = np.array(self.starts)
-        rows = np.array([self.known[c] for c in listed])[which]
+        table = self.starts
+        rows = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[which]
         lengths = table[rows + 1] - table[rows]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[0][np.repeat(table[rows] - before[:-1], lengths) + np.arange(before[-1])]
+        ids = self.ids[np.repeat(table[rows] - before[:-1], lengths) + np.arange(before[-1])]
         return ids, np.diff(before[np.searchsorted(starts, offsets)])
 
 
@@ -144,8 +158,8 @@ def _write(folder: str, name: str, definition, end_id: int, id_type: pa.DataType
 
         turn = 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
                 found, sizes = encoder(batch["text"])
                 found = np.insert(found, np.cumsum(sizes), np.uint32(end_id))
                 ids.append(found)
