@@ -35,7 +35,7 @@ from papergraph.operators.common import materialize
 from papergraph.session import ship_package
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,18 +91,18 @@ class BlockGrams:
         self.lengths = np.diff(starts) + 1
         self.starts = np.cumsum(self.lengths) - self.lengths
         tokens = np.insert(words, starts[1:], _END)
-        place = np.arange(len(tokens)) - np.repeat(self.starts, self.lengths)
+        place = (np.arange(len(tokens)) - np.repeat(self.starts, self.lengths)).astype(np.int32)
         learn = np.repeat(texts["learn"].to_numpy(), self.lengths)
         self.keys, self.which, self.first, self.counts = [], [], [], []
         grams = tokens
         for k in range(order):
             if k:
                 grams = np.concatenate([grams[:1], mix(grams[:-1] * _STEP + tokens[1:])])
-            at = np.flatnonzero(place >= k)
+            at = np.flatnonzero(place >= k).astype(np.int32)
             keys, first, which = np.unique(grams[at], return_index=True, return_inverse=True)
             self.keys.append(keys)
             self.first.append(at[first])
-            spots = np.full(len(tokens), -1)
+            spots = np.full(len(tokens), -1, np.int32)
             spots[at] = which
             self.which.append(spots)
             self.counts.append(np.bincount(which[learn[at]], minlength=len(keys)))
@@ -234,7 +234,7 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 2, pull: float
                         F.coalesce(learn_from, F.lit(False)).alias("learn"))
     blocks = materialize(texts.mapInArrow(_pack(["doc_id", "text", "learn"]), "block long, texts binary"))
     owners = max(1, blocks.count())
-    asked = blocks.repartition(owners, "block").mapInArrow(
+    asked = blocks.mapInArrow(
         _ask(order, owners), "owner long, block long, keys binary, counts binary")
     answers = materialize(asked.groupBy("owner").applyInArrow(
         _answer, "block long, owner long, spots binary, totals binary"))
