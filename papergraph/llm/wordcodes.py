@@ -86,8 +86,16 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(codes)
 
 
-def word_codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words of all texts, and where each text's words start in them."""
-    data, offsets = text_bytes(column)
-    starts, ends = word_spans(data)
-    return span_codes(data, starts, ends), np.searchsorted(starts, offsets)
+def word_codes(column: pa.Array | pa.ChunkedArray, rows: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words of all texts, and where each text's words start in them.
+
+    ``rows`` texts are taken at a time, as the steps need many times the texts' bytes.
+    """
+    codes, starts, count = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for at in range(0, len(column), rows):
+        data, offsets = text_bytes(column.slice(at, rows))
+        firsts, ends = word_spans(data)
+        codes.append(span_codes(data, firsts, ends))
+        starts.append(np.searchsorted(firsts, offsets[1:]) + count)
+        count += len(firsts)
+    return np.concatenate(codes), np.concatenate(starts)
