@@ -26,4 +26,4 @@ def ascii_lower(text: Column) -> Column:
 
 def split_words(text: Column, gaps: str = SPACES) -> Column:
     """The words between ``gaps``; null and blank texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), gaps), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), gaps), "")

@@ -81,11 +81,11 @@ def decode(words: np.ndarray) -> np.ndarray:
     for at in np.flatnonzero(selectors == 0).tolist():  # a word after an escape is no selector
         if not raw[at]:
             raw[at + 1] = True
+    selectors[raw] = 0
     sizes = np.where(raw, 1, COUNTS[selectors])
     places = np.cumsum(sizes) - sizes
     out = np.zeros(int(sizes.sum()), dtype=np.uint64)
     out[places[raw]] = words[raw]
-    selectors[raw] = 0
     for selector in range(1, 15):
         mine = np.flatnonzero(selectors == selector)
         if len(mine):
