@@ -57,16 +57,14 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> tupl
     return posterior, chances
 
 
-def _score(model: LinearModel, posteriors: dict[int, float]):
+def _score(model: LinearModel, blank: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows = features(batch["text"])
-                votes = np.array([posteriors[v] for v in batch["votes"].to_pylist()])
-                found = np.where(np.diff(rows.starts) > 0, model.probability(rows, np.zeros((len(rows), 0))), votes)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(votes), pa.array(found)],
-                                                 ["doc_id", "vote_posterior", "quality"])
+                found = np.where(np.diff(rows.starts) > 0, model.probability(rows, np.zeros((len(rows), 0))), blank)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], ["doc_id", "quality"])
     return run
 
 
@@ -75,7 +73,7 @@ def score_quality(docs: DataFrame, sample_rows: int = 4000, keep_from: float = 0
     """Quality of every text between 0 and 1, learnt from the labellers' votes alone.
 
     The scorer is trained on about ``sample_rows`` texts.  Returns the id,
-    ``vote_posterior`` (what the votes say), ``quality`` (the scorer) and ``kept``.
+    ``quality`` and ``kept``.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -99,7 +97,7 @@ def score_quality(docs: DataFrame, sample_rows: int = 4000, keep_from: float = 0
     soft = np.array([posteriors[int(v)] for v in labels[:, 0]]) if len(labels) else np.zeros(0)
     model = fit(rows, np.zeros((len(rows), 0)), soft)
 
-    flat = texts.select("doc_id", "text", measurements(F.col("text")).alias("m")).select("doc_id", "text", "m.*")
-    scored = flat.select("doc_id", "text", votes.alias("votes")).mapInArrow(
-        _score(model, posteriors), f"doc_id {kind}, vote_posterior double, quality double")
+    nothing = spark.range(1).select(measurements(F.lit("")).alias("m")).select("m.*").select(votes.alias("votes"))
+    blank = posteriors.get(nothing.first()["votes"], 0.0)
+    scored = texts.mapInArrow(_score(model, blank), f"doc_id {kind}, quality double")
     return scored.withColumn("kept", F.col("quality") >= keep_from).withColumnRenamed("doc_id", id_column)
