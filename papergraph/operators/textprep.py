@@ -152,7 +152,7 @@ def learn_phrases(docs: DataFrame, column: str = "tokens", min_count: int = 5,
     left = uni.select(F.col("a"), F.col("na"))
     right = uni.select(F.col("a").alias("b"), F.col("na").alias("nb"))
     scored = cand.join(left, "a").join(right, "b").withColumn(
-        "score", (F.col("n") - min_count) * F.lit(float(vocab)) / (F.col("na") * F.col("nb")))
+        "score", (F.col("n") - min_count) * F.lit(float(vocab)) / (F.col("na").cast("double") * F.col("nb")))
     out = scored.filter(F.col("score") > threshold).select(
         F.col("a").alias("left"), F.col("b").alias("right"), F.col("n").cast("long"), "score")
     return out

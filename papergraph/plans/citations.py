@@ -50,28 +50,29 @@ def citation_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
                          batch_size: int = 1000) -> DataFrame:
     """Per-batch citation links of corpus papers, resumable.
 
-    Links go to ``links/batch=K`` as Source,Target CSV; a batch is marked done
-    in ``done/K`` only after its folder is written, so a rerun after a stop
-    rewrites only unfinished batches (dynamic partition overwrite).  The
-    papers still lacking an ok or error answer are written to ``worklist``.
-    Returns the stored links with their batch.
+    Links go to ``links/batch=K`` as Source,Target CSV.  ``answers`` keeps a
+    fingerprint of the papers and answers that each batch was built from, written
+    after the links, so a rerun builds just the batches that are unfinished or have
+    new answers.  The papers still lacking an ok or error answer are written to
+    ``worklist``.  Returns the stored links with their batch.
     """
     out_dir = out_dir or run_dir(spark, "citation_harvest")
     ids = corpus(spark, tables_dir).select("id")
     responses = _responses(spark, tables_dir)
     batches = C.batch_numbers(ids, batch_size)
-    done = {int(n) for n in storage.list_names(spark, f"{out_dir}/done") if n.isdigit()}
-    todo = batches.select("batch").distinct().filter(~F.col("batch").isin(sorted(done)) if done else F.lit(True))
-    todo_batches = sorted(r[0] for r in todo.collect())
-    if todo_batches:
+    answers = materialize(
+        batches.join(responses.select(F.col("paper_id").alias("id"), "fetch_id"), "id", "left").groupBy("batch")
+        .agg(F.sum(F.xxhash64("id", "fetch_id").cast("decimal(38,0)")).alias("answers")))
+    due = answers
+    if storage.exists(spark, f"{out_dir}/answers"):
+        due = answers.join(spark.read.parquet(f"{out_dir}/answers"), ["batch", "answers"], "left_anti")
+    due = materialize(due.select("batch"))
+    if not due.isEmpty():
         links = C.harvest_links(responses, ids).join(
-            batches.withColumnRenamed("id", "Source"), "Source")
-        links = links.filter(F.col("batch").isin(todo_batches))
-        with_session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic",
-                          lambda: links.repartition("batch").write.mode("overwrite").partitionBy("batch")
-                          .option("header", True).csv(f"{out_dir}/links"))
-        for b in todo_batches:
-            storage.write_marker(spark, f"{out_dir}/done/{b}")
+            batches.join(due, "batch").withColumnRenamed("id", "Source"), "Source")
+        (links.select("Source", "Target", "batch").repartition("batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").option("header", True).csv(f"{out_dir}/links"))
+        answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
     C.worklist(ids, responses, batch_size).write.mode("overwrite").parquet(f"{out_dir}/worklist")
     return read_links(spark, f"{out_dir}/links")
 

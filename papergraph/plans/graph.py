@@ -121,42 +121,39 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
                batches: list[int] | None = None) -> DataFrame:
     """Load records into the graph store in batches; idempotent and resumable.
 
-    Records are numbered by id into batches of ``batch_size``.  All pending
-    batches are turned into vertex and edge deltas in one job, written to
-    ``deltas/*/batch=K`` (a rewritten batch replaces only its own folder),
-    and each batch is then committed with a marker in ``commits/K``;
-    committed batches are skipped on a rerun.  The stored graph is the union
-    of the committed deltas: a vertex keeps the title and date it is given
-    (only a paper's own record carries them), so any load order ends in the
-    same graph.  The compacted tables are written partitioned by label and
-    by type.  ``batches`` restricts (and orders) the batches loaded by this
-    call.
+    Records are numbered by id into batches of ``batch_size``.  ``commits`` keeps a
+    fingerprint of the records of each loaded batch, written after its deltas, so a
+    rerun turns just those batches into vertices and edges that are unfinished or hold
+    new or changed records; a rewritten batch replaces only its own folder.  The
+    stored graph is the union of the committed deltas: a vertex keeps the title
+    and date it is given (only a paper's own record carries them), so any load
+    order ends in the same graph.  The compacted tables are written partitioned
+    by label and by type.  ``batches`` restricts the batches loaded by this call.
     """
-    from papergraph.plans.citations import with_session_conf
-
-    numbered = ordered_index(records, [F.col("id")], "__pos").withColumn(
-        "batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos")
-    committed = {int(n) for n in storage.list_names(spark, f"{store}/commits") if n.isdigit()}
-    if batches is None:
-        batches = sorted(r[0] for r in numbered.select("batch").distinct().collect())
-    pending = [b for b in batches if b not in committed]
-    if pending:
-        part = numbered.filter(F.col("batch").isin(pending))
-
-        def write():
-            G.graph_vertices(part, by="batch").write.mode("overwrite").partitionBy("batch").parquet(
-                f"{store}/deltas/vertices")
-            G.graph_edges(part, by="batch").write.mode("overwrite").partitionBy("batch").parquet(
-                f"{store}/deltas/edges")
-        with_session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic", write)
-        for b in pending:
-            storage.write_marker(spark, f"{store}/commits/{b}")
-        committed.update(pending)
-    done = sorted(committed)
-    if not done:
+    numbered = materialize(ordered_index(records, [F.col("id")], "__pos").withColumn(
+        "batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos"))
+    content = F.sum(F.xxhash64(*[F.col(c) for c in numbered.columns]).cast("decimal(38,0)"))
+    due = numbered.groupBy("batch").agg(content.alias("content"))
+    if batches is not None:
+        due = due.where(F.col("batch").isin(batches))
+    if storage.exists(spark, f"{store}/commits"):
+        due = due.join(spark.read.parquet(f"{store}/commits"), ["batch", "content"], "left_anti")
+    due = materialize(due.select("content", "batch"))
+
+    def store_batches(df: DataFrame, name: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(f"{store}/{name}"))
+
+    if not due.isEmpty():
+        part = numbered.join(due.select("batch"), "batch")
+        store_batches(G.graph_vertices(part, by="batch"), "deltas/vertices")
+        store_batches(G.graph_edges(part, by="batch"), "deltas/edges")
+        store_batches(due, "commits")
+    if not storage.exists(spark, f"{store}/commits"):
         return spark.createDataFrame([], G.VERTEX_SCHEMA)
-    vdelta = spark.read.parquet(f"{store}/deltas/vertices").filter(F.col("batch").isin(done))
-    edelta = spark.read.parquet(f"{store}/deltas/edges").filter(F.col("batch").isin(done))
+    committed = spark.read.parquet(f"{store}/commits").select("batch")
+    vdelta = spark.read.parquet(f"{store}/deltas/vertices").join(committed, "batch", "left_semi")
+    edelta = spark.read.parquet(f"{store}/deltas/edges").join(committed, "batch", "left_semi")
     vertices = vdelta.groupBy("label", "key").agg(F.max("title").alias("title"), F.max("date").alias("date"))
     edges = edelta.select("type", "src", "dst").distinct()
     vertices.write.mode("overwrite").partitionBy("label").parquet(f"{store}/vertices")
