@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from papergraph.functions import dates
 from papergraph.functions import responses as R
-from papergraph.operators.common import ordered_index, semi_join_ids
+from papergraph.operators.common import materialize, ordered_index, semi_join_ids
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -122,3 +122,32 @@ def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
     classed = with_class(responses).withColumn("day", dates.utc_day(F.col("fetched_at")))
     return classed.groupBy("worker", "day", "class").agg(
         F.count(F.lit(1)).alias("responses"), F.count_distinct("paper_id").alias("papers"))
+
+
+def citation_influence(papers: DataFrame, directed: DataFrame, damping: float = 0.85,
+                       precision: float = 1e-5) -> DataFrame:
+    """PageRank of ``papers`` (id, title) over ``directed`` (cited, citing), summing to 1.
+
+    A paper that cites none spreads its score evenly, which scales all scores
+    alike; so the ranks are the sum of the flows that start with 1 at every
+    paper, divided by their total.  Each turn passes the last flow on and is
+    stored.  The turns end when all later flows together cannot change any
+    score by more than ``precision`` of its value.
+    """
+    links = materialize(directed.where("cited != citing").select("cited", "citing").distinct())
+    cites = links.groupBy("citing").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    shares = materialize(links.join(cites, "citing"))
+    state = papers.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("flow"))
+    while True:
+        passed = (shares.join(state.select(F.col("id").alias("citing"), "flow"), "citing")
+                  .groupBy(F.col("cited").alias("id")).agg(F.sum(F.col("flow") * F.col("share")).alias("flow")))
+        flow = F.coalesce("flow", F.lit(0.0))
+        state = materialize(state.select("id", "total").join(passed, "id", "left")
+                            .select("id", (F.col("total") + flow).alias("total"), flow.alias("flow")))
+        flowing, total = state.agg(F.sum("flow"), F.sum("total")).first()
+        if not flowing or flowing * damping / (1 - damping) <= precision:
+            break
+    citers = links.groupBy(F.col("cited").alias("id")).agg(F.count(F.lit(1)).alias("citers"))
+    return (papers.select("id", "title").join(state, "id").join(citers, "id", "left")
+            .select("id", "title", F.coalesce("citers", F.lit(0)).cast("long").alias("citers"),
+                    (F.col("total") / F.lit(total)).alias("score")))

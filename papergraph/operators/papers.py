@@ -107,6 +107,24 @@ def papers_per_year(current: DataFrame, codes=LEARNING_CODES) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_submissions")))
 
 
+def category_trends(corpus: DataFrame) -> DataFrame:
+    """Papers per category code and year, and their share of that year's papers."""
+    codes = F.array_distinct(text.split_codes_ws(F.col("category")))
+    per_code = (corpus.select("year", F.explode(codes).alias("category")).groupBy("category", "year")
+                .agg(F.count(F.lit(1)).alias("papers")))
+    per_year = corpus.groupBy("year").agg(F.count(F.lit(1)).alias("total"))
+    return per_code.join(per_year, "year").select("category", "year", "papers",
+                                                  (F.col("papers") / F.col("total")).alias("share"))
+
+
+def submitter_activity(current: DataFrame) -> DataFrame:
+    """Papers per named submitter, and the first and last year of any of their versions."""
+    years = F.transform("versions", lambda version: dates.year_of(version["created"]))
+    return (current.where(F.col("submitter") != "").select("submitter", years.alias("years")).groupBy("submitter")
+            .agg(F.count(F.lit(1)).alias("papers"), F.min(F.array_min("years")).alias("first_year"),
+                 F.max(F.array_max("years")).alias("last_year")))
+
+
 def latest_version_dates(current: DataFrame) -> DataFrame:
     out = with_latest_version(current)
     return out.select("id", "created", F.col("year").cast("int").alias("year"), "date",

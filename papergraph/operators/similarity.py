@@ -117,10 +117,10 @@ def _pairs_above(threshold: float):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         side_a, side_b, same = blocks.split_sides(pdf)
         if len(side_a) == 0 or len(side_b) == 0:
-            return pd.DataFrame({"i": [], "j": [], "dot": []})
+            return pd.DataFrame({"i": [], "j": [], "dot": []}, dtype=object)
         side_a, side_b = _long_rows(side_a), _long_rows(side_b)
         if len(side_a) == 0 or len(side_b) == 0:
-            return pd.DataFrame({"i": [], "j": [], "dot": []})
+            return pd.DataFrame({"i": [], "j": [], "dot": []}, dtype=object)
         scores, ids_a, ids_b = _sparse_pair_scores(side_a, side_b)
         ra, rb = np.nonzero(scores > threshold)
         x, y = ids_a[ra], ids_b[rb]
@@ -199,11 +199,16 @@ def _local_top_k(k: int, row_chunk: int = ROW_CHUNK):
             if not same:
                 out += _chunked_top(ub, idb, ua, ida, k, False, row_chunk)
         if not out:
-            return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
+            return _no_neighbours()
         return pd.concat(out, ignore_index=True)
     return best
 
 
+def _no_neighbours() -> pd.DataFrame:
+    # Arrow turns an empty column of objects, but not one of numbers, into strings.
+    return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []}, dtype=object)
+
+
 def _chunked_top(rows_m, row_ids, cols_m, col_ids, k: int, same: bool, row_chunk: int) -> list:
     parts = []
     for start in range(0, len(rows_m), row_chunk):
@@ -229,7 +234,7 @@ def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool = F
         rounded[r, self_offset + r] = -np.inf
     take = min(k, cols - (1 if self_offset is not None else 0))
     if take <= 0:
-        return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
+        return _no_neighbours()
     # Order columns by id once, so a stable sort on the score breaks ties by id.
     col_order = np.argsort(ids_col.astype(str), kind="stable")
     r_sorted = rounded[:, col_order]
@@ -281,7 +286,7 @@ def _cross_block_top_k(k: int):
         q = pdf[pdf["__side"] == 0]
         b = pdf[pdf["__side"] == 1]
         if len(q) == 0 or len(b) == 0:
-            return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []})
+            return _no_neighbours()
         uq, idq = _unit_rows(q)
         ub, idb = _unit_rows(b)
         parts = []
@@ -316,39 +321,54 @@ def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 4
     return _final_top_k(cands, k)
 
 
-def refresh_neighbours(old_lists: DataFrame, old_vectors: DataFrame, new_vectors: DataFrame,
-                       k: int, block_size: int = 4096) -> tuple[DataFrame, DataFrame]:
-    """Neighbour lists after the corpus changed from ``old_vectors`` to ``new_vectors``.
+def changed_neighbours(lists: DataFrame, before: DataFrame, vectors: DataFrame, k: int,
+                       block_size: int = 4096) -> DataFrame:
+    """The neighbour lists that change when the papers ``before`` become those of ``vectors``.
 
-    Only papers whose list can change are rescored: papers that entered,
-    papers that lost a listed neighbour, and papers for which an entering
-    paper ranks before their current k-th neighbour (or whose list is short).
-    Returns (new lists, ids of the rescored papers).  The result equals a
-    full rebuild because removing an unlisted paper or adding one that ranks
-    below the k-th neighbour leaves a top-k list unchanged.
+    ``before`` is (id, print) and ``vectors`` (id, embedding, print); a paper
+    whose print changed counts as one that left and one that entered.  Rescored
+    are papers that entered, that lost a listed neighbour, or for which an
+    entering paper ranks before their current k-th neighbour (or whose list is
+    short).  All other lists stay as a full rebuild would make them, because
+    neither losing an unlisted paper nor gaining one below the k-th changes a
+    top-k list.  A paper without neighbours, or gone, has one row with nulls.
     """
-    old_ids = old_vectors.select("id")
-    new_ids = new_vectors.select("id")
-    entering = new_vectors.join(old_ids, "id", "left_anti")
-    leaving = old_ids.join(new_ids, "id", "left_anti")
-    staying = new_vectors.join(old_ids, "id", "left_semi")
-    lost = old_lists.join(leaving.withColumnRenamed("id", "neighbour"), "neighbour", "left_semi") \
-        .select(F.col("paper").alias("id"))
-    kth = old_lists.groupBy("paper").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.col("score"), (-F.col("rank")).alias("neg_rank"), F.col("neighbour"))).alias("worst"))
-    challengers = cross_top_k(staying, entering, 1, block_size) if entering.limit(1).count() else None
-    affected = entering.select("id").unionByName(lost)
-    if challengers is not None:
-        beat = challengers.join(kth, "paper", "left").filter(
+    same = ["id", "print"]
+    entering, leaving = vectors.join(before, same, "left_anti"), before.join(vectors, same, "left_anti").select("id")
+    affected = entering.select("id").unionByName(leaving).unionByName(
+        lists.join(leaving.select(F.col("id").alias("neighbour")), "neighbour", "left_semi")
+        .select(F.col("paper").alias("id")))
+    if not entering.isEmpty():
+        kth = lists.groupBy("paper").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct(F.col("score"), (-F.col("rank")).alias("neg_rank"), F.col("neighbour"))).alias("worst"))
+        best = cross_top_k(vectors.join(before, same, "left_semi"), entering, 1, block_size)
+        beaten = best.join(kth, "paper", "left").filter(
             F.col("n").isNull() | (F.col("n") < k) | (F.col("score") > F.col("worst.score"))
             | ((F.col("score") == F.col("worst.score")) & (F.col("neighbour") < F.col("worst.neighbour"))))
-        affected = affected.unionByName(beat.select(F.col("paper").alias("id")))
-    affected = affected.distinct().join(new_ids, "id", "left_semi")
-    rescored = cross_top_k(new_vectors.join(affected, "id", "left_semi"), new_vectors, k, block_size)
-    kept = old_lists.join(staying.select(F.col("id").alias("paper")), "paper", "left_semi") \
-        .join(affected.withColumnRenamed("id", "paper"), "paper", "left_anti")
-    return kept.unionByName(rescored.select(*kept.columns)), affected
+        affected = affected.unionByName(beaten.select(F.col("paper").alias("id")))
+    affected = materialize(affected.distinct())
+    rescored = cross_top_k(vectors.join(affected, "id", "left_semi"), vectors, k, block_size)
+    return affected.select(F.col("id").alias("paper")).join(rescored, "paper", "left")
+
+
+def author_recommendations(papers: DataFrame, edges: DataFrame, n: int = 10) -> DataFrame:
+    """Each author's ``n`` best papers by summed similarity to the papers they wrote.
+
+    ``edges`` (Source, Target, Weight) count in both directions; an author's own
+    papers are left out.  Ranked by the sum rounded to 6 places, ties to the smaller id.
+    """
+    wrote = materialize(papers.select(F.explode(F.array_distinct(text.split_author_names(F.col("authors")))).alias("author"),
+                                      F.col("id").alias("own")))
+    both = edges.select(F.col("Source").alias("own"), F.col("Target").alias("paper_id"), "Weight").unionByName(
+        edges.select(F.col("Target").alias("own"), F.col("Source").alias("paper_id"), "Weight"))
+    scored = (wrote.join(both, "own").groupBy("author", "paper_id")
+              .agg(F.sum("Weight").alias("score"), F.count(F.lit(1)).alias("matches"))
+              .join(wrote.withColumnRenamed("own", "paper_id"), ["author", "paper_id"], "left_anti"))
+    order = Window.partitionBy("author").orderBy(F.round("score", 6).desc(), "paper_id")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return best.join(papers.select(F.col("id").alias("paper_id"), "title"), "paper_id").select(
+        "author", F.col("rank").cast("int"), "paper_id", "title", "score", "matches")
 
 
 def similar_pair_edges(neighbours: DataFrame) -> DataFrame:

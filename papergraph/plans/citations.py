@@ -85,19 +85,6 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
             .option("basePath", path).csv(path))
 
 
-def with_session_conf(spark: SparkSession, key: str, value: str, action):
-    """Run ``action`` with one SQL setting changed, then restore it."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        return action()
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def citation_network_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          harvest_dirs: list[str] | None = None) -> DataFrame:
     """Merge the stored batch runs into one edge list and export nodes with topics.
@@ -144,3 +131,9 @@ def network_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus papers touching a citation edge, without abstracts, with their dominant topic."""
     papers = corpus(spark, tables_dir)
     return C.network_nodes(papers, citation_edges(spark, tables_dir, papers), dominant_topics(spark, tables_dir))
+
+
+def citation_influence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every corpus paper: citations from influential papers count for more."""
+    papers = corpus(spark, tables_dir)
+    return C.citation_influence(papers, C.directed_links(_responses(spark, tables_dir), papers.select("id")))

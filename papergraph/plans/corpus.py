@@ -68,6 +68,16 @@ def papers_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return papers.papers_per_year(current_records(spark, tables_dir))
 
 
+def category_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus papers per category code and year, with their share of the year."""
+    return papers.category_trends(corpus(spark, tables_dir))
+
+
+def submitter_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers and the first and last year of activity per submitter, over the whole dump."""
+    return papers.submitter_activity(current_records(spark, tables_dir))
+
+
 def latest_version_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per paper: last version's created text, its year and calendar date, and version count."""
     return papers.latest_version_dates(current_records(spark, tables_dir))

@@ -141,3 +141,17 @@ SELECT bins.bin,
        lo + (bins.bin + 1) * (CASE WHEN hi > lo THEN (hi - lo) / 200.0 ELSE 0.0 END) AS upper,
        coalesce(counted.n, 0) AS n
 FROM bins CROSS JOIN mm LEFT JOIN counted USING (bin)"""
+
+CATEGORY_TRENDS = "WITH " + CORPUS_CTE + """,
+codes AS (SELECT DISTINCT id, year, unnest(regexp_split_to_array(category, '\\s+')) AS category FROM corpus),
+years AS (SELECT year, count(*) AS total FROM corpus GROUP BY year)
+SELECT category, year, count(*) AS papers, count(*) / any_value(total) AS share
+FROM codes JOIN years USING (year) WHERE category <> '' GROUP BY category, year"""
+
+SUBMITTER_ACTIVITY = "WITH " + CURRENT_CTE + """,
+years AS (
+  SELECT id, TRY_CAST(split_part(v.created, ' ', 4) AS INTEGER) AS year
+  FROM (SELECT id, unnest(versions) AS v FROM cur)
+)
+SELECT submitter, count(DISTINCT id) AS papers, min(year) AS first_year, max(year) AS last_year
+FROM cur LEFT JOIN years USING (id) WHERE submitter <> '' GROUP BY submitter"""

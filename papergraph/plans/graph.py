@@ -55,8 +55,21 @@ def link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                              similar_edges(spark, tables_dir, papers=papers))
 
 
-def _graph(spark, tables_dir):
-    records = materialize(paper_records(spark, tables_dir))
+def _graph(spark: SparkSession, tables_dir: str, store: str | None, similar: bool = False,
+           cited: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges of the graph in ``store``, a folder written by ``load_graph``.
+
+    Without a store the graph is built from the tables, with similarity and
+    citation edges only if the query follows them.
+    """
+    if store is not None:
+        return (spark.read.parquet(f"{store}/vertices"), spark.read.parquet(f"{store}/edges"))
+    papers = corpus(spark, tables_dir)
+    none = spark.createDataFrame([], "Source string, Target string")
+    records = materialize(REC.paper_records(
+        papers, dominant_topics(spark, tables_dir),
+        citation_edges(spark, tables_dir, papers) if cited else none,
+        similar_edges(spark, tables_dir, papers=papers) if similar else none))
     return materialize(G.graph_vertices(records)), materialize(G.graph_edges(records))
 
 
@@ -70,50 +83,50 @@ def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.graph_edges(paper_records(spark, tables_dir))
 
 
-def category_paths(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+def category_paths(spark: SparkSession, tables_dir: str, limit: int = 100, store: str | None = None) -> DataFrame:
     """The first paper-to-category links of the graph, for browsing."""
-    return G.category_paths(*_graph(spark, tables_dir), limit)
+    return G.category_paths(*_graph(spark, tables_dir, store), limit)
 
 
-def topic_paths(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
+def topic_paths(spark: SparkSession, tables_dir: str, limit: int = 200, store: str | None = None) -> DataFrame:
     """The first paper-to-topic links of the graph, for browsing."""
-    return G.topic_paths(*_graph(spark, tables_dir), limit)
+    return G.topic_paths(*_graph(spark, tables_dir, store), limit)
 
 
-def top_submitters(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_submitters(spark: SparkSession, tables_dir: str, n: int = 10, store: str | None = None) -> DataFrame:
     """Submitters with most papers in the graph, with their paper ids."""
-    return G.top_submitters(_graph(spark, tables_dir)[1], n)
+    return G.top_submitters(_graph(spark, tables_dir, store)[1], n)
 
 
-def similar_in_topic(spark: SparkSession, tables_dir: str, title: str = EXAMPLE_TITLE) -> DataFrame:
+def similar_in_topic(spark: SparkSession, tables_dir: str, title: str = EXAMPLE_TITLE, store: str | None = None) -> DataFrame:
     """Papers similar to the paper(s) with this exact title that share its topic."""
-    return G.similar_in_topic(*_graph(spark, tables_dir), title)
+    return G.similar_in_topic(*_graph(spark, tables_dir, store, similar=True), title)
 
 
 def similar_by_keyword(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
-                       limit: int = 70) -> DataFrame:
+                       limit: int = 70, store: str | None = None) -> DataFrame:
     """First (seed, similar paper, category) paths for seeds whose title contains the text."""
-    return G.similar_by_keyword(*_graph(spark, tables_dir), text, limit)
+    return G.similar_by_keyword(*_graph(spark, tables_dir, store, similar=True), text, limit)
 
 
 def recent_similar_paths(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
-                         after: str = AFTER_DATE) -> DataFrame:
+                         after: str = AFTER_DATE, store: str | None = None) -> DataFrame:
     """(author, seed, recent similar paper, category, seed topic) paths for a title phrase."""
-    return G.recent_similar_paths(*_graph(spark, tables_dir), text, after)
+    return G.recent_similar_paths(*_graph(spark, tables_dir, store, similar=True), text, after)
 
 
 def recommend_papers(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
-                     after: str = AFTER_DATE) -> DataFrame:
+                     after: str = AFTER_DATE, store: str | None = None) -> DataFrame:
     """Recent papers similar to papers whose title holds ``text`` (seed authors,
     citation-neighbour count, topic, categories), newest first."""
-    return G.recommend_papers(*_graph(spark, tables_dir), text, after)
+    return G.recommend_papers(*_graph(spark, tables_dir, store, similar=True, cited=True), text, after)
 
 
 def recommend_papers_open(spark: SparkSession, tables_dir: str, text: str = SEED_PHRASE,
-                          after: str = AFTER_DATE) -> DataFrame:
+                          after: str = AFTER_DATE, store: str | None = None) -> DataFrame:
     """Like ``recommend_papers`` with the similar papers' own authors, keeping
     papers without a citation link."""
-    return G.recommend_papers(*_graph(spark, tables_dir), text, after,
+    return G.recommend_papers(*_graph(spark, tables_dir, store, similar=True, cited=True), text, after,
                               authors_of="similar", require_citation=False)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from papergraph.functions import text
@@ -131,52 +131,71 @@ def embed_abstracts(spark: SparkSession, tables_dir: str, dim: int = 64, factory
     return embedding.embed_documents(docs.repartition("id"), "id", "clean", factory, dim)
 
 
-LIST_BUCKETS = 64
+#: After so many runs the neighbour lists are written whole again, to keep reads short.
+RUNS_PER_COPY = 20
 
 
-def _bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(LIST_BUCKETS)).cast("int")
+def stored_neighbours(spark: SparkSession, store: str) -> DataFrame:
+    """The neighbour lists kept in ``store``: each paper's rows of the last run that wrote it."""
+    last = max(int(name) for name in storage.list_names(spark, f"{store}/commits"))
+    first = int(storage.read_marker(spark, f"{store}/commits/{last}"))
+    rows = spark.read.option("basePath", f"{store}/lists").parquet(
+        *[f"{store}/lists/run={run}" for run in range(first, last + 1)])
+    newest = F.max("run").over(Window.partitionBy("paper"))
+    return (rows.withColumn("newest", newest).where("run = newest AND neighbour IS NOT NULL")
+            .select("paper", "neighbour", "cosine", "score", "rank"))
 
 
-def write_neighbour_lists(lists: DataFrame, path: str, only_buckets: list[int] | None = None) -> None:
-    """Store neighbour lists bucketed by paper; with ``only_buckets`` only those
-    buckets are replaced (dynamic partition overwrite), the others stay as they are."""
-    from papergraph.plans.citations import with_session_conf
+def refresh_neighbour_store(vectors: DataFrame, store: str, top_k: int = 100) -> None:
+    """Bring the neighbour lists kept in ``store`` in line with ``vectors`` (id, embedding).
 
-    out = lists.withColumn("bucket", _bucket("paper"))
-    if only_buckets is not None:
-        out = out.filter(F.col("bucket").isin(only_buckets))
-    with_session_conf(lists.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic",
-                      lambda: out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    The store remembers the papers of its last run with a hash of each vector,
+    so papers may enter, leave, return or change between runs.  A run writes
+    only the lists that changed, and an empty entry for each paper that left,
+    as a new part; readers see it once its commit file exists.
+    """
+    spark = vectors.sparkSession
+    vectors = materialize(vectors.select("id", "embedding", F.xxhash64("embedding").alias("print")))
+    runs = [int(name) for name in storage.list_names(spark, f"{store}/commits")]
+    run = max(runs) + 1 if runs else 0
+    if runs:
+        first = int(storage.read_marker(spark, f"{store}/commits/{run - 1}"))
+        lists = materialize(stored_neighbours(spark, store))
+        changed = materialize(S.changed_neighbours(
+            lists, spark.read.parquet(f"{store}/papers/run={run - 1}"), vectors, top_k))
+        if changed.isEmpty():
+            return
+        if run - first >= RUNS_PER_COPY:
+            changed = lists.join(changed.select("paper").distinct(), "paper", "left_anti").unionByName(changed)
+            first = run
+    else:
+        first, changed = 0, S.nearest_neighbours(vectors, top_k, with_score=True)
+    changed.write.mode("overwrite").parquet(f"{store}/lists/run={run}")
+    vectors.select("id", "print").write.mode("overwrite").parquet(f"{store}/papers/run={run}")
+    storage.write_marker(spark, f"{store}/commits/{run}", str(first))
 
 
 def similar_pairs_refresh(spark: SparkSession, tables_dir: str, store: str | None = None,
                           top_k: int = 100) -> DataFrame:
     """Similarity edges kept current after the feed, rescoring only changed papers.
 
-    The stored neighbour lists start from the dump corpus.  After the feed is
-    ingested the corpus rules are applied to the current records, and only
-    papers whose list can change are rescored; only their buckets of the list
-    table are rewritten.  The edges equal a full rebuild over the new corpus.
+    A new store starts from the corpus of the dump.  Each run takes in the feed
+    lines that arrived since, applies the corpus rules to the current records
+    and updates the lists of the papers concerned.  The edges equal a full
+    rebuild over the current corpus.
     """
     from papergraph.plans.feeds import current_records_after_feed
 
     store = store or run_dir(spark, "similar_refresh")
-    lists_path = f"{store}/lists"
-    old_corpus = corpus(spark, tables_dir)
-    old_vectors = materialize(corpus_vectors(spark, tables_dir, old_corpus))
-    if not storage.exists(spark, f"{store}/_initial"):
-        write_neighbour_lists(S.nearest_neighbours(old_vectors, top_k, with_score=True), lists_path)
-        storage.write_marker(spark, f"{store}/_initial")
-    new_corpus = materialize(select_corpus(current_records_after_feed(spark, tables_dir, f"{store}/feed")))
-    new_vectors = materialize(corpus_vectors(spark, tables_dir, new_corpus))
-    old_lists = materialize(spark.read.parquet(lists_path).drop("bucket"))
-    new_lists, affected = S.refresh_neighbours(old_lists, old_vectors, new_vectors, top_k)
-    new_lists = materialize(new_lists)
-    leaving = old_vectors.select("id").join(new_vectors.select("id"), "id", "left_anti")
-    touched = affected.unionByName(leaving).select(_bucket("id").alias("b")).distinct()
-    buckets = sorted(r[0] for r in touched.collect())
-    if buckets:
-        write_neighbour_lists(new_lists, lists_path, buckets)
-    stored = spark.read.parquet(lists_path).drop("bucket")
-    return S.similar_pair_edges(stored)
+    if not storage.exists(spark, f"{store}/commits"):
+        refresh_neighbour_store(corpus_vectors(spark, tables_dir), store, top_k)
+    papers = select_corpus(current_records_after_feed(spark, tables_dir, f"{store}/feed"))
+    refresh_neighbour_store(corpus_vectors(spark, tables_dir, papers), store, top_k)
+    return S.similar_pair_edges(stored_neighbours(spark, store))
+
+
+def author_recommendations_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For every author of the corpus, the ``n`` papers most similar to their own work."""
+    papers = corpus(spark, tables_dir)
+    edges = materialize(similar_edges(spark, tables_dir, papers=papers))
+    return S.author_recommendations(papers, edges, n)

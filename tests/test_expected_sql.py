@@ -15,6 +15,8 @@ CASES = {
     "select_corpus_job": (corpus.select_corpus_job, corpus_sql.SELECT_CORPUS_JOB),
     "corpus_counts": (corpus.corpus_counts, corpus_sql.CORPUS_COUNTS),
     "papers_per_year": (corpus.papers_per_year, corpus_sql.PAPERS_PER_YEAR),
+    "category_trends": (corpus.category_trends, corpus_sql.CATEGORY_TRENDS),
+    "submitter_activity": (corpus.submitter_activity, corpus_sql.SUBMITTER_ACTIVITY),
     "latest_version_dates": (corpus.latest_version_dates, corpus_sql.LATEST_VERSION_DATES),
     "clean_abstracts": (corpus.clean_abstracts, corpus_sql.CLEAN_ABSTRACTS),
     "split_authors": (corpus.split_authors, corpus_sql.SPLIT_AUTHORS),
@@ -77,7 +79,7 @@ CASES = {
 }
 
 # The odd tables (nulls, repeated rows and keys) run for the jobs whose inputs they stress.
-ODD = ("current_papers", "select_corpus_job", "split_authors", "dominant_topics", "classify_responses",
+ODD = ("current_papers", "category_trends", "submitter_activity", "select_corpus_job", "split_authors", "dominant_topics", "classify_responses",
        "citation_harvest_job", "semantic_similarity_job", "paper_records_job", "graph_vertices",
        "recommend_papers", "meta_feed_ingest", "citation_fetch_state", "noun_phrases", "prepare_topic_corpus")
 
