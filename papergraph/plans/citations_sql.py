@@ -1,6 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the citation jobs."""
 
 from papergraph.plans.corpus_sql import CORPUS_CTE
+from papergraph.plans.topics_sql import DOMINANT_CTE
 
 # Answer classes: error key; a top-level string value 'Forbidden'; no object or
 # no references key; else ok.
@@ -85,3 +86,8 @@ c AS (SELECT cited, count(*) AS citers FROM d GROUP BY 1),
 top AS (SELECT cited, citers, row_number() OVER (ORDER BY citers DESC, cited) AS rn FROM c)
 SELECT cited AS id, corpus.title, citers, CAST(rn AS INTEGER) AS rank
 FROM top LEFT JOIN corpus ON corpus.id = top.cited WHERE rn <= 100"""
+
+NETWORK_NODES = "WITH " + LINKS_CTE + ", " + DOMINANT_CTE + """
+SELECT id AS Id, id AS Label, title AS Title, authors, submitter, category, version, year, Dominant_Topic
+FROM corpus JOIN dom USING (id)
+WHERE id IN (SELECT Source FROM links) OR id IN (SELECT Target FROM links)"""

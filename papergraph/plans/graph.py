@@ -51,8 +51,8 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers lacking each link list, and edge and node totals of both networks."""
     papers = corpus(spark, tables_dir)
-    return REC.link_coverage(papers, citation_edges(spark, tables_dir, papers),
-                             similar_edges(spark, tables_dir, papers=papers))
+    return REC.link_coverage(papers, materialize(citation_edges(spark, tables_dir, papers)),
+                             materialize(similar_edges(spark, tables_dir, papers=papers)))
 
 
 def _graph(spark: SparkSession, tables_dir: str, store: str | None, similar: bool = False,

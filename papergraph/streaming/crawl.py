@@ -23,7 +23,7 @@ def partial_state(answers: DataFrame, corpus_ids: DataFrame) -> DataFrame:
     """Per paper: attempts, ok and error counts, latest answer, corpus neighbours."""
     classed = answers.withColumn("class", R.response_class(F.col("body")))
     selected = corpus_ids.select(F.col("id").alias("paper_id")).withColumn("__sel", F.lit(True))
-    classed = classed.join(F.broadcast(selected), "paper_id", "left")
+    classed = classed.join(selected, "paper_id", "left")
     nbrs = classed.filter((F.col("class") == R.OK) & F.col("__sel").isNotNull()).select(
         "paper_id", F.explode(R.neighbour_ids(F.col("body"))).alias("nb"))
     nbrs = semi_join_ids(nbrs, "nb", corpus_ids).groupBy("paper_id").agg(F.collect_set("nb").alias("nbs"))

@@ -43,6 +43,7 @@ CASES = {
     "directed_citation_network": (citations.directed_citation_network, citations_sql.DIRECTED_CITATION_NETWORK),
     "citation_counts": (citations.citation_counts, citations_sql.CITATION_COUNTS),
     "most_cited_papers": (citations.most_cited_papers, citations_sql.MOST_CITED_PAPERS),
+    "network_nodes": (citations.network_nodes, citations_sql.NETWORK_NODES),
     "term_frequencies": (similarity.term_frequencies, similarity_sql.TERM_FREQUENCIES),
     "tfidf_vectors": (similarity.tfidf_vectors, similarity_sql.TFIDF_VECTORS),
     "lexical_similarity_job": (similarity.lexical_similarity_job, similarity_sql.LEXICAL_SIMILARITY_JOB),
