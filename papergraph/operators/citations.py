@@ -125,14 +125,16 @@ def fetch_outcomes_daily(responses: DataFrame) -> DataFrame:
 
 
 def citation_influence(papers: DataFrame, directed: DataFrame, damping: float = 0.85,
-                       precision: float = 1e-5) -> DataFrame:
+                       precision: float = 5e-5) -> DataFrame:
     """PageRank of ``papers`` (id, title) over ``directed`` (cited, citing), summing to 1.
 
     A paper that cites none spreads its score evenly, which scales all scores
     alike; so the ranks are the sum of the flows that start with 1 at every
     paper, divided by their total.  Each turn passes the last flow on and is
-    stored.  The turns end when all later flows together cannot change any
-    score by more than ``precision`` of its value.
+    stored.  If no paper's flow exceeds ``ratio`` times its last one, that holds for
+    all later turns, so the flows still to come sum to less than
+    ``ratio / (1 - ratio)`` times this one.  The turns end when that is at most
+    ``precision`` of every score.
     """
     links = materialize(directed.where("cited != citing").select("cited", "citing").distinct())
     cites = links.groupBy("citing").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
@@ -142,10 +144,11 @@ def citation_influence(papers: DataFrame, directed: DataFrame, damping: float =
         passed = (shares.join(state.select(F.col("id").alias("citing"), "flow"), "citing")
                   .groupBy(F.col("cited").alias("id")).agg(F.sum(F.col("flow") * F.col("share")).alias("flow")))
         flow = F.coalesce("flow", F.lit(0.0))
-        state = materialize(state.select("id", "total").join(passed, "id", "left")
-                            .select("id", (F.col("total") + flow).alias("total"), flow.alias("flow")))
-        flowing, total = state.agg(F.sum("flow"), F.sum("total")).first()
-        if not flowing or flowing * damping / (1 - damping) <= precision:
+        state = materialize(state.select("id", "total", F.col("flow").alias("before")).join(passed, "id", "left")
+                            .select("id", (F.col("total") + flow).alias("total"), flow.alias("flow"), "before"))
+        part, ratio, total = state.agg(F.max(F.col("flow") / F.col("total")),
+                                       F.max(F.try_divide("flow", "before")), F.sum("total")).first()
+        if not part or (ratio < 1 and part * ratio / (1 - ratio) <= precision):
             break
     citers = links.groupBy(F.col("cited").alias("id")).agg(F.count(F.lit(1)).alias("citers"))
     return (papers.select("id", "title").join(state, "id").join(citers, "id", "left")
