@@ -65,12 +65,11 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
-    """Probabilities that each document insults, shows contempt, or is toxic at all."""
-    toxic, text = F.col("toxic") == 1, F.col("text")
+    """Probabilities that each document is heavily toxic, toxic by typical words of its language, or toxic at all."""
+    docs = read_table(spark, tables, "documents")
+    labels = toxicity.grade_labels(docs, read_table(spark, tables, "labels").select("doc_id", "toxic"))
     return toxicity.score_toxicity(
-        read_table(spark, tables, "documents"), read_table(spark, tables, "labels").select("doc_id", "toxic"),
-        {"insult": toxic & toxicity.mentions(text, toxicity.INSULTS),
-         "contempt": toxic & toxicity.mentions(text, toxicity.CONTEMPT), "toxic": toxic})
+        docs, labels, {"heavy": F.col("heavy"), "marked": F.col("marked"), "toxic": F.col("toxic") == 1})
 
 
 def document_probabilities(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papergraph.llm.linear import LinearModel, Rows, features, fit, gather_sample, sampled
+from papergraph.operators.common import materialize
 from papergraph.session import ship_package
 
-#: Words by which a toxic text also counts as an insult or as contempt.
-INSULTS = ("idiot", "moron", "clown", "loser", "scum")
-CONTEMPT = ("trash", "stupid", "pathetic", "worthless", "disgusting")
+#: A word is typical of a language's toxic texts if so many of them hold it, and so large a share of all its texts that do.
+TYPICAL_TEXTS, TYPICAL_SHARE = 3, 0.8
+#: Typical words that make a toxic text ``heavy``.
+HEAVY_WORDS = 4
 
 
 def mentions(text: Column, words: tuple[str, ...]) -> Column:
@@ -31,6 +33,40 @@ def mentions(text: Column, words: tuple[str, ...]) -> Column:
     return text.rlike(r"(?i)\b(" + "|".join(words) + r")\b")
 
 
+def grade_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 lang_column: str = "lang", label_column: str = "toxic") -> DataFrame:
+    """``labels`` with two narrower categories of toxic texts, learnt for each language from all labelled texts.
+
+    ``marked`` texts hold a word that is typical of toxic texts in their language,
+    ``heavy`` ones at least ``HEAVY_WORDS`` different ones, or all if the language has
+    fewer.  Where too few labels show any typical word, all toxic texts are in both.
+    Texts without a language count as one more language.
+    """
+    known = labels.select(F.col(id_column).alias("doc_id"), (F.col(label_column) == 1).alias("toxic")).dropna()
+    words = F.array_distinct(F.split(F.lower(F.col(text_column)), r"[^\p{L}\p{M}\p{N}]+"))
+    labelled = materialize(
+        docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(lang_column), F.lit("")).alias("lang"),
+                    F.col(text_column)).join(known.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "lang", "toxic", F.array_remove(words, "").alias("words")))
+    counts = labelled.select("lang", "toxic", F.explode("words").alias("word")).groupBy("lang", "word").agg(
+        F.count_if("toxic").alias("in_toxic"), F.count(F.lit(1)).alias("in_all"))
+    typical = materialize(counts.where(
+        (F.col("in_toxic") >= TYPICAL_TEXTS) & (F.col("in_toxic") >= TYPICAL_SHARE * F.col("in_all"))).select("lang", "word"))
+    toxic = labelled.where("toxic")
+    held = toxic.select("doc_id", "lang", F.explode("words").alias("word")).join(typical, ["lang", "word"])
+    held = held.groupBy("doc_id").agg(F.countDistinct("word").alias("held"))
+    there = F.broadcast(typical.groupBy("lang").agg(F.count(F.lit(1)).alias("there")))  # a row per language
+    grades = toxic.select("doc_id", "lang").join(there, "lang", "left").groupBy("doc_id").agg(
+        F.coalesce(F.max("there"), F.lit(0)).alias("there")).join(held, "doc_id", "left")
+
+    def holds(n: int) -> Column:
+        return F.coalesce("held", F.lit(0)) >= F.least(F.lit(n), "there")
+    grades = grades.select(F.col("doc_id").alias(id_column), holds(1).alias("marked"), holds(HEAVY_WORDS).alias("heavy"))
+    is_toxic = F.col(label_column) == 1
+    return materialize(labels.join(grades, id_column, "left").withColumns(
+        {c: is_toxic & F.coalesce(c, F.lit(False)) for c in ("marked", "heavy")}))
+
+
 def fit_chain(rows: Rows, labels: np.ndarray, folds: int = 3) -> list[LinearModel]:
     """One model per column of ``labels``; model j has the earlier j probabilities as extra columns."""
     fold = np.arange(len(rows)) % folds

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from papergraph.llm import langid, ngrams, simple8b, tokens, toxicity, warc, weaklabels
+from papergraph.llm import langid, ngrams, queries, simple8b, tokens, toxicity, warc, weaklabels
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -122,12 +122,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+#: Made-up abuse for the tests.
+INSULTS = ("idiot", "moron", "clown", "loser", "scum")
+CONTEMPT = ("trash", "stupid", "pathetic", "worthless", "disgusting")
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng, rows, labels = random.Random(5), [], []
     for i in range(600):
         toxic, text = int(i % 5 == 0), _prose(rng, ["ka", "lo", "mi", "ter", "un"], 60).split()
         if toxic:  # made-up abuse: plain insults between random words
-            text[5:5] = rng.sample([*toxicity.INSULTS, *toxicity.CONTEMPT], 4)
+            text[5:5] = rng.sample([*INSULTS, *CONTEMPT], 4)
         rows.append((i, " ".join(text)))
         if i % 2:
             labels.append((i, toxic))
@@ -135,13 +140,39 @@ def test_toxicity_of_held_out_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     known = spark.createDataFrame([*labels, (None, 1), (3, None)], "doc_id long, toxic int")
     y = F.col("toxic") == 1
-    chain = {"insult": y & toxicity.mentions(F.col("text"), toxicity.INSULTS), "toxic": y}
+    chain = {"insult": y & toxicity.mentions(F.col("text"), INSULTS), "toxic": y}
     found = {r.doc_id: r.toxic for r in toxicity.score_toxicity(docs, known, chain).collect()}
     wrong = [i for i in range(0, 600, 2) if found[i] != (i % 5 == 0)]
     assert len(wrong) <= 6 and not found[700] and not found[701]
     assert not any(r.toxic for r in toxicity.score_toxicity(docs, known.limit(0), chain).collect())
 
 
+def test_every_toxicity_category_finds_toxic_texts_of_every_language(spark, scratch):
+    rng, rows, labels = random.Random(8), [], []
+    kinds = {"en": (["ka", "lo", "mi", "ter", "un"], [*INSULTS, *CONTEMPT]),
+             "de": (["sch", "ung", "ein", "ver"], [f"übel{i}" for i in range(10)]), None: (["ста", "ова"], [f"зло{i}" for i in range(10)])}
+    for i in range(1200):
+        lang = [*kinds][i % 3]
+        text = _prose(rng, kinds[lang][0], 60).split()
+        toxic = int(i % 5 == 0)
+        if toxic:  # made-up abuse in each language's own words
+            text[5:5] = rng.sample(kinds[lang][1], 5)
+        rows.append((i, " ".join(text), lang))
+        if i % 2:
+            labels.append((i, toxic))
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r.doc_id: r for r in queries.document_toxicity(spark, scratch).collect()}
+    chances = [c for c in found[0].asDict() if c.startswith("p_")]
+    assert len(found) == 1200 and len(chances) == 3
+    for lang in range(3):
+        held_out = [found[i] for i in range(0, 1200, 10) if i % 3 == lang]
+        clean = [found[i] for i in range(0, 1200, 2) if i % 3 == lang and i % 5]
+        for c in chances:
+            assert np.mean([r[c] >= 0.3 for r in held_out]) >= 0.9, (lang, c)
+            assert np.mean([r[c] >= 0.3 for r in clean]) <= 0.05, (lang, c)
+
+
 def test_weak_labels_separate_junk_from_prose(spark, no_docs):
     rng, rows = random.Random(6), []
     for i in range(400):
