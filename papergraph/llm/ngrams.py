@@ -7,7 +7,8 @@ The model has an n-gram's count c(h w) smoothed towards the shorter context:
 which is a backoff automaton: every seen context is a state, every seen n-gram
 an arc with its log-probability, and a state without the arc that is needed
 fails over to the shorter context at the weight k / (c(h) + k).  Unknown words
-share one class, whose weight is the number of words seen once.
+share one class, whose weight is the number of words seen once plus one, spread
+evenly over as many words: each is as probable as a word seen once.
 
 The whole automaton fits no machine, so each block of texts gets just the part
 it can walk through.  The texts are packed into blocks of bounded size.  A block
@@ -154,7 +155,7 @@ class Automaton:
     def __init__(self, grams: BlockGrams, tokens: int, once: int, pull: float):
         self.grams, self.order = grams, len(grams.keys)
         whole = tokens + once + 1
-        self.unknown = np.log10((once + 1) / whole)
+        self.unknown = -np.log10(whole)  # one of once + 1 words that share the weight once + 1
         probability = grams.counts[0] / whole
         self.arcs, self.failures = [], []
         for k in range(self.order):

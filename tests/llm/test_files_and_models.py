@@ -89,7 +89,7 @@ def test_language_model_matches_brute_force(docs, doc_rows, no_docs, monkeypatch
 
         def chance(context, word):
             if not context:
-                return (counts[(word,)] or once + 1) / (total + once + 1)
+                return (counts[(word,)] or 1) / (total + once + 1)
             return (counts[(*context, word)] + pull * chance(context[1:], word)) / (counts[context] + pull)
         expected = []
         for row in doc_rows:
@@ -107,6 +107,16 @@ def _prose(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
 
 
+def test_unseen_words_score_below_held_out_prose(spark):
+    rng = random.Random(9)
+    rows = [(i, _prose(rng, ["ka", "lo", "mi", "ter", "un", "sa", "ri"], 60) + f" name{i}") for i in range(200)]
+    rows += [(1000 + i, " ".join(f"x{rng.getrandbits(60)}" for _ in range(60))) for i in range(10)]  # made-up junk
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngrams.score_texts(table, (F.col("doc_id") < 1000) & (F.col("doc_id") % 4 != 0)).where("held_out").collect()
+    prose, junk = ([r.score / r.n_tokens for r in found if (r.doc_id >= 1000) == k] for k in (False, True))
+    assert len(prose) == 50 and len(junk) == 10 and max(junk) < min(prose)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     kinds = {"en": ["the", "ing", "and", "er"], "de": ["sch", "ung", "ü", "ein"], "ru": ["ста", "ова", "ни", "про"]}
