@@ -221,7 +221,7 @@ def _score(order: int, owners: int, stats: tuple[int, int, int], pull: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn_from: Column, order: int = 2, pull: float = 100.0,
+def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float = 100.0,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of every text under the n-gram model of the rows where ``learn_from`` holds.
 

@@ -117,6 +117,13 @@ def test_unseen_words_score_below_held_out_prose(spark):
     assert len(prose) == 50 and len(junk) == 10 and max(junk) < min(prose)
 
 
+def test_the_word_before_last_counts(spark):
+    rows = [(i, "cold tea please" if i % 2 else "warm tea thanks") for i in range(400)]
+    table = spark.createDataFrame([*rows, (1000, "cold tea please"), (1001, "cold tea thanks")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in ngrams.score_texts(table, F.col("doc_id") < 1000).collect()}
+    assert found[1000] > found[1001] + 0.2
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     kinds = {"en": ["the", "ing", "and", "er"], "de": ["sch", "ung", "ü", "ein"], "ru": ["ста", "ова", "ни", "про"]}
