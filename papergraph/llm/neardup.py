@@ -236,7 +236,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents without the near-copies of a kept one, with their columns unchanged."""
-    groups = near_duplicates(docs, id_column=id_column, **options)
-    gone = materialize(groups.where("NOT kept").select(F.col(id_column).alias("__gone")).distinct())
-    return docs.join(gone, docs[id_column] == F.col("__gone"), "left_anti")
+    """The documents without the near-copies of a kept one, with their columns unchanged.
+
+    Of each group the row with the smallest id stays; rows without an id come last.
+    Each row counts by itself, so ids may be repeated or null.
+    """
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, id_column="__row", **options).select("__row", F.col("component_id").alias("__group"))
+    placed = materialize(groups.join(rows.select("__row", F.col(id_column).alias("__id")), "__row"))
+    first = F.min(F.struct(F.col("__id").isNull().alias("last"), "__id", "__row"))["__row"]
+    kept = placed.groupBy("__group").agg(first.alias("__row"))
+    gone = materialize(placed.join(kept, "__row", "left_anti").select("__row"))
+    return rows.join(gone, "__row", "left_anti").drop("__row")

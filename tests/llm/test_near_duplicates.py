@@ -49,6 +49,13 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, 2)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, a), (1, a), (2, a + " more"), (5, a + " end"), (5, b), (None, c), (None, c), (None, a), (7, None), (8, "")]
+    found = neardup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, a), (5, b), (None, c), (7, None), (8, "")], key=str)
+
+
 def test_empty_table(no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
 
