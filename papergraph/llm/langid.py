@@ -31,14 +31,14 @@ _SEED = 5
 _LETTERS = np.random.default_rng(_SEED).choice(np.array([-1, 1], np.int8), (SLOTS, DIMENSIONS))
 
 
-def _slot_table() -> np.ndarray:
-    """The slot of each code point of the basic plane: 0 unless it is a letter, equal for both cases."""
-    table = np.zeros(1 << 16, dtype=np.uint8)
-    for code in range(1 << 16):
+def _slots(codes: range | list[int]) -> np.ndarray:
+    """The slot of each code point: 0 unless it is a letter, equal for both cases."""
+    table = np.zeros(len(codes), dtype=np.uint8)
+    for at, code in enumerate(codes):
         char = chr(code)
         if char.isalpha():
             low = char.lower()
-            table[code] = 1 + (ord(low[0]) * 40503 >> 4) % (SLOTS - 1) if ord(low[0]) > 127 else ord(low[0]) - 96
+            table[at] = 1 + (ord(low[0]) * 40503 >> 4) % (SLOTS - 1) if ord(low[0]) > 127 else ord(low[0]) - 96
     return table
 
 
@@ -48,16 +48,17 @@ _SLOTS: list[np.ndarray] = []
 def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all three-letter sequences of all texts, and the text each belongs to."""
     if not _SLOTS:
-        _SLOTS.append(_slot_table())
+        _SLOTS.append(_slots(range(1 << 16)))
     joined = "\n\n".join(t or "" for t in texts) + "\n\n"
     points = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
-    slots = np.where(points < 1 << 16, _SLOTS[0][np.minimum(points, 0xFFFF)], np.uint8(1))
+    slots = _SLOTS[0][np.minimum(points, 0xFFFF)]
+    high = np.flatnonzero(points > 0xFFFF)  # emoji, but also letters of rarer scripts
+    distinct, which = np.unique(points[high], return_inverse=True)
+    slots[high] = _slots(distinct.tolist())[which]
     owner = np.repeat(np.arange(len(texts)), [len(t or "") + 2 for t in texts])
     keep = slots > 0
     keep[1:] |= slots[:-1] > 0  # one gap after each word
     slots, owner = slots[keep].astype(np.int32), owner[keep]
-    if len(slots) < 3:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     codes = (slots[:-2] * SLOTS + slots[1:-1]) * SLOTS + slots[2:]
     inside = owner[:-2] == owner[2:]
     # A text of one or two letters still has the sequence that ends in its gap.

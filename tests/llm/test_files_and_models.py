@@ -144,6 +144,13 @@ INSULTS = ("idiot", "moron", "clown", "loser", "scum")
 CONTEMPT = ("trash", "stupid", "pathetic", "worthless", "disgusting")
 
 
+def test_only_letters_make_profiles():
+    emoji, gothic = "\U0001F600\U0001F680 \U0001F600", "\U00010330\U00010331\U00010332"
+    assert [bool(p.any()) for p in langid.profiles([emoji, gothic, "é"])] == [False, True, True]
+    assert langid.profiles(["é"]).any() and not langid.profiles([emoji]).any() and not langid.profiles([""]).any()
+    assert np.array_equal(langid.profiles(["é"])[0], langid.profiles(["é", "some words"])[0])
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng, rows, labels = random.Random(5), [], []
     for i in range(600):
