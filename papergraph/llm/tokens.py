@@ -40,15 +40,23 @@ FILE_IDS = 2_000_000
 KNOWN_WORDS = 1_000_000
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers words, for tokenizers that never join words.
+def drops_space(tokenizer) -> bool:
+    """Whether a tokenizer gives each word the same ids alone as in a text, and none to white space."""
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+    if any(c.isspace() for token in tokenizer.get_added_tokens_decoder().values() for c in token.content):
+        return False
+    words = ["a", "The", "don't", "'s", "x-1", "12", "3", "É", "\u4e2d", "...", "(b)", "A"]
+    alone = [i for word in words for i in ids(word)]
+    return all(ids(gap + gap.join(words) + gap) == alone for gap in (" ", "  ", "\t", "\n", "\v", "\f", "\r"))
 
-    It fits tokenizers that drop white space and lower-case ``A-Z``: each word
-    then has the same ids wherever it stands.
-    """
+
+class WordEncoder:
+    """Encodes texts; if the tokenizer drops white space, word by word, remembering the words' ids."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.by_word = drops_space(tokenizer)
         self.forget()
 
     def forget(self) -> None:
@@ -69,9 +77,13 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in order, and the number of ids of each text."""
+        if not self.by_word:
+            whole = [t or "" for t in texts.to_pylist()]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(i) for i in found], np.int64)
         data, offsets = text_bytes(texts)
         starts, ends = word_spans(data)
-        codes, first, which = np.unique(span_codes(data, starts, ends), return_index=True, return_inverse=True)
+        codes, first, which = np.unique(span_codes(data, starts, ends, exact=True), return_index=True, return_inverse=True)
         if len(self.known) + len(codes) > KNOWN_WORDS:
             self.forget()
         if len(codes) > KNOWN_WORDS:  # more than can be remembered: encode in halves

@@ -16,7 +16,8 @@ _SEED = 20_240_607
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
-_TABLE = np.random.default_rng(_SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT = np.random.default_rng(_SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
+_TABLE = _EXACT.copy()
 _TABLE[65:91] = _TABLE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,10 +70,11 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The code of each span of ``data``: equal bytes (but for ASCII case) give equal codes."""
+def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """The code of each span of ``data``: equal bytes (but for ASCII case, unless ``exact``) give equal codes."""
+    table = _EXACT if exact else _TABLE
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    values = _TABLE[data]
+    values = table[data]
     for at in range(0, len(data), _CHUNK):
         part = values[at:at + _CHUNK]
         part *= _POWERS[:len(part)]
@@ -81,7 +83,7 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     codes = (sums[ends] - sums[starts]) * _INVERSES[within]
     # A span over a chunk border restarts its powers there: add the two parts anew.
     for i in np.flatnonzero(starts // _CHUNK != np.maximum(ends - 1, starts) // _CHUNK):
-        piece = _TABLE[data[starts[i]:ends[i]]]
+        piece = table[data[starts[i]:ends[i]]]
         codes[i] = (piece * _powers(_BASE, len(piece))).sum(dtype=np.uint64)
     return mix(codes)
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from papergraph.llm import langid, ngrams, queries, simple8b, tokens, toxicity, warc, weaklabels
@@ -51,6 +52,21 @@ def test_token_files_hold_all_ids_in_order(docs, doc_rows, no_docs):
     assert tokens.read_tokens(tokens.write_tokens(no_docs, TOKENIZER, end_id=2)).count() == 0
 
 
+def test_words_keep_their_case_and_spaces_where_the_tokenizer_does():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    words = Tokenizer.from_file(TOKENIZER)
+    spaced = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    spaced.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = ["<|ENDOFTEXT|> <|endoftext|>", "J\u030c j\u030c", "a  B b", None, ""]
+    for tokenizer, by_word in ((words, True), (spaced, False)):
+        encoder = tokens.WordEncoder(tokenizer)
+        ids, lengths = encoder(pa.array(texts))
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert encoder.by_word == by_word and lengths.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == sum(expected, [])
+
+
 def test_archives_round_trip(spark):
     big = "<p>é</p>" * 200
     pages = [(1, "http://a", big), (2, "http://b", big), (5, None, big), (3, "u", "small"), (4, "u", "small"), (6, "u", None),
