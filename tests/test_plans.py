@@ -22,7 +22,7 @@ def test_similarity_plans(spark, sf001):
 
 
 def test_graph_query_plans(spark, sf001):
-    v, e = graph._graph(spark, sf001)
+    v, e = graph._graph(spark, sf001, None, similar=True, cited=True)
     for df in (G.similar_in_topic(v, e, "x"), G.similar_by_keyword(v, e, "Object Detection"),
                G.recent_similar_paths(v, e, "Object Detection"), G.recommend_papers(v, e, "Object Detection")):
         _assert_clean(_plan(df))
