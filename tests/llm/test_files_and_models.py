@@ -47,7 +47,7 @@ def test_token_files_hold_all_ids_in_order(docs, doc_rows, no_docs):
     known = [r.doc_id for r in rows if r.doc_id is not None]
     assert known == sorted(known)
     path = max(files.collect(), key=lambda r: r.n_ids).path
-    whole, _ = tokens.read_token_file(path)
+    whole, _, _ = tokens.read_token_file(path)
     assert np.array_equal(tokens.read_ids(path, 1000, 1500), whole[1000:2500])
     assert tokens.read_tokens(tokens.write_tokens(no_docs, TOKENIZER, end_id=2)).count() == 0
 
