@@ -27,52 +27,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from papergraph.llm.textblocks import store_blocks, unpack
 from papergraph.llm.wordcodes import mix, word_codes
 from papergraph.operators.common import materialize
 from papergraph.session import ship_package
 
-#: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pack(columns: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        task, held, size, turn = TaskContext.get().partitionId(), [], 0, 0
-
-        def block() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as out:
-                out.write_table(table)
-            packed = zstandard.ZstdCompressor(level=3).compress(sink.getvalue().to_pybytes())
-            return pa.RecordBatch.from_arrays([pa.array([(task << 32) + turn], pa.int64()),
-                                               pa.array([packed], pa.binary())], ["block", "texts"])
-
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256).select(columns)
-                held.append(batch)
-                size += batch.get_total_buffer_size() if batch.num_rows == whole.num_rows else batch.nbytes
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    held, size, turn = [], 0, turn + 1
-        if held:
-            yield block()
-    return run
-
-
-def _unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(packed)).read_all().combine_chunks()
-
-
 def pack_sorted(keys: np.ndarray) -> bytes:
     """Sorted 64-bit keys as gaps, all first bytes before all second bytes, which compresses well."""
     gaps = np.diff(keys, prepend=np.uint64(0))
@@ -118,7 +84,7 @@ def _ask(order: int, owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch["block"].to_pylist(), batch["texts"].to_pylist()):
-                grams = BlockGrams(_unpack(packed), order)
+                grams = BlockGrams(unpack(packed), order)
                 for k in range(order):
                     cuts = grams.cuts(k, owners).tolist()
                     spans = [(o, a, b) for o, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -205,7 +171,7 @@ def _score(order: int, owners: int, stats: tuple[int, int, int], pull: float):
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        texts = _unpack(blocks["texts"][0].as_py())
+        texts = unpack(blocks["texts"][0].as_py())
         grams = BlockGrams(texts, order)
         cuts = [grams.cuts(k, owners) for k in range(order)]
         for owner, spots, totals in zip(*(answers[c].to_pylist() for c in ("owner", "spots", "totals"))):
@@ -233,7 +199,7 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                         F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    blocks = materialize(texts.mapInArrow(_pack(["doc_id", "text", "learn"]), "block long, texts binary"))
+    blocks = store_blocks(texts)
     owners = max(1, blocks.count())
     asked = blocks.mapInArrow(
         _ask(order, owners), "owner long, block long, keys binary, counts binary")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import (decontaminate, langid, mixing, neardup, ngrams, quality, tokens, toxicity, warc,
+from papergraph.llm import (alignment, decontaminate, langid, mixing, neardup, ngrams, quality, tokens, toxicity, warc,
                             weaklabels)
 from papergraph.sources.tables import read_table
 
@@ -76,3 +76,14 @@ def document_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """How probable each document is under a language model of six sevenths of them."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     return ngrams.score_texts(read_table(spark, tables, "documents"), learn_from=part != 2)
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    definitions = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            definitions.append(f.read())
+    texts, _ = alignment.align_tokens(read_table(spark, tables, "documents"), *definitions)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return texts.withColumn("groups_sha256", digest).drop("groups")

@@ -19,8 +19,8 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _EXACT = np.random.default_rng(_SEED).integers(1, 1 << 63, 256, dtype=np.uint64)
 _TABLE = _EXACT.copy()
 _TABLE[65:91] = _TABLE[97:123]
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 _CHUNK = 1 << 16
 
@@ -65,7 +65,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word in bytes that end with a space."""
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0)))
     return edges[0::2], edges[1::2]
 
