@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import (alignment, decontaminate, langid, mixing, neardup, ngrams, quality, tokens, toxicity, warc,
+from papergraph.llm import (alignment, decontaminate, langid, mixing, neardup, ngrams, quality, search, tokens,
+                            toxicity, warc,
                             weaklabels)
 from papergraph.sources.tables import read_table
 
@@ -87,3 +88,8 @@ def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
     texts, _ = alignment.align_tokens(read_table(spark, tables, "documents"), *definitions)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return texts.withColumn("groups_sha256", digest).drop("groups")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(search.build_index(read_table(spark, tables, "documents")), read_table(spark, tables, "benchmark"))

@@ -63,9 +63,9 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in bytes that end with a space."""
-    inside = ~SPACE[data]
+def word_spans(data: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in bytes that end with a space; ``gaps`` tells the bytes between words."""
+    inside = ~gaps[data]
     edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0)))
     return edges[0::2], edges[1::2]
 
@@ -88,7 +88,8 @@ def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bo
     return mix(codes)
 
 
-def word_codes(column: pa.Array | pa.ChunkedArray, rows: int = 256) -> tuple[np.ndarray, np.ndarray]:
+def word_codes(column: pa.Array | pa.ChunkedArray, rows: int = 256,
+               gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words of all texts, and where each text's words start in them.
 
     ``rows`` texts are taken at a time, as the steps need many times the texts' bytes.
@@ -96,7 +97,7 @@ def word_codes(column: pa.Array | pa.ChunkedArray, rows: int = 256) -> tuple[np.
     codes, starts, count = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
     for at in range(0, len(column), rows):
         data, offsets = text_bytes(column.slice(at, rows))
-        firsts, ends = word_spans(data)
+        firsts, ends = word_spans(data, gaps)
         codes.append(span_codes(data, firsts, ends))
         starts.append(np.searchsorted(firsts, offsets[1:]) + count)
         count += len(firsts)
