@@ -12,9 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papergraph.llm import (alignment, decontaminate, langid, mixing, neardup, ngrams, quality, search, tokens,
-                            toxicity, warc,
-                            weaklabels)
+from papergraph.llm import (alignment, decontaminate, langid, mixing, neardup, ngrams, quality, search, setjoin,
+                            tokens, toxicity, warc, weaklabels)
 from papergraph.sources.tables import read_table
 
 
@@ -93,3 +92,8 @@ def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.search(search.build_index(read_table(spark, tables, "documents")), read_table(spark, tables, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of each document by links of 90 % shared three-word shingles."""
+    return setjoin.join_similar(read_table(spark, tables, "documents"))
