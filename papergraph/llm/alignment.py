@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papergraph.llm.files import spread
 from papergraph.llm.remembered import Remembered
-from papergraph.llm.textblocks import store_blocks, unpack
+from papergraph.llm.textblocks import join_blocks, read_block, store_blocks
 from papergraph.llm.wordcodes import SPACE, span_codes, text_bytes
 from papergraph.operators.common import materialize
 from papergraph.session import ship_package
@@ -233,8 +234,8 @@ class Definitions:
 ROWS = 256
 
 
-def _slices(packed: bytes) -> Iterator[pa.RecordBatch]:
-    table = unpack(packed)
+def _slices(path: str) -> Iterator[pa.RecordBatch]:
+    table = read_block(path)
     for at in range(0, len(table), ROWS):
         yield table.slice(at, ROWS).combine_chunks().to_batches()[0]
 
@@ -243,8 +244,8 @@ def _links(definitions: Definitions):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = definitions.aligner()
         for batch in batches:
-            for block, packed in zip(batch["block"].to_pylist(), batch["texts"].to_pylist()):
-                pairs, times = np.unique(np.concatenate([align(part["text"]).pairs() for part in _slices(packed)]),
+            for block, path in zip(batch["block"].to_pylist(), batch["path"].to_pylist()):
+                pairs, times = np.unique(np.concatenate([align(part["text"]).pairs() for part in _slices(path)]),
                                          return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(times)],
                                                  ["block", "pair", "times"])
@@ -258,7 +259,7 @@ def _results(definitions: Definitions):
         align, out = definitions.aligner(), []
         counts = counts.sort_by("pair")
         known, count, best = (counts[c].to_numpy() for c in ("pair", "links", "best"))
-        for part in _slices(blocks["texts"][0].as_py()):
+        for part in _slices(blocks["path"][0].as_py()):
             found = align(part["text"])
             rows = np.searchsorted(known, found.pairs())
             totals = [np.concatenate([[0], np.cumsum(x[rows], dtype=np.int64)])[found.last_group] for x in (best, count)]
@@ -283,7 +284,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: bytes, piece_tokenizer: bytes,
     kind = docs.schema[id_column].dataType.simpleString()
     definitions = Definitions(spark, byte_tokenizer, piece_tokenizer)
     blocks = store_blocks(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")))
-    found = materialize(blocks.mapInArrow(_links(definitions), "block long, pair long, times long"))
+    found = materialize(spread(blocks).mapInArrow(_links(definitions), "block long, pair long, times long"))
     links = materialize(found.groupBy("pair").agg(F.sum("times").alias("links"))
                         .withColumn("b", F.shiftright("pair", 32).cast("int")))
     most = links.groupBy("b").agg(F.max("links").alias("most"))
@@ -291,7 +292,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: bytes, piece_tokenizer: bytes,
         "pair", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("a"), "b", "links",
         (F.col("links") == F.col("most")).alias("best")))
     counts = found.select("block", "pair").join(links.select("pair", "links", "best"), "pair")
-    texts = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        _results(definitions), f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+    texts = join_blocks(
+        blocks, counts, _results(definitions), f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                         "groups string")
     return texts.withColumnRenamed("doc_id", id_column), links.drop("pair")

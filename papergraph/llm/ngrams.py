@@ -11,10 +11,12 @@ share one class, whose weight is the number of words seen once plus one, spread
 evenly over as many words: each is as probable as a word seen once.
 
 The whole automaton fits no machine, so each block of texts gets just the part
-it can walk through.  The texts are packed into blocks of bounded size.  A block
-sends its distinct n-grams, with their counts in its training texts, to the
-owners of the n-grams' hash ranges; they add them up and answer where the sum
-differs from what the block knows by itself.  With the sums the block builds its
+it can walk through.  The texts are packed into blocks of bounded size.  Most
+sequences occur in one block only, which then knows their counts by itself.  To
+find the others, blocks first compare short prints of all their sequences.  A block
+then sends its words and the sequences with a common print, with their counts in its
+training texts, to the owners of the n-grams' hash ranges; they add them up and
+answer where the sum differs from what the block knows by itself.  With the sums the block builds its
 automaton and reads all its texts from left to right, each carrying its state.
 
 Null and empty texts hold the end token only.  Without training texts, every
@@ -30,7 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from papergraph.llm.textblocks import store_blocks, unpack
+from papergraph.llm.files import spread
+from papergraph.llm.textblocks import BLOCK_BYTES, join_blocks, read_block, store_blocks
 from papergraph.llm.wordcodes import mix, word_codes
 from papergraph.operators.common import materialize
 from papergraph.session import ship_package
@@ -50,23 +53,42 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes).view("<u8").reshape(-1), dtype=np.uint64)
 
 
-class BlockGrams:
-    """The n-grams of a block of texts: for each order, the distinct ones and which stands where."""
+class Grams:
+    """The codes of a block's tokens, and of the n-grams that end at each of them."""
 
-    def __init__(self, texts: pa.Table, order: int):
+    def __init__(self, texts: pa.Table):
         words, starts = word_codes(texts["text"])
         self.lengths = np.diff(starts) + 1
         self.starts = np.cumsum(self.lengths) - self.lengths
-        tokens = np.insert(words, starts[1:], _END)
-        place = (np.arange(len(tokens)) - np.repeat(self.starts, self.lengths)).astype(np.int32)
-        learn = np.repeat(texts["learn"].to_numpy(), self.lengths)
-        self.keys, self.which, self.first, self.counts = [], [], [], []
-        grams = tokens
+        self.tokens = np.insert(words, starts[1:], _END)
+        self.place = (np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)).astype(np.int32)
+
+    def orders(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order: where its n-grams end, and their codes."""
+        grams = self.tokens
         for k in range(order):
             if k:
-                grams = np.concatenate([grams[:1], mix(grams[:-1] * _STEP + tokens[1:])])
-            at = np.flatnonzero(place >= k).astype(np.int32)
-            keys, first, which = np.unique(grams[at], return_index=True, return_inverse=True)
+                grams = np.concatenate([grams[:1], mix(grams[:-1] * _STEP + self.tokens[1:])])
+            at = np.flatnonzero(self.place >= k).astype(np.int32)
+            yield at, grams[at]
+
+
+def cuts(keys: np.ndarray, owners: int) -> np.ndarray:
+    """Where each owner's keys start among sorted keys."""
+    mine = ((keys >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
+    return np.searchsorted(mine, np.arange(owners + 1, dtype=np.uint64))
+
+
+class BlockGrams:
+    """The n-grams of a block of texts: for each order, the distinct ones and which stands where."""
+
+    def __init__(self, texts: pa.Table, order: int):
+        found = Grams(texts)
+        self.lengths, self.starts, tokens = found.lengths, found.starts, found.tokens
+        learn = np.repeat(texts["learn"].to_numpy(), self.lengths)
+        self.keys, self.which, self.first, self.counts = [], [], [], []
+        for at, grams in found.orders(order):
+            keys, first, which = np.unique(grams, return_index=True, return_inverse=True)
             self.keys.append(keys)
             self.first.append(at[first])
             spots = np.full(len(tokens), -1, np.int32)
@@ -74,25 +96,61 @@ class BlockGrams:
             self.which.append(spots)
             self.counts.append(np.bincount(which[learn[at]], minlength=len(keys)))
 
-    def cuts(self, k: int, owners: int) -> np.ndarray:
-        """Where each owner's keys start among the sorted keys of an order."""
-        mine = ((self.keys[k] >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
-        return np.searchsorted(mine, np.arange(owners + 1, dtype=np.uint64))
-
 
-def _ask(order: int, owners: int):
+def _show(order: int, owners: int, bits: int):
+    """Each block's sequences as prints: the first ``bits`` bits of their codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed in zip(batch["block"].to_pylist(), batch["texts"].to_pylist()):
-                grams = BlockGrams(unpack(packed), order)
-                for k in range(order):
-                    cuts = grams.cuts(k, owners).tolist()
-                    spans = [(o, a, b) for o, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            for block, path in zip(batch["block"].to_pylist(), batch["path"].to_pylist()):
+                for k, (_, grams) in enumerate(Grams(read_block(path)).orders(order)):
+                    if not k:
+                        continue  # words are few: they are sent in full
+                    prints = np.unique(grams >> np.uint64(64 - bits))
+                    ends = cuts(prints << np.uint64(64 - bits), owners).tolist()
+                    spans = [(o, a, b) for o, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([k * owners + o for o, _, _ in spans], pa.int64()),
-                        pa.array([block] * len(spans), pa.int64()),
-                        pa.array([pack_sorted(grams.keys[k][a:b]) for _, a, b in spans], pa.binary()),
-                        pa.array([grams.counts[k][a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary())],
+                        pa.array([k * owners + o for o, _, _ in spans], pa.int64()), pa.array([block] * len(spans), pa.int64()),
+                        pa.array([pack_sorted(prints[a:b]) for _, a, b in spans], pa.binary())], ["owner", "block", "prints"])
+    return run
+
+
+def _common(table: pa.Table) -> pa.Table:
+    """Tell each block which of its prints (in order, a bit each) other blocks have as well."""
+    prints = [unpack_sorted(p) for p in table["prints"].to_pylist()]
+    _, which, blocks = np.unique(np.concatenate(prints), return_inverse=True, return_counts=True)
+    common = np.split(blocks[which] > 1, np.cumsum([len(p) for p in prints])[:-1])
+    return pa.table({"block": table["block"], "owner": table["owner"],
+                     "common": pa.array([np.packbits(c).tobytes() for c in common], pa.binary())})
+
+
+class Asked:
+    """Which n-grams of a block are added up with other blocks: all words, and sequences with a common print."""
+
+    def __init__(self, grams: BlockGrams, common: pa.Table, owners: int, bits: int):
+        self.spots = [np.arange(len(grams.keys[0]))]
+        told = dict(zip(common["owner"].to_pylist(), common["common"].to_pylist()))
+        for k, keys in enumerate(grams.keys[1:], 1):
+            prints = keys >> np.uint64(64 - bits)
+            new = np.diff(prints, prepend=~prints[:1]) != 0
+            firsts = np.flatnonzero(new)
+            ends = cuts(prints[firsts] << np.uint64(64 - bits), owners).tolist()
+            flags = [np.unpackbits(np.frombuffer(told[k * owners + o], np.uint8), count=b - a)
+                     for o, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            shared = np.concatenate([np.zeros(0, np.uint8), *flags]).astype(bool)
+            self.spots.append(np.flatnonzero(shared[np.cumsum(new) - 1]))
+        self.cuts = [cuts(keys[spots], owners) for keys, spots in zip(grams.keys, self.spots)]
+
+
+def _ask(order: int, owners: int, bits: int):
+    def run(blocks: pa.Table, common: pa.Table) -> pa.Table:
+        grams, block = BlockGrams(read_block(blocks["path"][0].as_py()), order), blocks["block"][0].as_py()
+        asked, rows = Asked(grams, common, owners, bits), []
+        for k, (spots, ends) in enumerate(zip(asked.spots, asked.cuts)):
+            keys, counts = grams.keys[k][spots], grams.counts[k][spots].astype("<u4")
+            rows += [(k * owners + o, block, pack_sorted(keys[a:b]), counts[a:b].tobytes())
+                     for o, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if b > a]
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                         ["owner", "block", "keys", "counts"])
     return run
 
@@ -166,17 +224,19 @@ class Automaton:
         return out
 
 
-def _score(order: int, owners: int, stats: tuple[int, int, int], pull: float):
+def _score(order: int, owners: int, bits: int, stats: tuple[int, int, int], pull: float):
     tokens, distinct, once = stats
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        texts = unpack(blocks["texts"][0].as_py())
+        texts = read_block(blocks["path"][0].as_py())
         grams = BlockGrams(texts, order)
-        cuts = [grams.cuts(k, owners) for k in range(order)]
+        told = pa.compute.is_valid(answers["common"])
+        asked, answers = Asked(grams, answers.filter(told), owners, bits), answers.filter(pa.compute.invert(told))
         for owner, spots, totals in zip(*(answers[c].to_pylist() for c in ("owner", "spots", "totals"))):
             k, part = divmod(owner, owners)
-            grams.counts[k][cuts[k][part] + np.frombuffer(spots, "<u4")] = np.frombuffer(totals, "<i8")
+            at = asked.spots[k][asked.cuts[k][part] + np.frombuffer(spots, "<u4")]
+            grams.counts[k][at] = np.frombuffer(totals, "<i8")
         counts = grams.counts[0][grams.which[0]]
         base = np.log10((counts + 1) / (tokens + distinct + 1))
         return pa.table([
@@ -187,8 +247,8 @@ def _score(order: int, owners: int, stats: tuple[int, int, int], pull: float):
     return run
 
 
-def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float = 100.0,
-                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float = 100.0, id_column: str = "doc_id",
+                text_column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log10 probability of every text under the n-gram model of the rows where ``learn_from`` holds.
 
     Tokens are the lower-cased words of a text and an end.  Returns the id,
@@ -199,17 +259,21 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                         F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    blocks = store_blocks(texts)
-    owners = max(1, blocks.count())
-    asked = blocks.mapInArrow(
-        _ask(order, owners), "owner long, block long, keys binary, counts binary")
+    blocks = store_blocks(texts, block_bytes)
+    count = blocks.count()
+    owners = max(1, (count + 1) // 2)
+    bits = min(64, 28 + count.bit_length())  # about a hundred times as many prints as there are sequences
+    common = materialize(spread(blocks).mapInArrow(_show(order, owners, bits), "owner long, block long, prints binary")
+                         .groupBy("owner").applyInArrow(_common, "block long, owner long, common binary"))
+    asked = join_blocks(blocks, common, _ask(order, owners, bits), "owner long, block long, keys binary, counts binary")
     answers = materialize(asked.groupBy("owner").applyInArrow(
         _answer, "block long, owner long, spots binary, totals binary"))
     stats = np.zeros(3, dtype=np.int64)
     words = answers.where((F.col("block") == -1) & (F.col("owner") < owners)).select("totals")
     for row in words.toLocalIterator():  # three numbers per hash range
         stats += np.frombuffer(row["totals"], "<i8")
-    score = _score(order, owners, tuple(stats.tolist()), pull)
-    return blocks.groupBy("block").cogroup(answers.where("block != -1").groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-               "score double").withColumnRenamed("doc_id", id_column)
+    score = _score(order, owners, bits, tuple(stats.tolist()), pull)
+    told = answers.where("block != -1").unionByName(common, allowMissingColumns=True)
+    scored = join_blocks(blocks, told, score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "
+                                              "train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("doc_id", id_column)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papergraph.llm.textblocks import store_blocks, unpack
+from papergraph.llm.textblocks import read_block, store_blocks
 from papergraph.llm.wordcodes import word_codes
 from papergraph.operators.common import materialize
 from papergraph.session import ship_package
@@ -196,7 +196,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, query_id: str = "i
     schema = f"item_id {kinds[0]}, doc_id {kinds[1]}, score long"
     found = spark.createDataFrame([], schema)
     for part in parts.toLocalIterator():  # bounded blocks of queries, each against the whole index
-        asked = Queries(unpack(part["texts"]))
+        asked = Queries(read_block(part["path"]))
         totals = dict(index.select("sizes", "terms", "counts").mapInArrow(_totals(asked.terms), "term long, n long")
                       .groupBy("term").agg(F.sum("n")).collect())
         docs, words = totals.get(-2, 0), totals.get(-1, 0)

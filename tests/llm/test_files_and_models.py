@@ -88,8 +88,7 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(table.limit(0))).count() == 0
 
 
-def test_language_model_matches_brute_force(docs, doc_rows, no_docs, monkeypatch):
-    monkeypatch.setattr(ngrams, "BLOCK_BYTES", 20_000)
+def test_language_model_matches_brute_force(docs, doc_rows, no_docs):
     pull, learn = 7.0, F.col("doc_id") % 3 != 0
 
     def tokenized(text):
@@ -113,7 +112,7 @@ def test_language_model_matches_brute_force(docs, doc_rows, no_docs, monkeypatch
             expected.append((row[0] or 0, len(t), sum(counts[(w,)] > 0 for w in t),
                              round(sum(math.log10((counts[(w,)] + 1) / (total + len(words) + 1)) for w in t), 4),
                              round(sum(math.log10(chance(tuple(t[max(0, i - order + 1):i]), w)) for i, w in enumerate(t)), 4)))
-        found = ngrams.score_texts(docs, learn, order, pull).collect()
+        found = ngrams.score_texts(docs, learn, order, pull, block_bytes=20_000).collect()
         rows = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
         assert np.allclose(np.array(rows), np.array(sorted(expected)), atol=1e-3)
     assert ngrams.score_texts(no_docs, learn).count() == 0
