@@ -16,7 +16,7 @@ sequences occur in one block only, which then knows their counts by itself.  To
 find the others, blocks first compare short prints of all their sequences.  A block
 then sends its words and the sequences with a common print, with their counts in its
 training texts, to the owners of the n-grams' hash ranges; they add them up and
-answer where the sum differs from what the block knows by itself.  With the sums the block builds its
+answer with the sums.  With the sums the block builds its
 automaton and reads all its texts from left to right, each carrying its state.
 
 Null and empty texts hold the end token only.  Without training texts, every
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from papergraph.llm.files import spread
 from papergraph.llm.textblocks import BLOCK_BYTES, join_blocks, read_block, store_blocks
-from papergraph.llm.wordcodes import mix, word_codes
+from papergraph.llm.wordcodes import distinct, mix, word_codes
 from papergraph.operators.common import materialize
 from papergraph.session import ship_package
 
@@ -42,15 +42,22 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers as all their first bytes, then all second bytes and so on, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+
+
 def pack_sorted(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as gaps, all first bytes before all second bytes, which compresses well."""
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    return gaps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted numbers as their gaps."""
+    return pack_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(planes).view("<u8").reshape(-1), dtype=np.uint64)
+    return np.cumsum(unpack_numbers(data), dtype=np.uint64)
 
 
 class Grams:
@@ -88,7 +95,7 @@ class BlockGrams:
         learn = np.repeat(texts["learn"].to_numpy(), self.lengths)
         self.keys, self.which, self.first, self.counts = [], [], [], []
         for at, grams in found.orders(order):
-            keys, first, which = np.unique(grams, return_index=True, return_inverse=True)
+            keys, first, which = distinct(grams)
             self.keys.append(keys)
             self.first.append(at[first])
             spots = np.full(len(tokens), -1, np.int32)
@@ -105,7 +112,8 @@ def _show(order: int, owners: int, bits: int):
                 for k, (_, grams) in enumerate(Grams(read_block(path)).orders(order)):
                     if not k:
                         continue  # words are few: they are sent in full
-                    prints = np.unique(grams >> np.uint64(64 - bits))
+                    prints = np.sort(grams >> np.uint64(64 - bits))
+                    prints = prints[np.diff(prints, prepend=~prints[:1]) != 0]
                     ends = cuts(prints << np.uint64(64 - bits), owners).tolist()
                     spans = [(o, a, b) for o, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
                     yield pa.RecordBatch.from_arrays([
@@ -146,8 +154,8 @@ def _ask(order: int, owners: int, bits: int):
         grams, block = BlockGrams(read_block(blocks["path"][0].as_py()), order), blocks["block"][0].as_py()
         asked, rows = Asked(grams, common, owners, bits), []
         for k, (spots, ends) in enumerate(zip(asked.spots, asked.cuts)):
-            keys, counts = grams.keys[k][spots], grams.counts[k][spots].astype("<u4")
-            rows += [(k * owners + o, block, pack_sorted(keys[a:b]), counts[a:b].tobytes())
+            keys, counts = grams.keys[k][spots], grams.counts[k][spots]
+            rows += [(k * owners + o, block, pack_sorted(keys[a:b]), pack_numbers(counts[a:b]))
                      for o, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if b > a]
         columns = zip(*rows) if rows else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
@@ -156,21 +164,17 @@ def _ask(order: int, owners: int, bits: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up one owner's counts over all blocks; answer each block where the sum is not its own count."""
-    blocks, owner = table["block"].to_pylist(), table["owner"][0].as_py()
+    """Add up one owner's counts over all blocks, and tell each block the sums of its n-grams, in order."""
     keys = [unpack_sorted(k) for k in table["keys"].to_pylist()]
-    own = [np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(which, weights=np.concatenate(own), minlength=len(distinct)).astype(np.int64)
-    rows, at = [(-1, b"", np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum()], "<i8").tobytes())], 0
-    for block, counts in zip(blocks, own):
-        mine = sums[which[at:at + len(counts)]]
-        at += len(counts)
-        other = np.flatnonzero(mine != counts)
-        rows.append((block, other.astype("<u4").tobytes(), mine[other].astype("<i8").tobytes()))
-    kept, spots, totals = zip(*[r for r in rows if r[0] < 0 or r[1]])
-    return pa.table({"block": pa.array(kept, pa.int64()), "owner": pa.array([owner] * len(kept), pa.int64()),
-                     "spots": pa.array(spots, pa.binary()), "totals": pa.array(totals, pa.binary())})
+    own = np.concatenate([unpack_numbers(c) for c in table["counts"].to_pylist()])
+    _, _, which = distinct(np.concatenate(keys))
+    sums = np.bincount(which, weights=own).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys]).tolist()
+    totals = [pack_numbers(sums[which[a:b]]) for a, b in zip([0, *ends], ends)]
+    stats = np.array([sums.sum(), (sums > 0).sum(), (sums == 1).sum()])
+    return pa.table({"block": pa.array([-1, *table["block"].to_pylist()], pa.int64()),
+                     "owner": pa.array([table["owner"][0].as_py()] * (len(keys) + 1), pa.int64()),
+                     "totals": pa.array([pack_numbers(stats), *totals], pa.binary())})
 
 
 class Automaton:
@@ -233,10 +237,9 @@ def _score(order: int, owners: int, bits: int, stats: tuple[int, int, int], pull
         grams = BlockGrams(texts, order)
         told = pa.compute.is_valid(answers["common"])
         asked, answers = Asked(grams, answers.filter(told), owners, bits), answers.filter(pa.compute.invert(told))
-        for owner, spots, totals in zip(*(answers[c].to_pylist() for c in ("owner", "spots", "totals"))):
+        for owner, totals in zip(answers["owner"].to_pylist(), answers["totals"].to_pylist()):
             k, part = divmod(owner, owners)
-            at = asked.spots[k][asked.cuts[k][part] + np.frombuffer(spots, "<u4")]
-            grams.counts[k][at] = np.frombuffer(totals, "<i8")
+            grams.counts[k][asked.spots[k][asked.cuts[k][part]:asked.cuts[k][part + 1]]] = unpack_numbers(totals)
         counts = grams.counts[0][grams.which[0]]
         base = np.log10((counts + 1) / (tokens + distinct + 1))
         return pa.table([
@@ -267,11 +270,11 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = 3, pull: float
                          .groupBy("owner").applyInArrow(_common, "block long, owner long, common binary"))
     asked = join_blocks(blocks, common, _ask(order, owners, bits), "owner long, block long, keys binary, counts binary")
     answers = materialize(asked.groupBy("owner").applyInArrow(
-        _answer, "block long, owner long, spots binary, totals binary"))
+        _answer, "block long, owner long, totals binary"))
     stats = np.zeros(3, dtype=np.int64)
     words = answers.where((F.col("block") == -1) & (F.col("owner") < owners)).select("totals")
     for row in words.toLocalIterator():  # three numbers per hash range
-        stats += np.frombuffer(row["totals"], "<i8")
+        stats += unpack_numbers(row["totals"]).astype(np.int64)
     score = _score(order, owners, bits, tuple(stats.tolist()), pull)
     told = answers.where("block != -1").unionByName(common, allowMissingColumns=True)
     scored = join_blocks(blocks, told, score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "

@@ -102,3 +102,23 @@ def word_codes(column: pa.Array | pa.ChunkedArray, rows: int = 256,
         starts.append(np.searchsorted(firsts, offsets[1:]) + count)
         count += len(firsts)
     return np.concatenate(codes), np.concatenate(starts)
+
+
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes in order, a place of each, and which one stands at every place.
+
+    Sorting the upper bits with the places below them is several times faster than
+    sorting places by codes; that is left for codes that differ in lower bits only.
+    """
+    low = np.uint64(len(codes).bit_length())
+    order = (codes >> low << low) | np.arange(len(codes), dtype=np.uint64)
+    order.sort()
+    order = (order & np.uint64((1 << int(low)) - 1)).astype(np.int64)
+    ranked = codes[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        order = np.argsort(codes)
+        ranked = codes[order]
+    new = np.concatenate([np.ones(min(1, len(codes)), bool), ranked[1:] != ranked[:-1]])
+    which = np.empty(len(codes), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ranked[new], order[new], which
