@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from papergraph.session import run_dir
+from papergraph.sources import storage
 
 # A side is broadcast only when it has at most this many rows; above it the
 # join shuffles both sides (with adaptive skew handling).
@@ -16,7 +20,30 @@ BROADCAST_MAX_ROWS = 2_000_000
 LITERAL_MAX_ITEMS = 10_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
+#: For each open ``intermediate_tables`` block, the tables stored in it.
+_INTERMEDIATE: list[list[str]] = []
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` stores within the block when it ends.
+
+    What the block leaves behind must be stored with ``keep=True``.
+    """
+    _INTERMEDIATE.append([])
+    try:
+        yield
+    finally:
+        for path in _INTERMEDIATE.pop():
+            storage.delete(spark, path)
+
+
+def broadcast_within(stored: DataFrame, most_bytes: int = 64 << 20) -> DataFrame:
+    """Broadcast a stored table of numbers if it takes at most ``most_bytes``; else leave the join to the optimizer."""
+    return F.broadcast(stored) if stored.count() * 8 * (len(stored.columns) + 1) <= most_bytes else stored
+
+
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     Used where a result feeds several later steps: the plan below it is cut,
@@ -24,6 +51,8 @@ def materialize(df: DataFrame) -> DataFrame:
     size of the stored table, and a lost executor only costs a re-read.
     """
     path = run_dir(df.sparkSession, "stage")
+    if _INTERMEDIATE and not keep:
+        _INTERMEDIATE[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -57,3 +57,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
         return False
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.getFileStatus(hpath).isFile())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
