@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from papergraph.llm.exprs import ascii_lower, split_words
-from papergraph.operators.common import materialize
+from papergraph.operators.common import intermediate_tables, materialize
 
 #: Everything that separates benchmark words: ASCII characters other than letters and digits.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -117,7 +117,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: i
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       **options) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    marked = contamination(docs, items, id_column=id_column, text_column=text_column, **options)
-    bad = marked.where("contaminated").select(F.col(id_column).alias("__id"), F.col("text_key").alias("__key")).distinct()
-    return docs.join(materialize(bad), docs[id_column].eqNullSafe(F.col("__id"))
+    with intermediate_tables(docs.sparkSession):
+        marked = contamination(docs, items, id_column=id_column, text_column=text_column, **options)
+        bad = marked.where("contaminated").select(F.col(id_column).alias("__id"), F.col("text_key").alias("__key"))
+        bad = materialize(bad.distinct(), keep=True)
+    return docs.join(bad, docs[id_column].eqNullSafe(F.col("__id"))
                      & (F.xxhash64(docs[text_column]) == F.col("__key")), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papergraph.llm.exprs import split_words
-from papergraph.operators.common import materialize
+from papergraph.operators.common import broadcast_within, intermediate_tables, materialize
 
 
 def cycled_weights(sources: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -134,12 +134,14 @@ def apply_mix(docs: DataFrame, seed: int = 17, id_column: str = "doc_id", text_c
     """The documents as the mix takes them: each row repeated as often as it is taken, to the nearest whole.
 
     Only the documents at the ends of a shard's quota are taken in part; the
-    columns stay as they are.
+    columns stay as they are.  Texts without words add nothing to the mix and are left out.
     """
-    mix = mix_sources(docs, seed=seed, id_column=id_column, text_column=text_column, **options)
-    copies = (mix.where("size > 0").groupBy(F.col("text_key").alias("__key"))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__copies")).where("__copies > 0"))
+    with intermediate_tables(docs.sparkSession):
+        mix = mix_sources(docs, seed=seed, id_column=id_column, text_column=text_column, **options)
+        copies = (mix.where("size > 0").groupBy(F.col("text_key").alias("__key"))
+                  .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("__copies")).where("__copies > 0"))
+        copies = materialize(copies, keep=True)
     key = F.xxhash64(F.lit(seed), docs[id_column], docs[text_column])
-    taken = docs.join(materialize(copies), key == F.col("__key")).withColumn(
+    taken = docs.join(broadcast_within(copies), key == F.col("__key")).withColumn(
         "__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return taken.select(*[docs[c] for c in docs.columns])

@@ -33,7 +33,7 @@ from pyspark.sql.window import Window
 from papergraph.llm.components import connected_components
 from papergraph.llm.shingles import jaccard_at_least, minhashes, shingle_sets
 from papergraph.llm.wordcodes import mix
-from papergraph.operators.common import materialize
+from papergraph.operators.common import broadcast_within, intermediate_tables, materialize
 from papergraph.session import ship_package
 
 BANDS, ROWS = 32, 5
@@ -235,16 +235,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents without the near-copies of a kept one, with their columns unchanged.
 
     Of each group the row with the smallest id stays; rows without an id come last.
-    Each row counts by itself, so ids may be repeated or null.
+    Ids may be repeated or null, as documents are told apart by id and text.
     """
-    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
-    groups = near_duplicates(rows, id_column="__row", **options).select("__row", F.col("component_id").alias("__group"))
-    placed = materialize(groups.join(rows.select("__row", F.col(id_column).alias("__id")), "__row"))
-    first = F.min(F.struct(F.col("__id").isNull().alias("last"), "__id", "__row"))["__row"]
-    kept = placed.groupBy("__group").agg(first.alias("__row"))
-    gone = materialize(placed.join(kept, "__row", "left_anti").select("__row"))
-    return rows.join(gone, "__row", "left_anti").drop("__row")
+    key = F.xxhash64(docs[id_column], docs[text_column])
+    with intermediate_tables(docs.sparkSession):
+        rows = docs.select(key.alias("key"), docs[id_column].alias("own_id"), docs[text_column].alias("text"))
+        groups = near_duplicates(rows, id_column="key", **options)
+        texts = groups.where("n_shingles > 0").groupBy("key").agg(
+            F.first("component_id").alias("group"), F.count(F.lit(1)).alias("rows"))
+        shared = texts.groupBy("group").agg(F.sum("rows").alias("members")).where("members > 1")
+        placed = materialize(texts.join(shared, "group").select("key", "group", "rows"))
+        named = rows.select("key", "own_id").join(broadcast_within(placed), "key")
+        first = F.min(F.struct(F.col("own_id").isNull().alias("last"), "own_id", "key"))["key"]
+        kept = named.groupBy("group").agg(first.alias("key"))
+        gone = materialize(placed.join(kept, "key", "left_anti").select(F.col("key").alias("__key")), keep=True)
+        again = materialize(placed.where("rows > 1").join(kept, "key", "left_semi").select(F.col("key").alias("__key")), keep=True)
+    keyed = docs.withColumn("__key", key)
+    once = keyed.join(broadcast_within(gone.unionByName(again)), "__key", "left_anti")
+    repeated = keyed.join(broadcast_within(again), "__key", "left_semi").dropDuplicates(["__key"])
+    return once.unionByName(repeated).drop("__key")

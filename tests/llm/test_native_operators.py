@@ -112,3 +112,15 @@ def test_contamination_matches_a_scan_of_all_windows(spark, docs, doc_rows, no_d
     assert clean.columns == docs.columns and clean.count() == sum(not e[5] for e in expected)
     assert decontaminate.contamination(no_docs, table).count() == 0
     assert decontaminate.contamination(docs, table.limit(0)).where("contaminated").count() == 0
+
+
+def test_applied_mix_repeats_whole_rows_as_often_as_the_mix_takes_them(docs, doc_rows, no_docs):
+    taken = {r.text_key: r for r in mixing.mix_sources(docs).collect()}
+    result = mixing.apply_mix(docs)
+    assert result.columns == docs.columns and mixing.apply_mix(no_docs).count() == 0
+    found = Counter(map(tuple, result.collect()))
+    assert set(found) <= set(map(tuple, doc_rows)) and all((r[1] or "").split() for r in found)
+    whole = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r[1])) * n for r, n in found.items())
+    asked = sum(r.taken for r in taken.values())
+    longest = max(r.size for r in taken.values())
+    assert abs(whole - asked) <= longest  # only documents at the ends of a quota are rounded
