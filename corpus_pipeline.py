@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from papergraph.llm import decontaminate, mixing, neardup, quality, tokens
-from papergraph.operators.common import materialize
+from papergraph.operators.common import intermediate_tables, materialize
 from papergraph.sources.tables import read_table
 
 
@@ -55,5 +55,6 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; returns the last stage's result."""
     docs = read_table(spark, tables, "documents")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tables))
+        with intermediate_tables(spark):
+            docs = materialize(stage(spark, docs, tables), keep=True)
     return STAGES[-1][1](spark, docs, tables)

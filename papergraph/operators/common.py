@@ -28,7 +28,8 @@ _INTERMEDIATE: list[list[str]] = []
 def intermediate_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialize`` stores within the block when it ends.
 
-    What the block leaves behind must be stored with ``keep=True``.
+    What the block leaves behind must be stored with ``keep=True``; it then belongs
+    to the block around this one, if there is one.
     """
     _INTERMEDIATE.append([])
     try:
@@ -51,8 +52,8 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     size of the stored table, and a lost executor only costs a re-read.
     """
     path = run_dir(df.sparkSession, "stage")
-    if _INTERMEDIATE and not keep:
-        _INTERMEDIATE[-1].append(path)
+    if len(_INTERMEDIATE) > keep:
+        _INTERMEDIATE[-1 - keep].append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
