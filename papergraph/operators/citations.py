@@ -134,7 +134,9 @@ def citation_influence(papers: DataFrame, directed: DataFrame, damping: float =
     stored.  If no paper's flow exceeds ``ratio`` times its last one, that holds for
     all later turns, so the flows still to come sum to less than
     ``ratio / (1 - ratio)`` times this one.  The turns end when that is at most
-    ``precision`` of every score.
+    ``precision`` of every score.  Where papers cite each other in circles, single flows
+    may rise again and again; but all flows together shrink by ``damping`` each turn,
+    which bounds what any paper can still gain and ends the turns as well.
     """
     links = materialize(directed.where("cited != citing").select("cited", "citing").distinct())
     cites = links.groupBy("citing").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
@@ -146,9 +148,10 @@ def citation_influence(papers: DataFrame, directed: DataFrame, damping: float =
         flow = F.coalesce("flow", F.lit(0.0))
         state = materialize(state.select("id", "total", F.col("flow").alias("before")).join(passed, "id", "left")
                             .select("id", (F.col("total") + flow).alias("total"), flow.alias("flow"), "before"))
-        part, ratio, total = state.agg(F.max(F.col("flow") / F.col("total")),
-                                       F.max(F.try_divide("flow", "before")), F.sum("total")).first()
-        if not part or (ratio < 1 and part * ratio / (1 - ratio) <= precision):
+        part, ratio, total, flows = state.agg(F.max(F.col("flow") / F.col("total")), F.max(F.try_divide("flow", "before")),
+                                              F.sum("total"), F.sum("flow")).first()
+        if (not part or (ratio < 1 and part * ratio / (1 - ratio) <= precision)
+                or flows * damping / (1 - damping) <= precision):  # every total is 1 at least
             break
     citers = links.groupBy(F.col("cited").alias("id")).agg(F.count(F.lit(1)).alias("citers"))
     return (papers.select("id", "title").join(state, "id").join(citers, "id", "left")

@@ -50,29 +50,35 @@ def citation_harvest_job(spark: SparkSession, tables_dir: str, out_dir: str | No
                          batch_size: int = 1000) -> DataFrame:
     """Per-batch citation links of corpus papers, resumable.
 
-    Links go to ``links/batch=K`` as Source,Target CSV.  ``answers`` keeps a
-    fingerprint of the papers and answers that each batch was built from, written
-    after the links, so a rerun builds just the batches that are unfinished or have
-    new answers.  The papers still lacking an ok or error answer are written to
+    Links go to ``links/batch=K`` as Source,Target CSV.  ``contents`` keeps a
+    fingerprint of each batch's links, written after them, so a rerun writes just the
+    batches that are unfinished or whose links changed, be it by new answers or by
+    papers that entered or left the corpus.  A batch that lost all its links holds
+    one empty line.  The papers still lacking an ok or error answer are written to
     ``worklist``.  Returns the stored links with their batch.
     """
     out_dir = out_dir or run_dir(spark, "citation_harvest")
     ids = corpus(spark, tables_dir).select("id")
     responses = _responses(spark, tables_dir)
     batches = C.batch_numbers(ids, batch_size)
-    answers = materialize(
-        batches.join(responses.select(F.col("paper_id").alias("id"), "fetch_id"), "id", "left").groupBy("batch")
-        .agg(F.sum(F.xxhash64("id", "fetch_id").cast("decimal(38,0)")).alias("answers")))
-    due = answers
-    if storage.exists(spark, f"{out_dir}/answers"):
-        due = answers.join(spark.read.parquet(f"{out_dir}/answers"), ["batch", "answers"], "left_anti")
-    due = materialize(due.select("batch"))
-    if not due.isEmpty():
-        links = C.harvest_links(responses, ids).join(
-            batches.join(due, "batch").withColumnRenamed("id", "Source"), "Source")
-        (links.select("Source", "Target", "batch").repartition("batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").option("header", True).csv(f"{out_dir}/links"))
-        answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    links = materialize(C.harvest_links(responses, ids).join(batches.withColumnRenamed("id", "Source"), "Source")
+                        .select("Source", "Target", F.col("batch").cast("int")))
+    content = F.sum(F.xxhash64("Source", "Target").cast("decimal(38,0)")).alias("content")
+    contents = materialize(links.groupBy("batch").agg(content))
+    due, emptied = contents, None
+    if storage.exists(spark, f"{out_dir}/contents"):
+        old = spark.read.parquet(f"{out_dir}/contents")
+        due = contents.join(old, ["batch", "content"], "left_anti")
+        emptied = materialize(old.join(contents, "batch", "left_anti").select("batch"))
+    changed = links.join(due.select("batch"), "batch").select("Source", "Target", "batch")
+    if emptied is not None:
+        none = F.lit(None).cast("string")
+        changed = changed.unionByName(emptied.select(none.alias("Source"), none.alias("Target"), "batch"))
+    changed = materialize(changed)
+    if not changed.isEmpty():
+        (changed.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").option("header", True).csv(f"{out_dir}/links"))
+        contents.write.mode("overwrite").parquet(f"{out_dir}/contents")
     C.worklist(ids, responses, batch_size).write.mode("overwrite").parquet(f"{out_dir}/worklist")
     return read_links(spark, f"{out_dir}/links")
 
@@ -82,7 +88,7 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         return spark.createDataFrame([], "Source string, Target string, batch int")
     return (spark.read.schema("Source string, Target string, batch int").option("header", True)
-            .option("basePath", path).csv(path))
+            .option("basePath", path).csv(path).where("Source IS NOT NULL"))
 
 
 def citation_network_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

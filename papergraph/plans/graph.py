@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from papergraph.operators import graph as G
 from papergraph.operators import records as REC
 from papergraph.operators import stats
-from papergraph.operators.common import materialize, ordered_index
+from papergraph.operators.common import materialize
+from papergraph.operators.papers import select_corpus
 from papergraph.plans.citations import citation_edges
 from papergraph.plans.corpus import corpus
-from papergraph.plans.similarity import similar_edges
+from papergraph.plans.feeds import current_records_after_feed
+from papergraph.plans.graph_store import load_graph, read_graph, refresh_graph
+from papergraph.plans.similarity import similar_edges, similar_pairs_refresh
 from papergraph.plans.topics import dominant_topics
 from papergraph.session import run_dir
 from papergraph.sources import files, storage
@@ -63,7 +66,7 @@ def _graph(spark: SparkSession, tables_dir: str, store: str | None, similar: boo
     citation edges only if the query follows them.
     """
     if store is not None:
-        return (spark.read.parquet(f"{store}/vertices"), spark.read.parquet(f"{store}/edges"))
+        return read_graph(spark, store)
     papers = corpus(spark, tables_dir)
     none = spark.createDataFrame([], "Source string, Target string")
     records = materialize(REC.paper_records(
@@ -130,53 +133,27 @@ def recommend_papers_open(spark: SparkSession, tables_dir: str, text: str = SEED
                               authors_of="similar", require_citation=False)
 
 
-def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size: int = 1000,
-               batches: list[int] | None = None) -> DataFrame:
-    """Load records into the graph store in batches; idempotent and resumable.
-
-    Records are numbered by id into batches of ``batch_size``.  ``commits`` keeps a
-    fingerprint of the records of each loaded batch, written after its deltas, so a
-    rerun turns just those batches into vertices and edges that are unfinished or hold
-    new or changed records; a rewritten batch replaces only its own folder.  The
-    stored graph is the union of the committed deltas: a vertex keeps the title
-    and date it is given (only a paper's own record carries them), so any load
-    order ends in the same graph.  The compacted tables are written partitioned
-    by label and by type.  ``batches`` restricts the batches loaded by this call.
-    """
-    numbered = materialize(ordered_index(records, [F.col("id")], "__pos").withColumn(
-        "batch", (F.col("__pos") / batch_size).cast("int")).drop("__pos"))
-    content = F.sum(F.xxhash64(*[F.col(c) for c in numbered.columns]).cast("decimal(38,0)"))
-    due = numbered.groupBy("batch").agg(content.alias("content"))
-    if batches is not None:
-        due = due.where(F.col("batch").isin(batches))
-    if storage.exists(spark, f"{store}/commits"):
-        due = due.join(spark.read.parquet(f"{store}/commits"), ["batch", "content"], "left_anti")
-    due = materialize(due.select("content", "batch"))
-
-    def store_batches(df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(f"{store}/{name}"))
-
-    if not due.isEmpty():
-        part = numbered.join(due.select("batch"), "batch")
-        store_batches(G.graph_vertices(part, by="batch"), "deltas/vertices")
-        store_batches(G.graph_edges(part, by="batch"), "deltas/edges")
-        store_batches(due, "commits")
-    if not storage.exists(spark, f"{store}/commits"):
-        return spark.createDataFrame([], G.VERTEX_SCHEMA)
-    committed = spark.read.parquet(f"{store}/commits").select("batch")
-    vdelta = spark.read.parquet(f"{store}/deltas/vertices").join(committed, "batch", "left_semi")
-    edelta = spark.read.parquet(f"{store}/deltas/edges").join(committed, "batch", "left_semi")
-    vertices = vdelta.groupBy("label", "key").agg(F.max("title").alias("title"), F.max("date").alias("date"))
-    edges = edelta.select("type", "src", "dst").distinct()
-    vertices.write.mode("overwrite").partitionBy("label").parquet(f"{store}/vertices")
-    edges.write.mode("overwrite").partitionBy("type").parquet(f"{store}/edges")
-    return spark.read.parquet(f"{store}/vertices").select("label", "key", "title", "date")
-
-
 def graph_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    batch_size: int = 1000) -> DataFrame:
     """Assemble the records and load them into a graph store; returns its vertices."""
     out_dir = out_dir or run_dir(spark, "graph_store")
     records = paper_records_job(spark, tables_dir, f"{out_dir}/records")
     return load_graph(spark, records, f"{out_dir}/graph", batch_size)
+
+
+def graph_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the stored graph up to date with the feed; returns its vertices with their number of edges.
+
+    Starts from the graph that ``graph_load_job`` stored in ``out_dir``, or loads it.  Each
+    run takes in the feed lines that arrived since, keeps the lists of similar papers
+    current and then replaces the records that changed or left the corpus.
+    """
+    out_dir = out_dir or run_dir(spark, "graph_store")
+    store, lists = f"{out_dir}/graph", f"{out_dir}/similar"
+    if not storage.exists(spark, f"{store}/_graphs"):
+        graph_load_job(spark, tables_dir, out_dir)
+    similar = materialize(similar_pairs_refresh(spark, tables_dir, lists))
+    papers = materialize(select_corpus(current_records_after_feed(spark, tables_dir, f"{lists}/feed")))
+    records = REC.paper_records(papers, dominant_topics(spark, tables_dir), citation_edges(spark, tables_dir, papers), similar)
+    refresh_graph(spark, records, store)
+    return G.vertex_degrees(*read_graph(spark, store))

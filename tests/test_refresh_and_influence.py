@@ -84,3 +84,11 @@ def test_author_recommendations_sum_over_their_papers(spark):
                      ("Bob", 1): ("b", "B", 0.9, 1), ("Bob", 2): ("c", "C", 0.5, 1),
                      ("Cy", 1): ("a", "A", 0.5, 1), ("Cy", 2): ("b", "B", 0.25, 1),
                      ("Dee", 1): ("b", "B", 0.75, 1)}
+
+
+def test_influence_ends_where_single_flows_rise_again_and_again(spark):
+    papers = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C")], "id string, title string")
+    links = spark.createDataFrame([("b", "a"), ("c", "a"), ("a", "b"), ("a", "c")], "cited string, citing string")
+    found = {r.id: r.score for r in C.citation_influence(papers, links).collect()}
+    a = (1 + 0.85 * 2) / (3 * (1 + 0.85))  # a = 0.05 + 0.85 (b + c), b = c = 0.05 + 0.85 a / 2
+    assert abs(found["a"] - a) < 1e-4 and abs(found["b"] - (1 - a) / 2) < 1e-4

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from papergraph.operators import graph as G
+from papergraph.operators import records
+from papergraph.operators.papers import select_corpus
 from papergraph.plans import citations, graph
+from papergraph.plans.feeds import current_records_after_feed
+from papergraph.plans.similarity import similar_edges
+from papergraph.plans.topics import dominant_topics
 from papergraph.sources.tables import TABLES, read_table
 
 
@@ -36,3 +42,22 @@ def test_graph_takes_in_records_that_sort_first(spark, sf0001, scratch):
     again = graph.load_graph(spark, records, f"{scratch}/store", batch_size=3)
     fresh = graph.load_graph(spark, records, f"{scratch}/fresh", batch_size=3)
     assert _rows(again) == _rows(fresh)
+
+
+def test_harvest_follows_papers_that_enter_and_leave(spark, sf0001, scratch):
+    papers = read_table(spark, sf0001, "paper_meta")
+    part = _tables(spark, sf0001, f"{scratch}/part", paper_meta=papers.where(F.crc32(F.col("id").cast("binary")) % 2 == 0))
+    fresh = {t: _rows(citations.citation_harvest_job(spark, t, f"{scratch}/fresh{i}", batch_size=20))
+             for i, t in enumerate((part, sf0001))}
+    assert fresh[part] != fresh[sf0001]
+    for tables in (part, sf0001, part, sf0001):
+        assert _rows(citations.citation_harvest_job(spark, tables, f"{scratch}/store", batch_size=20)) == fresh[tables]
+
+
+def test_graph_refresh_equals_a_graph_built_anew(spark, sf0001, scratch):
+    found = graph.graph_refresh_job(spark, sf0001, scratch)
+    papers = select_corpus(current_records_after_feed(spark, sf0001)).cache()
+    built = records.paper_records(papers, dominant_topics(spark, sf0001), citations.citation_edges(spark, sf0001, papers),
+                                  similar_edges(spark, sf0001, papers=papers)).cache()
+    assert _rows(found) == _rows(G.vertex_degrees(G.graph_vertices(built), G.graph_edges(built)))
+    assert _rows(found) == _rows(graph.graph_refresh_job(spark, sf0001, scratch))
