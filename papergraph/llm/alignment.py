@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,14 +152,14 @@ class Aligner:
         return found
 
     def __call__(self, texts: pa.Array) -> Aligned:
-        filled = pa.compute.fill_null(pa.compute.greater(pa.compute.binary_length(texts), 0), False).to_numpy(zero_copy_only=False)
+        filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False).to_numpy(zero_copy_only=False)
         some = texts.filter(pa.array(filled))
         data, offsets = text_bytes(some)
         data = np.concatenate([np.array([32], np.uint8), data[:-1]]) if len(data) else data  # a space before each text
         gaps = SPACE[data]
         cut = np.zeros(len(data), bool)
         cut[1:] = gaps[1:] & ~gaps[:-1]
-        whole = pa.compute.match_substring_regex(some, _ODD_SPACE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(some, _ODD_SPACE).to_numpy(zero_copy_only=False)
         for i in np.flatnonzero(whole).tolist():
             cut[offsets[i]:offsets[i + 1]] = False
         cut[offsets[:-1]] = True

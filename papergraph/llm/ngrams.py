@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,8 +236,8 @@ def _score(order: int, owners: int, bits: int, stats: tuple[int, int, int], pull
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
         texts = read_block(blocks["path"][0].as_py())
         grams = BlockGrams(texts, order)
-        told = pa.compute.is_valid(answers["common"])
-        asked, answers = Asked(grams, answers.filter(told), owners, bits), answers.filter(pa.compute.invert(told))
+        told = pc.is_valid(answers["common"])
+        asked, answers = Asked(grams, answers.filter(told), owners, bits), answers.filter(pc.invert(told))
         for owner, totals in zip(answers["owner"].to_pylist(), answers["totals"].to_pylist()):
             k, part = divmod(owner, owners)
             grams.counts[k][asked.spots[k][asked.cuts[k][part]:asked.cuts[k][part + 1]]] = unpack_numbers(totals)

@@ -24,6 +24,7 @@ from math import floor, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,7 +179,7 @@ def _search(queries, docs: int, words: int, k: int):
                 row = {c: batch[c][place].as_py() for c in ("sizes", "terms", "counts", "docs", "tf")}
                 ids = batch["ids"][place].values
                 strata, order = Strata(row, asked.terms, docs, words), np.empty(len(ids), np.int64)
-                order[pa.compute.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+                order[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
                 best = [strata.best(*own, k, order) for own in asked.own]
                 item = np.repeat(np.arange(len(best)), [len(found) for found, _ in best])
                 found, scores = (np.concatenate([b[i] for b in best]) for i in (0, 1))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEED = 20_240_607
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -52,7 +53,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
-    joined = pa.compute.binary_join_element_wise(column, pa.scalar(b"", pa.large_binary()),
+    joined = pc.binary_join_element_wise(column, pa.scalar(b"", pa.large_binary()),
                                                  pa.scalar(b" ", pa.large_binary()))
     if isinstance(joined, pa.ChunkedArray):
         joined = joined.combine_chunks()
