@@ -74,8 +74,8 @@ def _accent_table() -> tuple[str, str]:
 
     Built by rule: every character whose canonical decomposition, with the
     combining marks (category Mn) dropped, is one other character maps to it;
-    combining marks themselves are deleted.  Characters whose decomposition
-    is several letters (Hangul syllables) are left as they are.
+    combining marks themselves are deleted.  Hangul syllables, which become
+    several letters, are left to ``_split_syllables``.
     """
     mapped_src, mapped_dst, deleted = [], [], []
     for cp in range(0x80, 0x10000):
@@ -100,9 +100,28 @@ def _accent_table() -> tuple[str, str]:
 ACCENT_SOURCE, ACCENT_TARGET = _accent_table()
 
 
+# The letters that Hangul syllables consist of: 19 leading consonants, 21 vowels, and none or one of 27 final consonants.
+LEADS, VOWELS, FINALS = ("".join(map(chr, range(first, first + n))) for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
+
+
+def _split_syllables(c: Column) -> Column:
+    """Text with each Hangul syllable replaced by its letters; syllables are numbered by lead, vowel and final."""
+    def letters(ch):
+        at = F.ascii(ch) - ord("가")
+        final = at % (len(FINALS) + 1)
+        vowel = F.floor(at / (len(FINALS) + 1)).cast("int")
+        parts = F.concat(F.substring(F.lit(LEADS), F.floor(vowel / len(VOWELS)).cast("int") + 1, F.lit(1)),
+                         F.substring(F.lit(VOWELS), vowel % len(VOWELS) + 1, F.lit(1)),
+                         F.when(final > 0, F.substring(F.lit(FINALS), final, F.lit(1))).otherwise(""))
+        return F.when(ch.rlike("[가-힣]"), parts).otherwise(ch)
+
+    return F.array_join(F.transform(F.split(c, ""), letters), "")
+
+
 def remove_accents(c: Column) -> Column:
     """Canonical decomposition with combining marks dropped (café -> cafe)."""
-    return F.translate(c, ACCENT_SOURCE, ACCENT_TARGET)
+    plain = F.translate(c, ACCENT_SOURCE, ACCENT_TARGET)
+    return F.when(c.rlike("[가-힣]"), _split_syllables(plain)).otherwise(plain)
 
 
 def letter_runs(c: Column) -> Column:

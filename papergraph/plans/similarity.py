@@ -107,9 +107,12 @@ def lexical_similarity_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def parquet_to_csv(spark: SparkSession, src: str, dst: str, schema: str) -> DataFrame:
-    """Rewrite Parquet parts as headed CSV parts (one per input part); read back typed."""
-    parts = spark.read.parquet(src)
-    files.write_csv(parts, dst)
+    """Rewrite Parquet parts as headed CSV parts (one per input part with rows); read back typed."""
+    whole = spark.newSession()  # with settings of its own, by which a task reads one file, neither packed nor split
+    whole.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        whole.conf.set(f"spark.sql.files.{setting}", 1 << 40)
+    files.write_csv(whole.read.parquet(src), dst)
     return files.read_csv(spark, dst, schema)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import unicodedata
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from papergraph.operators import citations as C
 from papergraph.operators import papers as P
 from papergraph.operators import similarity as S
 from papergraph.operators import stats, textprep, topics
+from papergraph.plans.similarity import parquet_to_csv
 
 
 def _one_col(spark, values, name="v", kind="string"):
@@ -250,3 +252,18 @@ def test_lemmatize_keeps_unknown_and_drops_function_words(spark):
                                  "id string, lemmas array<string>")
     got = textprep.lemmatize(docs, "lemmas", lexicon).first()["lemmas"]
     assert got == ["running", "model", "deep_net"]
+
+
+def test_accents_are_removed_as_by_canonical_decomposition(spark):
+    texts = ["한국어 각 가 힣 café", "ø ß Å é", "", None, "x각y 𝒳 が"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(text.remove_accents(F.col("t"))).collect()
+    assert [r[0] for r in found] == [
+        t and "".join(c for c in unicodedata.normalize("NFD", t) if unicodedata.category(c) != "Mn") for t in texts]
+
+
+def test_each_parquet_part_becomes_one_csv_part(spark, scratch):
+    rows = spark.range(240).selectExpr("concat('1901.', id, '0') as i", "id / 7 as dot")
+    rows.repartition(24).write.parquet(f"{scratch}/parts")
+    found = parquet_to_csv(spark, f"{scratch}/parts", f"{scratch}/csv", "i string, dot double")
+    assert len(found.inputFiles()) == len(spark.read.parquet(f"{scratch}/parts").inputFiles()) == 24
+    assert sorted(found.collect()) == sorted(rows.collect())
