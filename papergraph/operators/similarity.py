@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import HashingTF
 
 from papergraph.functions import text
-from papergraph.operators import blocks
+from papergraph.operators import blocks, vectorgroups
 from papergraph.operators.common import materialize, small_list
 from papergraph.operators.textprep import remove_listed
 
@@ -174,67 +174,18 @@ def valid_vectors(vectors: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     return per_paper.filter(ok).select(F.col("paper_id").alias("id"), F.col("lo").alias("embedding"))
 
 
-def _unit_rows(side: pd.DataFrame):
-    mat = np.vstack(side["embedding"].to_numpy()).astype(np.float64)
-    norms = np.sqrt((mat * mat).sum(axis=1))
-    return mat / norms[:, None], side["id"].to_numpy(dtype=object)
-
-
 ROW_CHUNK = 1024
 
 
-def _local_top_k(k: int, row_chunk: int = ROW_CHUNK):
-    """Per block pair: each item's k best partners from the other side.
-
-    Products are taken ROW_CHUNK rows at a time, so a task holds at most
-    ROW_CHUNK x block_size scores whatever the block size.
-    """
-    def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        side_a, side_b, same = blocks.split_sides(pdf)
-        out = []
-        if len(side_a) and len(side_b):
-            ua, ida = _unit_rows(side_a)
-            ub, idb = _unit_rows(side_b)
-            out += _chunked_top(ua, ida, ub, idb, k, same, row_chunk)
-            if not same:
-                out += _chunked_top(ub, idb, ua, ida, k, False, row_chunk)
-        if not out:
-            return _no_neighbours()
-        return pd.concat(out, ignore_index=True)
-    return best
-
-
 def _no_neighbours() -> pd.DataFrame:
     # Arrow turns an empty column of objects, but not one of numbers, into strings.
     return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []}, dtype=object)
 
 
-def _chunked_top(rows_m, row_ids, cols_m, col_ids, k: int, same: bool, row_chunk: int) -> list:
-    parts = []
-    for start in range(0, len(rows_m), row_chunk):
-        sims = rows_m[start:start + row_chunk] @ cols_m.T
-        parts.append(_top_rows(sims, row_ids[start:start + row_chunk], col_ids, k,
-                               self_offset=start if same else None))
-    return parts
-
-
-def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool = False,
-              self_offset: int | None = None) -> pd.DataFrame:
-    """Rank each row's partners by (rounded cosine desc, id asc) and keep k.
-
-    With ``self_offset`` row r is the same item as column self_offset + r and
-    is not its own partner.
-    """
-    rows, cols = sims.shape
+def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int) -> pd.DataFrame:
+    """Rank each row's partners by (rounded cosine desc, id asc) and keep k; -inf marks no partner."""
     rounded = np.round(sims, 6)
-    if exclude_self:
-        self_offset = 0
-    if self_offset is not None:
-        r = np.arange(rows)
-        rounded[r, self_offset + r] = -np.inf
-    take = min(k, cols - (1 if self_offset is not None else 0))
-    if take <= 0:
-        return _no_neighbours()
+    take = min(k, sims.shape[1])
     # Order columns by id once, so a stable sort on the score breaks ties by id.
     col_order = np.argsort(ids_col.astype(str), kind="stable")
     r_sorted = rounded[:, col_order]
@@ -255,49 +206,94 @@ def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int, exclude_self: bool = F
     })
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 4096,
-                       with_score: bool = False, row_chunk: int = ROW_CHUNK) -> DataFrame:
+def _search_groups(rows: DataFrame, base: DataFrame, k: int, block_size: int, row_chunk: int) -> DataFrame:
+    """Each row's k best partners scoring ``floor`` or more, within the groups that its ``targets`` name.
+
+    A group's members and the rows that ask for it are both cut into pieces, so
+    that a task holds a bounded number of either, however large a group is.
+    """
+    asked = rows.select(F.explode("targets").alias("group")).groupBy("group").agg(F.count("*").alias("asked"))
+    sizes = base.groupBy("group").agg(F.count("*").alias("held")).join(asked, "group")
+    pieces = F.broadcast(materialize(sizes.select(  # one row for each group, of which there are at most MAX_GROUPS
+        "group", F.ceil(F.col("held") / block_size).cast("int").alias("n_b"),
+        F.ceil(F.col("asked") / (4 * block_size)).cast("int").alias("n_q"))))
+
+    def piece(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = ["id", "embedding", "floor", "group"]
+    asking = (rows.select("id", "embedding", "floor", F.explode("targets").alias("group")).join(pieces, "group")
+              .select(*columns, F.lit(0).alias("__side"), piece("n_q").alias("__qb"), every("n_b").alias("__bb")))
+    held = (base.select("id", "embedding", F.lit(0.0).alias("floor"), "group").join(pieces, "group")
+            .select(*columns, F.lit(1).alias("__side"), every("n_q").alias("__qb"), piece("n_b").alias("__bb")))
+    return asking.unionByName(held).groupBy("group", "__qb", "__bb").applyInPandas(
+        _cross_block_top_k(k, row_chunk), "paper string, neighbour string, cosine double, score double")
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 4096, with_score: bool = False,
+                       row_chunk: int = ROW_CHUNK, near: int = 3, exact: bool = True) -> DataFrame:
     """Each paper's k nearest other papers: (paper, neighbour, cosine, rank).
 
     Ranked by cosine rounded to 6 places (``score``), descending, ties to the
-    smaller id.
-    Each block pair keeps only its local top k per paper; the final top k per
-    paper is a window with a group limit, which Spark also applies before the
-    shuffle.
+    smaller id.  Vectors are grouped by direction.  Each paper first meets the
+    ``near`` groups nearest to it; its k-th score there is a floor for all
+    others, and it goes on only to groups that can hold a partner that good.
+    With ``exact=False`` it stops after the first groups, which finds most of the
+    nearest papers in time that grows with the number of papers alone.
     """
-    n_items = vectors.count()
-    n_blocks = blocks.block_count(n_items, block_size)
-    paired = blocks.to_block_pairs(vectors.select("id", "embedding"), "id", n_blocks)
-    cands = paired.groupBy("__lo", "__hi").applyInPandas(
-        _local_top_k(k, row_chunk), "paper string, neighbour string, cosine double, score double")
-    ranked = _final_top_k(cands, k)
+    rows, centres = vectorgroups.group_vectors(vectors, block_size, near)
+    found = _search_groups(rows.withColumn("floor", F.lit(-2.0)), rows, k, block_size, row_chunk)
+    if exact and len(centres) > near:
+        found = materialize(_final_top_k(found, k))
+        further = materialize(vectorgroups.groups_in_reach(with_floor(rows, found, k), centres, group_radii(rows)))
+        more = _search_groups(further, rows, k, block_size, row_chunk)
+        found = found.drop("rank").unionByName(more)
+    ranked = _final_top_k(found, k)
     return ranked if with_score else ranked.drop("score")
 
 
+def group_radii(rows: DataFrame) -> dict[int, float]:
+    """The widest angle between a member and the centre, for each group."""
+    return {r[0]: r[1] for r in rows.groupBy("group").agg(F.max("angle")).collect()}
+
+
+def with_floor(rows: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add each row's k-th best score so far as ``floor``; below k partners, any score will do."""
+    kth = found.where(F.col("rank") == k).select(F.col("paper").alias("id"), F.col("score").alias("floor"))
+    return rows.join(kth, "id", "left").fillna(-2.0, ["floor"])
+
+
 def _final_top_k(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("paper").orderBy(F.col("score").desc(), F.col("neighbour"))
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("paper", "neighbour", "cosine", "score", F.col("rank").cast("int"))
 
 
-def _cross_block_top_k(k: int):
-    """Per (query block, base block): each query row's k best base rows (not itself)."""
+def _cross_block_top_k(k: int, row_chunk: int = ROW_CHUNK):
+    """Per piece of queries and of base rows: each query row's k best base rows (not itself) from its floor on.
+
+    Products are taken ``row_chunk`` rows at a time, which bounds the scores a task holds.
+    """
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["__side"] == 0]
         b = pdf[pdf["__side"] == 1]
         if len(q) == 0 or len(b) == 0:
             return _no_neighbours()
-        uq, idq = _unit_rows(q)
-        ub, idb = _unit_rows(b)
+        base, base_ids = vectorgroups.unit_rows(b["embedding"]), b["id"].to_numpy(dtype=object)
+        place = pd.Index(base_ids)
         parts = []
-        col_ids = idb.astype(str)
-        for start in range(0, len(uq), ROW_CHUNK):
-            sims = uq[start:start + ROW_CHUNK] @ ub.T
-            same = idq[start:start + ROW_CHUNK].astype(str)[:, None] == col_ids[None, :]
-            sims = np.where(same, -np.inf, sims)
-            part = _top_rows(sims, idq[start:start + ROW_CHUNK], idb, k)
-            parts.append(part[np.isfinite(part["cosine"].to_numpy())])
-        return pd.concat(parts, ignore_index=True)
+        for start in range(0, len(q), row_chunk):
+            part = q.iloc[start:start + row_chunk]
+            sims = vectorgroups.unit_rows(part["embedding"]) @ base.T
+            own = place.get_indexer(part["id"])
+            sims[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
+            sims[np.round(sims, 6) < part["floor"].to_numpy()[:, None]] = -np.inf
+            parts.append(_top_rows(sims, part["id"].to_numpy(dtype=object), base_ids, k))
+        found = pd.concat(parts, ignore_index=True)
+        return found if len(found) else _no_neighbours()
     return best
 
 
@@ -311,9 +307,10 @@ def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 4
     nb = blocks.block_count(base.count(), block_size)
     blocks_q = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
     blocks_b = F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
-    qs = queries.select("id", "embedding", F.lit(0).alias("__side"),
+    floor = F.lit(-2.0).alias("floor")
+    qs = queries.select("id", "embedding", floor, F.lit(0).alias("__side"),
                         blocks.block_of(F.col("id"), nq).alias("__qb"), blocks_q.alias("__bb"))
-    bs = base.select("id", "embedding", F.lit(1).alias("__side"),
+    bs = base.select("id", "embedding", floor, F.lit(1).alias("__side"),
                      blocks_b.alias("__qb"), blocks.block_of(F.col("id"), nb).alias("__bb"))
     blocks.ship_package(queries.sparkSession)
     cands = qs.unionByName(bs).groupBy("__qb", "__bb").applyInPandas(

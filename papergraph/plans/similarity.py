@@ -58,14 +58,16 @@ def semantic_similarity_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return stored
 
 
-def approx_nearest_papers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Ten nearest papers per corpus paper, (paper_id, neighbour, cosine, rank).
+def approx_nearest_papers(spark: SparkSession, tables_dir: str, k: int = 10, group_size: int = 1024,
+                          near: int = 8) -> DataFrame:
+    """About the ten nearest papers of each corpus paper: (paper_id, neighbour, cosine, rank).
 
-    Scored exactly by blocked matrix products, which bounds memory per task and
-    lists every true neighbour.
+    Each paper is compared with the members of the ``near`` groups of vectors
+    nearest to it, not with the whole corpus.  Ranked by cosine, ties to the smaller id.
     """
-    nn = S.nearest_neighbours(corpus_vectors(spark, tables_dir), k)
-    return nn.select(F.col("paper").alias("paper_id"), "neighbour", "cosine", "rank")
+    found = S.nearest_neighbours(corpus_vectors(spark, tables_dir), k, group_size, near=near, exact=False)
+    order = Window.partitionBy("paper").orderBy(F.col("cosine").desc(), "neighbour")
+    return found.select(F.col("paper").alias("paper_id"), "neighbour", "cosine", F.row_number().over(order).alias("rank"))
 
 
 def lexical_tokens(spark: SparkSession, tables_dir: str, papers: DataFrame | None = None) -> DataFrame:
