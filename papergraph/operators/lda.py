@@ -1,4 +1,4 @@
-"""Topic models fitted with MLlib LDA on prepared bag-of-words corpora.
+"""Topic models fitted online, in mini-batches, with MLlib LDA on prepared bag-of-words corpora.
 
 Documents are term-count vectors over the corpus vocabulary (built in the
 JVM by a CountVectorizer model over the ordered vocabulary).  Fitted models
@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, LocalLDAModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papergraph.operators.common import bounded_broadcast, materialize
-from papergraph.session import ensure_checkpoint_dir
 
 MAX_VOCABULARY = 2_000_000
 
@@ -44,34 +43,20 @@ def non_empty(vectors: DataFrame) -> DataFrame:
 
 
 def fit_online(vectors: DataFrame, k: int, passes: int = 10, seed: int = 100,
-               batch_docs: int | None = 100, max_iter: int | None = None) -> LocalLDAModel:
+               batch_docs: int = 100) -> LocalLDAModel:
     """Online variational LDA with a learned document prior.
 
     Each iteration samples about ``batch_docs`` documents; ``passes`` sweeps
-    over the corpus set the iteration count.  ``batch_docs=None`` uses the
-    whole corpus in every iteration.
+    over the corpus set the iteration count.
     """
     n_docs = vectors.count()
-    rate = 1.0 if not batch_docs or n_docs <= batch_docs else batch_docs / n_docs
-    iters = max_iter or max(1, math.ceil(passes / rate))
+    rate = 1.0 if n_docs <= batch_docs else batch_docs / n_docs
+    iters = max(1, math.ceil(passes / rate))
     lda = LDA(k=k, maxIter=iters, seed=seed, optimizer="online", subsamplingRate=rate,
               optimizeDocConcentration=True, featuresCol="features")
     return lda.fit(vectors)
 
 
-def fit_em(vectors: DataFrame, k: int, max_iter: int = 20, seed: int = 100,
-           checkpoint_interval: int = 10) -> DistributedLDAModel:
-    """Expectation-maximisation LDA: every iteration sees the whole corpus.
-
-    Long fits checkpoint their state graph every ``checkpoint_interval``
-    iterations into the session's checkpoint folder.
-    """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features",
-              checkpointInterval=checkpoint_interval)
-    return lda.fit(vectors)
-
-
 def topic_term_table(model, terms: list[str], vocab: DataFrame) -> DataFrame:
     """(topic, term, weight): each topic's probability for every vocabulary term."""
     described = model.describeTopics(maxTermsPerTopic=len(terms))
@@ -87,11 +72,10 @@ def document_topics(model, vectors: DataFrame) -> DataFrame:
     Inference runs once per distinct document vector and joins back, so
     identical documents get identical shares.
     """
-    local = model.toLocal() if isinstance(model, DistributedLDAModel) else model
     docs = non_empty(vectors)
     keyed = docs.withColumn("__key", F.to_json(F.struct(vector_to_array("features").alias("v"))))
     distinct = keyed.dropDuplicates(["__key"]).select("__key", "features")
-    inferred = local.transform(distinct).select("__key", vector_to_array("topicDistribution").alias("d"))
+    inferred = model.transform(distinct).select("__key", vector_to_array("topicDistribution").alias("d"))
     inferred = materialize(inferred)
     shares = keyed.select("id", "__key").join(inferred, "__key")
     out = shares.select("id", F.posexplode("d").alias("topic", "share"))
@@ -109,8 +93,8 @@ def save_model(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str, distributed: bool):
-    return DistributedLDAModel.load(path) if distributed else LocalLDAModel.load(path)
+def load_model(path: str) -> LocalLDAModel:
+    return LocalLDAModel.load(path)
 
 
 def log_perplexity(model, vectors: DataFrame) -> float:

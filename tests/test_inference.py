@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from papergraph.operators import embedding, lda
+from papergraph.operators import embedding, topicfit
 from papergraph.plans import models
 
 
@@ -23,12 +23,12 @@ def test_equal_texts_embed_equally(spark):
 
 def test_new_paper_topics_use_stored_model(spark, sf001, scratch):
     model_dir = f"{scratch}/final"
-    models.topic_extraction_job(spark, sf001, k=6, max_iter=10, out_dir=model_dir).count()
-    before = lda.load_model(f"{model_dir}/model", True).topicsMatrix().toArray()
+    models.topic_extraction_job(spark, sf001, k=6, turns=10, out_dir=model_dir).count()
+    before = sorted(topicfit.load_topics(spark, model_dir).rows.collect())
     shares = models.infer_topics_new_papers(spark, sf001, model_dir=model_dir)
     rows = shares.collect()
-    after = lda.load_model(f"{model_dir}/model", True).topicsMatrix().toArray()
-    assert np.array_equal(before, after)
+    after = sorted(topicfit.load_topics(spark, model_dir).rows.collect())
+    assert before == after
     sums = shares.groupBy("id").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-6 for r in sums)
     assert all(0 <= r["topic"] < 6 and r["share"] > 0 for r in rows)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from papergraph.operators import lda
+from papergraph.operators import lda, topicfit
 
 VOCABS = [[f"{p}{i}" for i in range(20)] for p in ("alpha", "beta", "gamma")]
 
@@ -28,8 +31,8 @@ def _planted(spark, shuffled: bool = False):
     return docs, terms, vocab
 
 
-def _groups_recovered(model, vectors):
-    dom = lda.dominant_from_shares(lda.document_topics(model, vectors))
+def _groups_recovered(shares):
+    dom = lda.dominant_from_shares(shares)
     per_group = (dom.withColumn("g", F.substring("id", 1, 2)).groupBy("g", "Dominant_Topic").count()
                  .collect())
     best = {}
@@ -40,26 +43,86 @@ def _groups_recovered(model, vectors):
     return len(set(topics_of.values())) == 3 and all(c >= 90 for _, c in best.values())
 
 
+def _counts(docs, vocab):
+    return docs.select("id", F.explode("lemmas").alias("term")).groupBy("id", "term").agg(
+        F.count("*").alias("n")).join(vocab, "term")
+
+
 def test_batch_fit_recovers_planted_topics_and_reloads(spark, scratch):
-    docs, terms, vocab = _planted(spark)
-    vectors = lda.count_vectors(docs, terms)
-    model = lda.fit_em(vectors, 3, max_iter=30, seed=1)
-    assert _groups_recovered(model, vectors)
-    table = lda.topic_term_table(model, terms, vocab)
+    docs, _, vocab = _planted(spark)
+    bow = _counts(docs, vocab)
+    model = topicfit.fit_topics(bow, vocab, 3, f"{scratch}/m", turns=15, seed=1)
+    shares = topicfit.document_topics(model, bow)
+    assert _groups_recovered(shares)
+    assert shares.groupBy("id").agg(F.sum("share").alias("s")).where(F.abs(F.col("s") - 1) > 1e-6).count() == 0
+    table = topicfit.topic_terms(model)
     sums = [r[1] for r in table.groupBy("topic").agg(F.sum("weight")).collect()]
     assert len(sums) == 3 and all(abs(s - 1) < 1e-6 for s in sums)
-    lda.save_model(model, f"{scratch}/m")
-    again = lda.topic_term_table(lda.load_model(f"{scratch}/m", True), terms, vocab)
-    a = {(r[0], r[1]): r[2] for r in table.collect()}
-    b = {(r[0], r[1]): r[2] for r in again.collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    assert table.count() == 3 * vocab.count() and table.where("weight < 0").count() == 0
+    again = topicfit.topic_terms(topicfit.load_topics(spark, f"{scratch}/m"))
+    assert sorted(again.collect()) == sorted(table.collect())
+
+
+def test_a_stopped_fit_goes_on_from_its_last_turn(spark, scratch, monkeypatch):
+    docs, _, vocab = _planted(spark)
+    bow = _counts(docs, vocab)
+    whole = topicfit.topic_terms(topicfit.fit_topics(bow, vocab, 3, f"{scratch}/whole", turns=5)).collect()
+    turn, calls = topicfit._turn, []
+
+    def counted(*args):
+        calls.append(1)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        return turn(*args)
+
+    monkeypatch.setattr(topicfit, "_turn", counted)
+    with pytest.raises(RuntimeError):
+        topicfit.fit_topics(bow, vocab, 3, f"{scratch}/parts", turns=5)
+    with pytest.raises(ValueError):
+        topicfit.load_topics(spark, f"{scratch}/parts")
+    resumed = topicfit.topic_terms(topicfit.fit_topics(bow, vocab, 3, f"{scratch}/parts", turns=5)).collect()
+    assert len(calls) == 4 + 2  # turns 4 and 5 only
+    topicfit.fit_topics(bow, vocab, 3, f"{scratch}/parts", turns=5)
+    assert len(calls) == 4 + 2  # a finished model is loaded
+    a, b = ({(r[0], r[1]): r[2] for r in rows} for rows in (whole, resumed))
+    assert a.keys() == b.keys() and all(abs(a[x] - b[x]) < 1e-9 for x in a)
+
+
+def test_topic_estimates_equal_a_plain_computation(spark, scratch):
+    """One turn on three small documents, one of them twice, against loops over single numbers."""
+    rows = [("a", 0, 2), ("a", 1, 1), ("b", 1, 3), ("b", 2, 1), ("c", 0, 2), ("c", 1, 1)]
+    bow = spark.createDataFrame(rows, "id string, term_id int, n long")
+    weights = np.array([[3.0, 1.0], [1.0, 2.0], [0.5, 4.0]])
+    table = spark.createDataFrame([(t, w.tobytes()) for t, w in enumerate(weights)], "term_id int, weights binary")
+    _, distinct = topicfit.distinct_documents(bow)
+    assert distinct.count() == 2
+    docs, used = topicfit._in_blocks(distinct)
+    got = {r[0]: np.frombuffer(r[1]) for r in
+           topicfit._turn(docs, used, table, weights.sum(axis=0), 0.5, 0.1).collect()}
+
+    def psi(x, step=1e-5):
+        return (math.lgamma(x + step) - math.lgamma(x - step)) / (2 * step)
+
+    beta = [[math.exp(psi(weights[t][j]) - psi(weights[:, j].sum())) for j in range(2)] for t in range(3)]
+    want = np.full((3, 2), 0.1)
+    for doc in "abc":
+        counts = {t: n for d, t, n in rows if d == doc}
+        gamma = [0.5 + sum(counts.values()) / 2] * 2
+        for _ in range(200):
+            theta = [math.exp(psi(g)) for g in gamma]
+            share = {t: [theta[j] * beta[t][j] / sum(theta[i] * beta[t][i] for i in range(2)) for j in range(2)]
+                     for t in counts}
+            gamma = [0.5 + sum(n * share[t][j] for t, n in counts.items()) for j in range(2)]
+        for t, n in counts.items():
+            want[t] += n * np.array(share[t])
+    assert all(np.allclose(got[t], want[t], atol=5e-3) for t in range(3))
 
 
 def test_online_fit_recovers_planted_topics_and_perplexity(spark):
     docs, terms, vocab = _planted(spark)
     vectors = lda.count_vectors(docs, terms)
     model = lda.fit_online(vectors, 3, passes=10, seed=100, batch_docs=100)
-    assert _groups_recovered(model, vectors)
+    assert _groups_recovered(lda.document_topics(model, vectors))
     shares = lda.document_topics(model, vectors).groupBy("id").agg(F.sum("share").alias("s"))
     assert shares.filter(F.abs(F.col("s") - 1) > 1e-6).count() == 0
     planted = lda.log_perplexity(model, vectors)
@@ -83,6 +146,12 @@ def test_sweep_flags_one_best_per_corpus(spark, sf0001, scratch):
     # a restarted sweep reads the saved scores
     again = models.topic_model_selection_job(spark, sf0001, ks=(2, 4), out_dir=f"{scratch}/sweep").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    # the listing reads the same scores back from the stored models, of which each can be loaded
+    listed = models.topic_model_store_listing(spark, sf0001, f"{scratch}/sweep", ks=(2, 4)).collect()
+    assert sorted((r["corpus"], r["k"], r["coherence"]) for r in listed) == sorted(tuple(r)[:3] for r in rows)
+    for r in listed:
+        model = topicfit.load_topics(spark, f"{scratch}/sweep/{r['corpus']}/k={r['k']}")
+        assert model.k == r["k"] and topicfit.topic_terms(model).count() == r["k"] * r["terms"]
     wide = models.compare_topic_corpora(spark, sf0001, sweep=sweep).collect()
     for r in wide:
         a = [x["coherence"] for x in rows if x["corpus"] == "abstracts" and x["k"] == r["k"]][0]
@@ -95,7 +164,7 @@ def test_extraction_laws(spark, sf0001, scratch):
     from papergraph.plans import models
 
     k = 6
-    out = models.topic_extraction_job(spark, sf0001, k=k, max_iter=10, out_dir=f"{scratch}/final").collect()
+    out = models.topic_extraction_job(spark, sf0001, k=k, turns=10, out_dir=f"{scratch}/final").collect()
     assert out
     vocab = {r["term"] for r in spark.read.parquet(f"{scratch}/final/vocabulary").collect()}
     for r in out:
