@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from papergraph.functions import text
-from papergraph.operators import embedding
+from papergraph.operators import embedding, wordpieces
 from papergraph.operators import similarity as S
 from papergraph.operators.citations import edge_endpoints
 from papergraph.plans.corpus import corpus
@@ -136,6 +136,13 @@ def embed_abstracts(spark: SparkSession, tables_dir: str, dim: int = 64, factory
     return embedding.embed_documents(docs.repartition("id"), "id", "clean", factory, dim)
 
 
+def embed_abstracts_onnx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, n_tokens, embedding) of every corpus abstract by the encoder of the ``sentence_encoder`` table."""
+    encoder = read_table(spark, tables_dir, "sentence_encoder").first()  # a table of one row
+    docs = corpus(spark, tables_dir).select("id", F.col("abstract").alias("text"))
+    return wordpieces.encode_texts(docs, encoder["model"], encoder["pieces"])
+
+
 #: After so many runs the neighbour lists are written whole again, to keep reads short.
 RUNS_PER_COPY = 20
 

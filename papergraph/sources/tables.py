@@ -19,6 +19,7 @@ TABLES = (
     "lexicon",         # word forms with lemma and part of speech
     "stop_words",      # stop-word lists
     "taxonomy",        # category codes and names
+    "sentence_encoder",  # one row: an ONNX file and its word pieces
 )
 
 
