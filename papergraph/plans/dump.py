@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papergraph.functions import metadata
+from papergraph.operators.common import materialize
 from papergraph.sources import storage
 
 
@@ -20,14 +21,16 @@ def import_dump(spark: SparkSession, dump: str, out_dir: str) -> DataFrame:
     with an id and no field of a wrong type.  A line ends at a line feed only.
     """
     lines = spark.read.option("lineSep", "\n").text(dump)
-    parsed = lines.select("value", F.try_parse_json("value").alias("record"))
-    parsed = parsed.withColumn("reason", metadata.record_fault(F.col("record")))
-    (parsed.where("reason IS NULL").select(*metadata.record_fields(F.col("record")))
-     .write.mode("overwrite").parquet(f"{out_dir}/papers"))
-    (parsed.where("reason IS NOT NULL").select(F.col("value").alias("line"), "reason")
+    record = F.col("record")
+    parsed = lines.select("value", F.try_parse_json("value").alias("record")).select(
+        "value", metadata.record_fault(record).alias("reason"), *metadata.record_fields(record))
+    parsed = materialize(parsed)  # each line is parsed once; a filter on the reason would parse it again
+    usable = F.col("reason").isNull()
+    parsed.where(usable).drop("value", "reason").write.mode("overwrite").parquet(f"{out_dir}/papers")
+    (parsed.where(~usable).select(F.col("value").alias("line"), "reason")
      .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
     papers = spark.read.parquet(f"{out_dir}/papers")
-    counts = {"read": lines.count(), "imported": papers.count(),
+    counts = {"read": parsed.count(), "imported": papers.count(),
               "rejected": spark.read.parquet(f"{out_dir}/rejected").count()}
     storage.write_marker(spark, f"{out_dir}/report.json", json.dumps(counts))
     return papers

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,6 +79,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 _SHIPPED: set[int] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -89,16 +91,17 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(pkg_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="papergraph-pkg-"), "papergraph.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, names in os.walk(pkg_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(out)
-    _SHIPPED.add(id(sc))
+    with _SHIPPING:  # jobs may start from several threads
+        if id(sc) in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        root = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="papergraph-pkg-"), "papergraph.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, names in os.walk(pkg_dir):
+                for name in names:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(out)
+        _SHIPPED.add(id(sc))
