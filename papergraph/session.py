@@ -73,11 +73,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/papergraph-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable (reliable storage, never local)."""
-    shared_dir(spark)
-
-
 _SHIPPED: set[int] = set()
 _SHIPPING = threading.Lock()
 
