@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.feature import HashingTF
@@ -175,62 +178,42 @@ def valid_vectors(vectors: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
 
 
 ROW_CHUNK = 1024
-
-
-def _no_neighbours() -> pd.DataFrame:
-    # Arrow turns an empty column of objects, but not one of numbers, into strings.
-    return pd.DataFrame({"paper": [], "neighbour": [], "cosine": [], "score": []}, dtype=object)
-
-
-def _top_rows(sims: np.ndarray, ids_row, ids_col, k: int) -> pd.DataFrame:
-    """Rank each row's partners by (rounded cosine desc, id asc) and keep k; -inf marks no partner."""
-    rounded = np.round(sims, 6)
-    take = min(k, sims.shape[1])
-    # Order columns by id once, so a stable sort on the score breaks ties by id.
-    col_order = np.argsort(ids_col.astype(str), kind="stable")
-    r_sorted = rounded[:, col_order]
-    # Candidates: everything at or above the k-th best score (ties kept), then exact order.
-    kth = -np.partition(-r_sorted, take - 1, axis=1)[:, take - 1]
-    pick_r, pick_c = np.nonzero(r_sorted >= kth[:, None])
-    cand = pd.DataFrame({"r": pick_r, "c": pick_c, "s": r_sorted[pick_r, pick_c]})
-    cand = cand[np.isfinite(cand["s"].to_numpy())]
-    cand = cand.sort_values(["r", "s", "c"], ascending=[True, False, True], kind="stable")
-    cand = cand.groupby("r", sort=False).head(take)
-    orig_c = col_order[cand["c"].to_numpy()]
-    rr = cand["r"].to_numpy()
-    return pd.DataFrame({
-        "paper": ids_row[rr].astype(str),
-        "neighbour": ids_col[orig_c].astype(str),
-        "cosine": sims[rr, orig_c].astype(np.float64),
-        "score": cand["s"].to_numpy().astype(np.float64),
-    })
+#: A task holds at most about so many groups' worth of base vectors, and of queries.
+PIECE_GROUPS, QUERY_GROUPS = 64, 8
 
 
 def _search_groups(rows: DataFrame, base: DataFrame, k: int, block_size: int, row_chunk: int) -> DataFrame:
     """Each row's k best partners scoring ``floor`` or more, within the groups that its ``targets`` name.
 
-    A group's members and the rows that ask for it are both cut into pieces, so
-    that a task holds a bounded number of either, however large a group is.
+    Groups are searched many at a time, so that a row brings back its k best of a
+    whole piece of the base and not of each group.  A piece's members and the rows
+    that ask for it are both cut, so that a task holds a bounded number of either.
     """
-    asked = rows.select(F.explode("targets").alias("group")).groupBy("group").agg(F.count("*").alias("asked"))
-    sizes = base.groupBy("group").agg(F.count("*").alias("held")).join(asked, "group")
-    pieces = F.broadcast(materialize(sizes.select(  # one row for each group, of which there are at most MAX_GROUPS
-        "group", F.ceil(F.col("held") / block_size).cast("int").alias("n_b"),
-        F.ceil(F.col("asked") / (4 * block_size)).cast("int").alias("n_q"))))
-
-    def piece(count: str):
+    n_pieces = blocks.block_count(base.count(), PIECE_GROUPS * block_size)
+    tasks = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / n_pieces)
+    named = F.explode(F.array_distinct(F.transform("targets", lambda group: group % n_pieces))).alias("piece")
+    own = (F.col("group") % n_pieces).alias("piece")
+    asked = rows.select(named).groupBy("piece").agg(F.count("*").alias("asked"))
+    sizes = base.select(own).groupBy("piece").agg(F.count("*").alias("held")).join(asked, "piece")
+    pieces = F.broadcast(materialize(sizes.select(  # a row for each piece, of which there are no more than groups
+        "piece", F.ceil(F.col("held") / (PIECE_GROUPS * block_size)).cast("int").alias("n_b"),
+        F.greatest(F.ceil(F.col("asked") / (QUERY_GROUPS * block_size)),
+                   F.least(F.lit(tasks), F.ceil(F.col("asked") / row_chunk))).cast("int").alias("n_q"))))
+
+    def part(count: str):
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
 
     def every(count: str):
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    columns = ["id", "embedding", "floor", "group"]
-    asking = (rows.select("id", "embedding", "floor", F.explode("targets").alias("group")).join(pieces, "group")
-              .select(*columns, F.lit(0).alias("__side"), piece("n_q").alias("__qb"), every("n_b").alias("__bb")))
-    held = (base.select("id", "embedding", F.lit(0.0).alias("floor"), "group").join(pieces, "group")
-            .select(*columns, F.lit(1).alias("__side"), every("n_q").alias("__qb"), piece("n_b").alias("__bb")))
-    return asking.unionByName(held).groupBy("group", "__qb", "__bb").applyInPandas(
-        _cross_block_top_k(k, row_chunk), "paper string, neighbour string, cosine double, score double")
+    columns = ["id", "embedding", "group", "floor", "targets", "piece"]
+    asking = (rows.select(*columns[:-1], named).join(pieces, "piece")
+              .select(*columns, F.lit(0).alias("side"), part("n_q").alias("qb"), every("n_b").alias("bb")))
+    nothing = [F.lit(None).cast("double").alias("floor"), F.lit(None).cast("array<int>").alias("targets")]
+    held = (base.select("id", "embedding", "group", *nothing, own).join(pieces, "piece")
+            .select(*columns, F.lit(1).alias("side"), every("n_q").alias("qb"), part("n_b").alias("bb")))
+    return asking.unionByName(held).groupBy("piece", "qb", "bb").applyInArrow(
+        _best_partners(k, row_chunk), "paper string, neighbour string, cosine double, score double")
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, block_size: int = 4096, with_score: bool = False,
@@ -272,50 +255,92 @@ def _final_top_k(cands: DataFrame, k: int) -> DataFrame:
     return ranked.select("paper", "neighbour", "cosine", "score", F.col("rank").cast("int"))
 
 
-def _cross_block_top_k(k: int, row_chunk: int = ROW_CHUNK):
-    """Per piece of queries and of base rows: each query row's k best base rows (not itself) from its floor on.
+def _best_partners(k: int, row_chunk: int):
+    """Per piece: each query row's k best base rows (not itself) from its floor on, within its target groups.
 
-    Products are taken ``row_chunk`` rows at a time, which bounds the scores a task holds.
+    Products in single precision, ``row_chunk`` rows by ``SLAB`` at a time, leave out
+    what is surely below the k-th best so far; the rest is scored in double precision.
+    A candidate is one number that sorts by row, score (descending) and partner's id.
     """
-    def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["__side"] == 0]
-        b = pdf[pdf["__side"] == 1]
-        if len(q) == 0 or len(b) == 0:
-            return _no_neighbours()
-        base, base_ids = vectorgroups.unit_rows(b["embedding"]), b["id"].to_numpy(dtype=object)
-        place = pd.Index(base_ids)
-        parts = []
-        for start in range(0, len(q), row_chunk):
-            part = q.iloc[start:start + row_chunk]
-            sims = vectorgroups.unit_rows(part["embedding"]) @ base.T
-            own = place.get_indexer(part["id"])
-            sims[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
-            sims[np.round(sims, 6) < part["floor"].to_numpy()[:, None]] = -np.inf
-            parts.append(_top_rows(sims, part["id"].to_numpy(dtype=object), base_ids, k))
-        found = pd.concat(parts, ignore_index=True)
-        return found if len(found) else _no_neighbours()
+    def best(table: pa.Table) -> pa.Table:
+        import pyarrow.compute as pc
+
+        asks = pc.equal(table["side"], 0)
+        q = table.filter(asks).sort_by("group")
+        b = table.filter(pc.invert(asks)).sort_by("id")
+        q_ids, b_ids = (part["id"].combine_chunks() for part in (q, b))
+        found = []
+        if len(q) and len(b):
+            of_q, of_b = (vectorgroups.unit_matrix(part["embedding"]) for part in (q, b))
+            group = b["group"].to_numpy()
+            by_group = np.argsort(group, kind="stable")
+            groups, starts = np.unique(group[by_group], return_index=True)
+            ends = np.append(starts[1:], len(group))
+            light = of_b[by_group].astype(np.float32)
+            slack = 1e-6 + 2.4e-7 * of_b.shape[1]  # rounding to 6 places and to single precision
+            own = pc.fill_null(pc.index_in(q_ids, value_set=b_ids), -1).to_numpy()
+            floors = q["floor"].to_numpy()
+            for at in range(0, len(q), row_chunk):
+                rows = of_q[at:at + row_chunk]
+                floor, keys = floors[at:at + row_chunk].copy(), [np.zeros(0, np.int64)]
+                wanted = _wanted(q["targets"].slice(at, row_chunk), groups)
+                for g, start, end in zip(range(len(groups)), starts, ends):
+                    who = np.flatnonzero(wanted[:, g])
+                    asking = rows[who].astype(np.float32)
+                    for left in range(start, end if len(who) else start, SLAB):
+                        sims = asking @ light[left:min(left + SLAB, end)].T
+                        hits = sims >= (floor[who] - slack).astype(np.float32)[:, None]
+                        if np.count_nonzero(hits) > 2 * k * len(who) and sims.shape[1] > k + 1:
+                            # The k-th best partner here, were the row itself among them.
+                            kth = np.partition(sims, -k - 1, axis=1)[:, -k - 1]
+                            hits &= sims >= (kth - np.float32(2 * slack))[:, None]
+                        r, c = np.nonzero(hits)
+                        r, c = who[r], by_group[left + c]
+                        score = np.rint(np.einsum("ij,ij->i", rows[r], of_b[c]) * 1e6).astype(np.int64)
+                        good = (c != own[at + r]) & (score >= np.rint(floor[r] * 1e6))
+                        keys.append((r[good] << 53) | ((1_000_001 - score[good]) << 32) | c[good])
+                        if sum(map(len, keys)) > 4 * k * len(rows):
+                            keys = [_first_k(keys, k, floor)]
+                kept = _first_k(keys, k, floor)
+                found.append((at + (kept >> 53), kept & 0xFFFFFFFF, 1_000_001 - (kept >> 32 & 0x1FFFFF)))
+        r, c, score = (np.concatenate(part) for part in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        cosine = [np.einsum("ij,ij->i", of_q[r[i:i + SLAB]], of_b[c[i:i + SLAB]]) for i in range(0, len(r), SLAB)]
+        return pa.table({"paper": q_ids.take(pa.array(r)), "neighbour": b_ids.take(pa.array(c)),
+                         "cosine": np.concatenate([np.zeros(0), *cosine]), "score": score / 1e6})
     return best
 
 
-def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
-    """For each query paper, its k nearest base papers other than itself.
+SLAB = 4096
 
-    Query rows are sent to every base block and base rows to every query
-    block; each (query block, base block) pair is scored in one task.
-    """
-    nq = blocks.block_count(queries.count(), block_size)
-    nb = blocks.block_count(base.count(), block_size)
-    blocks_q = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
-    blocks_b = F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))
-    floor = F.lit(-2.0).alias("floor")
-    qs = queries.select("id", "embedding", floor, F.lit(0).alias("__side"),
-                        blocks.block_of(F.col("id"), nq).alias("__qb"), blocks_q.alias("__bb"))
-    bs = base.select("id", "embedding", floor, F.lit(1).alias("__side"),
-                     blocks_b.alias("__qb"), blocks.block_of(F.col("id"), nb).alias("__bb"))
+
+def _wanted(targets: pa.ChunkedArray, groups: np.ndarray) -> np.ndarray:
+    """Whether each row's targets name each of the (ascending) groups."""
+    lists = targets.combine_chunks()
+    named = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    place = np.minimum(np.searchsorted(groups, named), len(groups) - 1)
+    held = groups[place] == named
+    wanted = np.zeros((len(lists), len(groups)), dtype=bool)
+    wanted[row[held], place[held]] = True
+    return wanted
+
+
+def _first_k(keys: list[np.ndarray], k: int, floor: np.ndarray) -> np.ndarray:
+    """The first k candidates of each row, in order; raises ``floor`` to the k-th score where there is one."""
+    ordered = np.sort(np.concatenate(keys))
+    row = ordered >> 53
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    last = rank == k - 1
+    floor[row[last]] = (1_000_001 - (ordered[last] >> 32 & 0x1FFFFF)) / 1e6
+    return ordered[rank < k]
+
+
+def cross_top_k(queries: DataFrame, base: DataFrame, k: int, block_size: int = 4096) -> DataFrame:
+    """For each query paper, its k nearest base papers other than itself."""
     blocks.ship_package(queries.sparkSession)
-    cands = qs.unionByName(bs).groupBy("__qb", "__bb").applyInPandas(
-        _cross_block_top_k(k), "paper string, neighbour string, cosine double, score double")
-    return _final_top_k(cands, k)
+    group = F.lit(0).alias("group")
+    asking = queries.select("id", "embedding", group, F.lit(-2.0).alias("floor"), F.array(F.lit(0)).alias("targets"))
+    return _final_top_k(_search_groups(asking, base.select("id", "embedding", group), k, block_size, ROW_CHUNK), k)
 
 
 def changed_neighbours(lists: DataFrame, before: DataFrame, vectors: DataFrame, k: int,

@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,17 @@ SLACK = 1e-6
 
 
 def unit_rows(embeddings: pd.Series) -> np.ndarray:
-    matrix = np.vstack(embeddings.to_numpy()).astype(np.float64)
+    return _unit(np.vstack(embeddings.to_numpy()))
+
+
+def unit_matrix(embeddings: pa.ChunkedArray) -> np.ndarray:
+    """``unit_rows`` of an Arrow column, without an object for each row."""
+    values = embeddings.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return _unit(values.reshape(len(embeddings), -1))
+
+
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix.astype(np.float64)
     return matrix / np.sqrt((matrix * matrix).sum(axis=1))[:, None]
 
 
@@ -81,9 +92,9 @@ def group_vectors(vectors: DataFrame, group_size: int, near: int) -> tuple[DataF
                 part["targets"] = list(order.astype(np.int32))
                 yield part
 
-    schema = "id string, embedding array<double>, group int, angle double, targets array<int>"
-    doubles = stored.select("id", F.col("embedding").cast("array<double>").alias("embedding"))
-    return materialize(doubles.mapInPandas(assign, schema)), centres
+    kind = stored.schema["embedding"].dataType.simpleString()
+    schema = f"id string, embedding {kind}, group int, angle double, targets array<int>"
+    return materialize(stored.mapInPandas(assign, schema)), centres
 
 
 def groups_in_reach(rows: DataFrame, centres: np.ndarray, radii: dict[int, float]) -> DataFrame:

@@ -62,3 +62,12 @@ def test_searching_near_groups_alone_finds_nine_in_ten(spark):
 def test_few_or_no_vectors(spark):
     assert S.nearest_neighbours(spark.createDataFrame([], SCHEMA), 3).count() == 0
     assert S.nearest_neighbours(spark.createDataFrame([("a", [1.0, 0.0])], SCHEMA), 3).count() == 0
+
+
+def test_a_search_of_many_groups_brings_back_k_partners_a_paper(spark):
+    """What a search brings back does not grow with the number of groups that it looks at."""
+    _, _, df = _clusters(spark, 40, 10, spread=3.0)
+    rows, centres = vectorgroups.group_vectors(df, 20, 60)
+    assert len(centres) == 30
+    found = S._search_groups(rows.withColumn("floor", F.lit(-2.0)), rows, 5, 20, 64)
+    assert found.groupBy("paper").count().agg(F.max("count"), F.min("count")).first() == (5, 5)
