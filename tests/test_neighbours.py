@@ -71,3 +71,10 @@ def test_a_search_of_many_groups_brings_back_k_partners_a_paper(spark):
     assert len(centres) == 30
     found = S._search_groups(rows.withColumn("floor", F.lit(-2.0)), rows, 5, 20, 64)
     assert found.groupBy("paper").count().agg(F.max("count"), F.min("count")).first() == (5, 5)
+
+
+def test_search_for_some_papers_equals_their_part_of_the_whole(spark):
+    ids, rows, df = _clusters(spark, 12, 20)
+    some = df.where("id LIKE '%7'").select("id")
+    found = _found(S.nearest_neighbours(df, 7, block_size=20, near=2, only=some))
+    assert found == {row for row in _brute_force(ids, rows, 7) if row[0].endswith("7")}
