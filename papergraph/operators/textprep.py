@@ -181,22 +181,14 @@ def apply_phrases(docs: DataFrame, column: str, phrases: DataFrame) -> DataFrame
                   F.struct(F.col("__i").alias("i"), F.col("__p.t").alias("t"), flag.alias("f")))
     g = j.groupBy("id").agg(*[F.first(c).alias(c) for c in others],
                             F.array_sort(F.collect_list(item)).alias("__items"))
-    g = g.withColumn(column, F.transform("__items", lambda s: s.getField("t")))
     # the last token has no successor, so its flag is always 0
     flags = F.array_join(F.transform("__items", lambda s: s.getField("f")), "")
-    takes = F.split(F.regexp_replace(flags, "11", "10"), "")
-    toks = F.col(column)
-    n = F.size(toks)
-
-    def take(i):
-        return (i < n - 1) & (F.element_at(takes, i + 1) == "1")
-
-    merged = F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda i: (
-        F.when(take(i), F.concat(F.element_at(toks, i + 1), F.lit("_"), F.element_at(toks, i + 2)))
-        .when((i > 0) & take(i - 1), F.lit(None).cast("string"))
-        .otherwise(F.element_at(toks, i + 1))))
-    out = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.filter(merged, lambda x: x.isNotNull()))
-    return g.withColumn(column, out).select(docs.columns)
+    # Each token takes the flag of the one before it: it is appended to that one or starts a piece of its own.
+    follows = F.split(F.concat(F.lit("0"), F.regexp_replace(flags, "11", "10")), "")
+    pieces = F.zip_with(F.transform("__items", lambda s: s.getField("t")), follows,
+                        lambda t, f: F.concat(F.when(f == "1", F.lit("_")).otherwise(F.lit(_SEP)), t))
+    merged = F.slice(F.split(F.array_join(pieces, ""), _SEP), 2, 1 << 30)
+    return g.withColumn(column, merged).select(docs.columns)
 
 
 # --------------------------------------------------------------------------

@@ -89,6 +89,14 @@ def _greedy(tokens, pairs):
     return out
 
 
+def test_phrases_of_a_long_text_merge_in_one_pass(spark):
+    """A text of 30,000 words, made up for the test; work for each pair of its words would not end."""
+    df = spark.range(1).select(F.lit("long").alias("id"), F.flatten(F.array_repeat(
+        F.array(*map(F.lit, "abc")), 10_000)).alias("tokens"))
+    table = spark.createDataFrame([("a", "b"), ("b", "c")], "left string, right string")
+    assert textprep.apply_phrases(df, "tokens", table).first()["tokens"] == ["a_b", "c"] * 10_000
+
+
 def test_apply_phrases_cases_and_brute_force(spark):
     rng = random.Random(7)
     docs = [["a", "b", "c", "d"], ["a", "a", "a"], [], ["x"]]
