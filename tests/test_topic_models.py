@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +119,17 @@ def test_topic_estimates_equal_a_plain_computation(spark, scratch):
     assert all(np.allclose(got[t], want[t], atol=5e-3) for t in range(3))
 
 
+def test_estimates_do_not_depend_on_longer_documents_beside_them():
+    rng = np.random.default_rng(5)
+    beta, sizes = rng.random((50, 4)), [1, 7, 50]
+    part = pd.DataFrame({"terms": [np.arange(n) for n in sizes], "counts": [np.ones(n) for n in sizes]})
+    together, _, place, shares, _ = topicfit._estimate(part, np.arange(50), beta, 0.25, turns=500)
+    assert len(place) == len(shares) == sum(sizes)
+    for i in range(len(sizes)):
+        alone = topicfit._estimate(part.iloc[i:i + 1], np.arange(50), beta, 0.25, turns=500)[0]
+        assert np.allclose(together[i], alone[0], atol=0.05) and np.isclose(together[i].sum(), 1 + sizes[i])
+
+
 def test_online_fit_recovers_planted_topics_and_perplexity(spark):
     docs, terms, vocab = _planted(spark)
     vectors = lda.count_vectors(docs, terms)
