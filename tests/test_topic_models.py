@@ -143,6 +143,22 @@ def test_online_fit_recovers_planted_topics_and_perplexity(spark):
     assert 0 < planted < mixed
 
 
+def test_online_fit_starts_no_job_for_each_mini_batch(spark, monkeypatch):
+    """Three blocks of documents, 600 mini-batches in all."""
+    monkeypatch.setattr(lda, "BLOCK_DOCS", 100)
+    docs, terms, _ = _planted(spark)
+    counts = lda.count_vectors(docs, terms)
+    spark.sparkContext.setJobGroup("mini-batches", "online fit")
+    try:
+        model = lda.fit_online(counts, 3, passes=10, seed=100, batch_docs=5)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("mini-batches")) < 300
+    assert _groups_recovered(lda.document_topics(model, counts))
+    sums = topicfit.topic_terms(model).groupBy("topic").agg(F.sum("weight").alias("s")).collect()
+    assert len(sums) == 3 and all(abs(r["s"] - 1) < 1e-6 for r in sums)
+
+
 def test_sweep_flags_one_best_per_corpus(spark, sf0001, scratch):
     from papergraph.plans import models
 
