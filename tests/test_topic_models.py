@@ -159,6 +159,34 @@ def test_online_fit_starts_no_job_for_each_mini_batch(spark, monkeypatch):
     assert len(sums) == 3 and all(abs(r["s"] - 1) < 1e-6 for r in sums)
 
 
+def _psi(x, step=1e-5):
+    return (math.lgamma(x + step) - math.lgamma(x - step)) / (2 * step)
+
+
+def test_perplexity_equals_a_plain_computation(spark):
+    """The bound of three small documents, one of them twice, in loops over single numbers."""
+    rows = [("a", 0, "x", 2), ("a", 1, "y", 1), ("b", 1, "y", 3), ("b", 2, "z", 1), ("c", 0, "x", 2), ("c", 1, "y", 1)]
+    bow = spark.createDataFrame(rows, "id string, term_id int, term string, n long")
+    model = lda.fit_online(bow, 2, passes=3)
+    weights = {r["term_id"]: np.frombuffer(r["weights"]) for r in model.rows.collect()}
+    alpha, topics, lg = model.alpha, range(2), math.lgamma
+    logs = {t: [_psi(w[j]) - _psi(model.totals[j]) for j in topics] for t, w in weights.items()}
+    bound = sum(lg(3 * 0.5) - lg(model.totals[j]) for j in topics)
+    bound += sum((0.5 - w[j]) * logs[t][j] + lg(w[j]) - lg(0.5) for t, w in weights.items() for j in topics)
+    for doc in "abc":
+        counts = {t: n for d, t, _, n in rows if d == doc}
+        gamma = [a + sum(counts.values()) / 2 for a in alpha]
+        for _ in range(500):
+            theta = [math.exp(_psi(g)) for g in gamma]
+            part = {t: [theta[j] * math.exp(logs[t][j]) for j in topics] for t in counts}
+            gamma = [alpha[j] + sum(n * part[t][j] / sum(part[t]) for t, n in counts.items()) for j in topics]
+        shares = [_psi(g) - _psi(sum(gamma)) for g in gamma]
+        bound += sum(n * math.log(sum(math.exp(shares[j] + logs[t][j]) for j in topics)) for t, n in counts.items())
+        bound += sum((alpha[j] - gamma[j]) * shares[j] + lg(gamma[j]) - lg(alpha[j]) for j in topics)
+        bound += lg(sum(alpha)) - lg(sum(gamma))
+    assert math.isclose(lda.log_perplexity(model, bow), -bound / 10, rel_tol=1e-3)
+
+
 def test_sweep_flags_one_best_per_corpus(spark, sf0001, scratch):
     from papergraph.plans import models
 
