@@ -130,6 +130,23 @@ def test_estimates_do_not_depend_on_longer_documents_beside_them():
         assert np.allclose(together[i], alone[0], atol=0.05) and np.isclose(together[i].sum(), 1 + sizes[i])
 
 
+def test_estimates_leave_out_topics_without_words(monkeypatch):
+    """Documents about two of 60 topics: the same weights as with all topics in every turn, for less work."""
+    rng = np.random.default_rng(3)
+    k, n_terms = 60, 300
+    weights = 1 / k + 9.0 * (np.arange(n_terms)[:, None] % k == np.arange(k)) + rng.gamma(0.1, 10.0, (n_terms, k))
+    beta = np.exp(topicfit.digamma(weights) - topicfit.digamma(weights.sum(axis=0)))
+    terms = [np.flatnonzero(np.isin(np.arange(n_terms) % k, rng.choice(k, 2, replace=False))) for _ in range(20)]
+    part = pd.DataFrame({"terms": terms, "counts": [rng.integers(1, 5, len(t)).astype(float) for t in terms]})
+    plain, worked = topicfit.exp_digamma, []
+    monkeypatch.setattr(topicfit, "exp_digamma", lambda x: worked.append(x.size) or plain(x))
+    few = topicfit._estimate(part, np.arange(n_terms), beta, 1 / k)
+    assert min(worked) <= 20 * k / 10
+    monkeypatch.setattr(topicfit, "NO_WORDS", -1.0)
+    every = topicfit._estimate(part, np.arange(n_terms), beta, 1 / k)
+    assert all(np.allclose(a, b, atol=1e-8) for a, b in zip(few, every))
+
+
 def test_online_fit_recovers_planted_topics_and_perplexity(spark):
     docs, terms, vocab = _planted(spark)
     vectors = lda.count_vectors(docs, terms)
