@@ -12,7 +12,7 @@ from papergraph.functions import text
 from papergraph.session import ship_package
 
 WORD = regex.compile(r"[\p{L}\p{Nd}]+|[^\s\p{L}\p{Nd}]")
-#: Token places, padding included, that go through the encoder at once (a longer text goes alone).
+#: Tokens that go through the encoder at once (a longer text goes alone).
 BATCH_TOKENS = 16_384
 REMEMBERED_WORDS = 1_000_000
 
@@ -51,11 +51,14 @@ class WordPieces:
         return out + [self.ids["[SEP]"]]
 
 
-def batches_of_like_length(lengths: np.ndarray, most_tokens: int = BATCH_TOKENS):
-    """Positions of texts, shortest first, in batches whose padded size stays within ``most_tokens``."""
+def batches_of_equal_length(lengths: np.ndarray, most_tokens: int = BATCH_TOKENS):
+    """Positions of texts, shortest first, in batches of at most ``most_tokens``.
+
+    Texts in a batch are equally long: beside longer ones, padding would shift a vector by its rounding.
+    """
     batch: list[int] = []
     for i in np.argsort(lengths, kind="stable"):
-        if batch and (len(batch) + 1) * lengths[i] > most_tokens:
+        if batch and (lengths[i] != lengths[batch[0]] or (len(batch) + 1) * lengths[i] > most_tokens):
             yield batch
             batch = []
         batch.append(i)
@@ -66,7 +69,7 @@ def batches_of_like_length(lengths: np.ndarray, most_tokens: int = BATCH_TOKENS)
 def encode_texts(docs: DataFrame, model: bytes, pieces: list[str], most_tokens: int = BATCH_TOKENS) -> DataFrame:
     """(id, n_tokens, embedding) for every row (id, text); null counts as empty text.
 
-    Case and accents do not matter, whole texts are read, and texts of similar
+    Case and accents do not matter, whole texts are read, and texts of equal
     length share a batch.  Each task loads the encoder once.
     """
     spark = docs.sparkSession
@@ -81,17 +84,14 @@ def encode_texts(docs: DataFrame, model: bytes, pieces: list[str], most_tokens:
         file, listed = shared.value
         encoder = onnxruntime.InferenceSession(file, options, providers=["CPUExecutionProvider"])
         cutter = WordPieces(listed)
-        pad = cutter.ids["[PAD]"]
         for part in parts:
             ids = [cutter.encode(plain) for plain in part["plain"]]
             lengths = np.array([len(x) for x in ids], dtype=np.int64)
             vectors: list = [None] * len(ids)
-            for batch in batches_of_like_length(lengths, most_tokens):
-                width = lengths[batch].max()
-                mask = (np.arange(width) < lengths[batch][:, None]).astype(np.int64)
-                tokens = np.full(mask.shape, pad, dtype=np.int64)
-                tokens[mask == 1] = np.concatenate([ids[i] for i in batch])
-                found = encoder.run(["sentence_embedding"], {"input_ids": tokens, "attention_mask": mask})[0]
+            for batch in batches_of_equal_length(lengths, most_tokens):
+                tokens = np.array([ids[i] for i in batch], dtype=np.int64)
+                inputs = {"input_ids": tokens, "attention_mask": np.ones_like(tokens)}
+                found = encoder.run(["sentence_embedding"], inputs)[0]
                 for i, vector in zip(batch, found):
                     vectors[i] = vector
             yield pd.DataFrame({"id": part["id"], "n_tokens": lengths.astype(np.int32), "embedding": vectors})
