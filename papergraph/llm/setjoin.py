@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from papergraph.llm.components import connected_components
@@ -40,6 +40,8 @@ SMALL_TILE = 16
 MAX_ID_BYTES = 64 << 20
 #: Texts whose shingles are built at a time.
 ROWS = 256
+#: Counters of how often shingles occur; those that share one count as equally frequent.
+USE_SLOTS = 1 << 18
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -154,6 +156,47 @@ def _shingles(width: int):
     return run
 
 
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes.view(np.uint64) % np.uint64(USE_SLOTS)).astype(np.int64)
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """A few sets at a time: their ids, all their codes and their sizes."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(at, ROWS)
+            yield batch["id"], batch["codes"].flatten().to_numpy(), batch["codes"].value_lengths().to_numpy().astype(np.int64)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(USE_SLOTS, np.int64)
+    for _, codes, _ in _sets(batches):
+        uses += np.bincount(_slots(codes), minlength=USE_SLOTS)
+    if uses.any():
+        parts = uses.reshape(-1, USE_SLOTS // 64)
+        yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                         ["part", "uses"])
+
+
+def _add_uses(parts: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(p.as_py(), np.int64) for p in parts["uses"])
+    return pa.table({"part": parts["part"][:1], "uses": pa.array([total.tobytes()], pa.binary())})
+
+
+def _rarest(uses: np.ndarray, percent: int):
+    """The rarest codes of each set, as many as a similar set must share one of, with the number of codes after each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, codes, sizes in _sets(batches):
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((codes, uses[_slots(codes)], owner))
+            rank = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = rank < (sizes + (-sizes * percent // 100) + 1)[owner]
+            owner, codes, after = owner[kept], codes[order][kept], (sizes[owner] - 1 - rank)[kept]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(codes), pa.array(sizes[owner]),
+                                              pa.array(after)], ["id", "code", "n", "after"])
+    return run
+
+
 class _Join:
     """The steps of one join over ``texts`` (doc_id, text)."""
 
@@ -191,17 +234,20 @@ class _Join:
         """Pairs of ``members`` (id, component) of different components that share a necessary rare shingle.
 
         Two similar sets of n shingles or more share one of their rarest
-        n - ceil(percent * n) + 1.  Members of the component that is most frequent
-        at a shingle are compared only with those of others.
+        n - ceil(percent * n) + 1, so only these become rows.  Any order common to all
+        sets would do; rarity is counted by hashed codes, in a table of fixed size.
+        Members of the component that is most frequent at a shingle are compared only
+        with those of others.
         """
         members = materialize(members.distinct())
-        sets = self.texts_of(members).mapInArrow(_shingles(self.width), f"id {self.kind}, codes array<long>")
-        rows = materialize(sets).select("id", F.size("codes").alias("n"), F.explode("codes").alias("code"))
-        uses = rows.groupBy("code").agg(F.count(F.lit(1)).alias("uses"))
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "code"))
-        needed = F.col("n") - F.ceil(F.col("n") * F.lit(self.percent) / 100) + 1
-        kept = materialize(rows.join(uses, "code").withColumn("rank", rank).where((F.col("rank") <= needed) & (F.col("uses") > 1))
-                           .join(members, "id").select("code", "id", "component", "n", (F.col("n") - F.col("rank")).alias("after")))
+        sets = materialize(self.texts_of(members).mapInArrow(_shingles(self.width), f"id {self.kind}, codes array<long>"))
+        uses = np.zeros(USE_SLOTS, np.int64)
+        counted = sets.mapInArrow(_count_uses, "part int, uses binary").groupBy("part").applyInArrow(_add_uses, "part int, uses binary")
+        for row in counted.collect():
+            uses.reshape(64, -1)[row["part"]] = np.frombuffer(row["uses"], np.int64)
+        rare = materialize(sets.mapInArrow(_rarest(uses, self.percent), f"id {self.kind}, code long, n long, after long"))
+        shared = rare.groupBy("code").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("code")
+        kept = materialize(rare.join(shared, "code").join(members, "id").select("code", "id", "component", "n", "after"))
         most = (kept.groupBy("code", "component").agg(F.count(F.lit(1)).alias("size"))
                 .groupBy("code").agg(F.max(F.struct("size", "component"))["component"].alias("most")))
         left, right = (side.select("code", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "after")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from papergraph.llm import setjoin
@@ -52,6 +53,19 @@ def test_crowded_tiles_lose_no_link(spark, monkeypatch, small):
     assert found(table) == groups(rows, 3, 90)
 
 
+def test_only_the_rarest_shingles_of_a_set_become_rows():
+    rng = np.random.default_rng(7)
+    uses = rng.integers(1, 50, setjoin.USE_SLOTS)
+    sets = [rng.integers(0, 1 << 62, size) for size in (1, 9, 10, 101, 0, 300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sets))), pa.array(sets, pa.list_(pa.int64()))], ["id", "codes"])
+    rows = next(setjoin._rarest(uses, 90)(iter([batch]))).to_pandas()
+    assert rows.groupby("id").size().to_dict() == {0: 1, 1: 1, 2: 2, 3: 11, 5: 31}
+    for i, part in rows.groupby("id"):
+        ranked = sorted(sets[i].tolist(), key=lambda code: (uses[code % setjoin.USE_SLOTS], code))
+        assert part["code"].tolist() == ranked[:len(part)]
+        assert part["after"].tolist() == [len(ranked) - 1 - at for at in range(len(part))]
+
+
 def test_similar_sets_share_a_tile_and_pass_the_bitmap():
     rng = np.random.default_rng(5)
     for size in (10, 11, 12, 17, 40, 170, 1000):
