@@ -247,3 +247,15 @@ def test_extraction_laws(spark, sf0001, scratch):
     paper_topics = spark.read.option("header", True).schema("id string, Dominant_Topic int, title string") \
         .csv(f"{scratch}/final/paper_topics")
     assert paper_topics.count() == len(out)
+
+
+@pytest.mark.parametrize("n_docs, longest", [(1, 1), (40, 30), (3000, 2)])
+def test_what_terms_say_is_added_up_in_their_rows(n_docs, longest):
+    rng = np.random.default_rng(2)
+    sizes = rng.integers(1, longest + 1, n_docs)
+    place, ratio = rng.integers(0, 900, sizes.sum()), rng.random(sizes.sum())
+    theta, sums = rng.random((n_docs, 7)), rng.random((900, 7))
+    expected = sums.copy()
+    np.add.at(expected, place, np.repeat(theta, sizes, axis=0) * ratio[:, None])
+    topicfit._add_by_term(sums, theta, place, ratio, sizes)
+    assert np.allclose(sums, expected, rtol=1e-12)
